@@ -37,14 +37,20 @@ def compact_length_without_nulls(text) -> Column:
 
 
 def variant_text(v) -> Column:
-    """A JSON value as text: strings without quotes, numbers as written, NULL for null."""
+    """A JSON value held as VARIANT as text, NULL for JSON null."""
     v = _col(v)
     return F.when(~F.is_variant_null(v), v.try_cast("string"))
 
 
-def field_text(variant_map, key) -> Column:
-    """Text of one payload field (see :func:`variant_text`)."""
-    return variant_text(F.element_at(_col(variant_map), key if isinstance(key, Column) else F.lit(key)))
+def as_text_map(text) -> Column:
+    """A JSON object text as ``map<string, string>``: strings without quotes, numbers and
+    nested values as their JSON text (``249.0`` stays ``249.0``), NULL for JSON null."""
+    return F.from_json(_col(text), "map<string,string>")
+
+
+def field_text(text_map, key) -> Column:
+    """Text of one payload field of a :func:`as_text_map` map."""
+    return F.element_at(_col(text_map), key if isinstance(key, Column) else F.lit(key))
 
 
 def field_integer(variant_map, key: str) -> Column:

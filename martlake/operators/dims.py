@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.jsonx import as_variant_map, field_text
+from ..functions.jsonx import as_text_map, field_text
 from .cdc import DIM_SINK, current_rules
 
 DIM_USER = "dim_user_info"
@@ -31,7 +31,7 @@ def _names(list_col) -> F.Column:
 def keyed_dim_records(routed: DataFrame) -> DataFrame:
     """Records routed to dimensions with their key ``pk``; records lacking a key value are dropped."""
     dims = routed.filter(F.col("sink_type") == DIM_SINK)
-    payload = as_variant_map("data")
+    payload = as_text_map("data")
     parts = F.transform(_names(F.coalesce(F.col("sink_pk"), F.lit("id"))), lambda n: field_text(payload, n))
     pk = F.when(~F.exists(parts, lambda p: p.isNull()) & (F.size(parts) > 0), F.array_join(parts, ","))
     return dims.withColumn("pk", pk).filter(F.col("pk").isNotNull())
@@ -55,7 +55,7 @@ def dim_cells(rows: DataFrame, keep: tuple = ()) -> DataFrame:
     """
     exploded = rows.select("*", F.explode(_names(F.col("sink_columns"))).alias("column"))
     return exploded.select(*keep, "sink_table", "pk", "column",
-                           field_text(as_variant_map("data"), F.col("column")).alias("value"))
+                           field_text(as_text_map("data"), F.col("column")).alias("value"))
 
 
 def upsert_dims(routed: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def current_dimension(routed: DataFrame, sink_table: str, columns: list[str]) ->
     """
     rows = latest_dim_rows(routed.filter(F.col("sink_table") == sink_table))
     names = _names(F.col("sink_columns"))
-    payload = as_variant_map("data")
+    payload = as_text_map("data")
     return rows.select("pk", *[F.when(F.array_contains(names, c), field_text(payload, c)).alias(c) for c in columns])
 
 
