@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions.jsonx import integer_text
 
+SPLIT_COLUMNS = ["kind", "seq", "pos", "mid", "ts", "is_new", "page_id", "last_page_id", "item", "item_type",
+                 "display_type", "pos_id"]
+RECORD_ARRAY = ("array<struct<kind:string,pos:int,item:string,item_type:string,display_type:string,"
+                "pos_id:bigint>>")
 COMMON_FIELDS = ["ar", "ba", "ch", "is_new", "md", "mid", "os", "uid", "vc"]
 PAGE_FIELDS = ["page_id", "last_page_id", "item", "item_type", "during_time", "source_type"]
 
@@ -91,27 +95,38 @@ def split_log(events: DataFrame) -> DataFrame:
     ``page`` record per page and one ``display`` record per impression.
 
     Events must carry ``is_new`` (see :func:`repair_is_new`).  Columns: kind, seq,
-    pos, mid, ts, is_new, page_id, last_page_id, item, item_type, display_type, pos_id.
+    pos, mid, ts, is_new, page_id, last_page_id, item, item_type, display_type,
+    pos_id, then the device's ch, vc, ar, uid and the page's during_time for the
+    reports built on the detail records.
+
+    Each event is turned into an array of its records and exploded once, so the
+    events are read in a single pass (no union of filtered copies).
     """
-    base = ["seq", F.col("common.mid").alias("mid"), "ts", "is_new",
-            _page_field("page_id").alias("page_id"), _page_field("last_page_id").alias("last_page_id")]
-    starts = events.filter(F.col("start").isNotNull()).select(
-        F.lit("start").alias("kind"), *base[:1], F.lit(0).alias("pos"), *base[1:],
-        _page_field("item").alias("item"), _page_field("item_type").alias("item_type"),
-        F.lit(None).cast("string").alias("display_type"), F.lit(None).cast("bigint").alias("pos_id"))
-    pages = page_events(events).select(
-        F.lit("page").alias("kind"), *base[:1], F.lit(0).alias("pos"), *base[1:],
-        _page_field("item").alias("item"), _page_field("item_type").alias("item_type"),
-        F.lit(None).cast("string").alias("display_type"), F.lit(None).cast("bigint").alias("pos_id"))
-    no_start = events.filter(F.col("start").isNull() & F.col("displays").isNotNull())
-    shown = (no_start.select("*", F.posexplode("displays").alias("__pos", "d"))
-             .filter(F.col("d").isNotNull())
-             .select(F.lit("display").alias("kind"), "seq", (F.col("__pos") + 1).cast("int").alias("pos"),
-                     *base[1:],
-                     F.coalesce(_page_field("item"), F.col("d.item")).alias("item"),
-                     F.coalesce(_page_field("item_type"), F.col("d.item_type")).alias("item_type"),
-                     F.col("d.display_type").alias("display_type"), F.col("d.pos_id").alias("pos_id")))
-    return starts.unionByName(pages).unionByName(shown).withColumn("pos", F.col("pos").cast("int"))
+    def record(kind, pos, item, item_type, display_type, pos_id):
+        return F.struct(F.lit(kind).alias("kind"), pos.cast("int").alias("pos"), item.alias("item"),
+                        item_type.alias("item_type"), display_type.cast("string").alias("display_type"),
+                        pos_id.cast("bigint").alias("pos_id"))
+
+    none = F.lit(None)
+    start_rec = record("start", F.lit(0), _page_field("item"), _page_field("item_type"), none, none)
+    page_rec = record("page", F.lit(0), _page_field("item"), _page_field("item_type"), none, none)
+    shown = F.filter(
+        F.transform("displays", lambda d, i: F.when(d.isNotNull(), record(
+            "display", i + 1, F.coalesce(_page_field("item"), d["item"]),
+            F.coalesce(_page_field("item_type"), d["item_type"]), d["display_type"], d["pos_id"]))),
+        lambda r: r.isNotNull())
+    empty = F.array().cast(RECORD_ARRAY)
+    records = F.when(F.col("start").isNotNull(), F.array(start_rec)).otherwise(
+        F.concat(F.when(F.col("page").isNotNull(), F.array(page_rec)).otherwise(empty),
+                 F.coalesce(shown, empty)))
+    exploded = events.select("*", F.explode(records).alias("r"))
+    return exploded.select(
+        F.col("r.kind").alias("kind"), "seq", F.col("r.pos").alias("pos"), F.col("common.mid").alias("mid"), "ts",
+        "is_new", _page_field("page_id").alias("page_id"), _page_field("last_page_id").alias("last_page_id"),
+        F.col("r.item").alias("item"), F.col("r.item_type").alias("item_type"),
+        F.col("r.display_type").alias("display_type"), F.col("r.pos_id").alias("pos_id"),
+        F.col("common.ch").alias("ch"), F.col("common.vc").alias("vc"), F.col("common.ar").alias("ar"),
+        F.col("common.uid").alias("uid"), _page_field("during_time").alias("during_time"))
 
 
 def session_entries(events: DataFrame) -> DataFrame:

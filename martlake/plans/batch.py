@@ -96,7 +96,7 @@ def repair_is_new(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dwd_log_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start, page and impression detail records with the repaired flag."""
-    return logs.split_log(logs.repair_is_new(Layers(spark, base_dir).events))
+    return logs.split_log(logs.repair_is_new(Layers(spark, base_dir).events)).select(*logs.SPLIT_COLUMNS)
 
 
 def explode_displays(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -81,3 +81,4 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
     import uuid
     return f"{base}/{name}-{uuid.uuid4().hex}"
+

@@ -1,0 +1,129 @@
+"""Keyed stateful processors for ``transformWithStateInPandas``.
+
+Both decide something about a device's earliest record.  A record can arrive
+after a later one, so the decision waits until the watermark passes the
+earliest record held: every record still to come is then later than it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+DAY_MS = 86_400_000
+
+
+def _plain(value):
+    """A pandas cell as a plain Python value for state storage."""
+    if value is None or (not isinstance(value, str) and pd.isna(value)):
+        return None
+    return int(value) if hasattr(value, "dtype") and value.dtype.kind in "iu" else value
+
+DAILY_VISIT_FIELDS = ["seq", "ts", "page_id", "ch", "vc", "ar", "uid", "is_new"]
+DAILY_VISIT_STATE = ("seq bigint, ts bigint, page_id string, ch string, vc string, ar string, uid string, "
+                     "is_new string")
+DAILY_VISIT_OUTPUT = ("mid string, dt date, seq bigint, ts bigint, page_id string, ch string, vc string, "
+                      "ar string, uid string, is_new string")
+
+
+class DailyFirstVisit(StatefulProcessor):
+    """Per (device, day): emit the page view with the smallest (ts, seq) once, never revised.
+
+    The candidate is emitted when the watermark passes its time; the key's state
+    is cleared when the watermark passes the end of the day.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.candidate = handle.getValueState("candidate", DAILY_VISIT_STATE)
+        self.emitted = handle.getValueState("emitted", "done boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = list(rows)
+        if self.emitted.exists():
+            return iter([])
+        best = pd.concat(frames).sort_values(["ts", "seq"]).iloc[0]
+        new = tuple(_plain(best[f]) for f in DAILY_VISIT_FIELDS)
+        if self.candidate.exists():
+            old = self.candidate.get()
+            if (old[1], old[0]) <= (new[1], new[0]):
+                return iter([])
+            self.handle.deleteTimer(int(old[1]))
+        self.candidate.update(new)
+        self.handle.registerTimer(int(new[1]))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        mid, day = key
+        day_end = int(pd.Timestamp(day).tz_localize("UTC").value // 1_000_000) + DAY_MS
+        if expiredTimerInfo.getExpiryTimeInMs() >= day_end:
+            self.candidate.clear()
+            self.emitted.clear()
+            return iter([])
+        if not self.candidate.exists():
+            return iter([])
+        c = self.candidate.get()
+        self.candidate.clear()
+        self.emitted.update((True,))
+        self.handle.registerTimer(day_end)
+        row = {"mid": mid, "dt": day, **dict(zip(DAILY_VISIT_FIELDS, c))}
+        return iter([pd.DataFrame([row])])
+
+    def close(self) -> None:
+        pass
+
+
+NEW_FLAG_BUFFER = "seq bigint, ts bigint, payload string"
+NEW_FLAG_OUTPUT = "seq bigint, mid string, ts bigint, is_new string, payload string"
+
+
+class NewVisitorFlag(StatefulProcessor):
+    """Per device: flag its earliest record "1" and all others "0".
+
+    A device never seen before has its records held until the watermark passes
+    the earliest of them; then all held records are released with their flags
+    and the device is remembered as seen (without expiry), so its later records
+    pass straight through as "0".
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", "seen boolean")
+        self.held = handle.getListState("held", NEW_FLAG_BUFFER)
+        self.timer = handle.getValueState("timer", "at bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        (mid,) = key
+        frames = [f[["seq", "ts", "payload"]] for f in rows]
+        batch = pd.concat(frames)
+        if self.seen.exists():
+            out = batch.assign(mid=mid, is_new="0")
+            return iter([out[["seq", "mid", "ts", "is_new", "payload"]]])
+        self.held.appendList([(int(q), int(t), p) for q, t, p in batch.itertuples(index=False, name=None)])
+        earliest = int(batch["ts"].min())
+        if self.timer.exists():
+            current = self.timer.get()[0]
+            if current <= earliest:
+                return iter([])
+            self.handle.deleteTimer(current)
+        self.timer.update((earliest,))
+        self.handle.registerTimer(earliest)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        (mid,) = key
+        held = pd.DataFrame(list(self.held.get()), columns=["seq", "ts", "payload"])
+        self.held.clear()
+        self.timer.clear()
+        self.seen.update((True,))
+        if held.empty:
+            return iter([])
+        held = held.sort_values(["ts", "seq"]).reset_index(drop=True)
+        held["is_new"] = ["1"] + ["0"] * (len(held) - 1)
+        held["mid"] = mid
+        return iter([held[["seq", "mid", "ts", "is_new", "payload"]]])
+
+    def close(self) -> None:
+        pass
