@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import emission_time, millis_to_text, window_start_millis
+from ..functions.times import emission_time, millis_to_date, millis_to_text, window_start_millis
 from .logs import is_entry
 
 VISITOR_WINDOW_MS = 5_000
@@ -143,3 +143,20 @@ def province_stats(order_wide: DataFrame, size_ms: int = PROVINCE_WINDOW_MS) ->
            .agg(F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(MONEY).alias("order_amount"),
                 F.count_distinct("order_id").alias("order_count")))
     return agg.select(*_labels(size_ms), *keys, "order_count", "order_amount", emission_time().alias("ts"))
+
+
+def reconcile_amounts(order_wide: DataFrame, product_report: DataFrame, province_report: DataFrame) -> DataFrame:
+    """Per day: order amounts of the order wide table and of the product and province reports.
+
+    Days are those of the order wide rows (by order creation); each report is
+    reduced to one row per day before the joins, so the joins are tiny.
+    """
+    wide_days = order_wide.groupBy(millis_to_date("create_ms").alias("day")).agg(
+        F.sum("split_total_amount").alias("wide_amount"))
+    product_days = product_report.groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day")).agg(
+        F.sum("order_amount").alias("product_amount"))
+    province_days = province_report.groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day")).agg(
+        F.sum("order_amount").alias("province_amount"))
+    joined = wide_days.join(product_days, "day", "left").join(province_days, "day", "left")
+    return joined.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast(MONEY).alias(c)
+                                  for c in ("wide_amount", "product_amount", "province_amount")])

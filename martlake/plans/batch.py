@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import millis_to_date
 from ..operators import approx, cdc, dims, keywords, logs, measures, rawlog, stats, visits, wide
 from .layers import Layers
 
@@ -307,13 +306,4 @@ def product_keyword_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, order amounts of the order wide table and of the product and province reports."""
     layers = Layers(spark, base_dir)
-    money = "decimal(20,2)"
-    wide_days = (layers.order_wide.groupBy(millis_to_date("create_ms").alias("day"))
-                 .agg(F.sum("split_total_amount").alias("wide_amount")))
-    product_days = (layers.product_stats.groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day"))
-                    .agg(F.sum("order_amount").alias("product_amount")))
-    province_days = (layers.province_stats.groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day"))
-                     .agg(F.sum("order_amount").alias("province_amount")))
-    joined = wide_days.join(product_days, "day", "left").join(province_days, "day", "left")
-    return joined.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast(money).alias(c)
-                                  for c in ("wide_amount", "product_amount", "province_amount")])
+    return stats.reconcile_amounts(layers.order_wide, layers.product_stats, layers.province_stats)
