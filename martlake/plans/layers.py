@@ -1,9 +1,16 @@
 """The warehouse's layers over one folder of input tables.
 
 :class:`Layers` builds each layer lazily from the inputs and from the layers
-below it (detail records, dimensions, wide tables, reports).  Nothing runs
-until an action or a write; Spark then plans the whole chain at once, pruning
-columns and pushing filters down to the Parquet scans.
+below it (detail records, dimensions, wide tables, reports).  Spark plans each
+chain at once, pruning columns and pushing filters down to the Parquet scans.
+
+Layers that several later steps read (the routed change records, the page
+views with their repaired flag, the order wide table) are written once as
+Parquet tables under the session's checkpoint folder and read back.  Without
+that, one report's plan would repeat the same scan, JSON parsing and joins in
+every branch that needs them; with it, each is computed once, later scans
+still prune columns and push filters, and the lineage a lost executor has to
+recompute ends at the written table.
 """
 
 from __future__ import annotations
@@ -14,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdc, keywords, logs, measures, stats, visits, wide
 from ..operators.dims import sku_dimension_flat
-from ..session import use_warehouse_settings
+from ..session import new_work_dir, use_warehouse_settings
 from ..sources.tables import Inputs
 
 # Date the buyer's age is measured at when a job is not given one: the end of the loaded data.
@@ -24,11 +31,20 @@ DEFAULT_AS_OF = "2024-03-11"
 class Layers:
     """Lazily built layers of the warehouse over the input tables in ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, materialize: bool = True):
         use_warehouse_settings(spark)
         self.spark = spark
         self.inputs = Inputs(spark, base_dir)
         self.as_of = as_of
+        self.materialize = materialize
+
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        """A layer read by several steps: written once under the checkpoint folder and read back."""
+        if not self.materialize:
+            return df
+        path = new_work_dir(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # change records
     @cached_property
@@ -41,7 +57,7 @@ class Layers:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return cdc.route_cdc(self.cleaned, self.rules)
+        return self._shared("routed", cdc.route_cdc(self.cleaned, self.rules))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -59,7 +75,7 @@ class Layers:
     @cached_property
     def pages_repaired(self) -> DataFrame:
         """Page views whose ``common.is_new`` is the repaired flag."""
-        return logs.page_events(logs.with_repaired_common(self.events))
+        return self._shared("pages_repaired", logs.page_events(logs.with_repaired_common(self.events)))
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -77,7 +93,8 @@ class Layers:
     # wide tables
     @cached_property
     def order_wide(self) -> DataFrame:
-        return wide.order_wide(self.inputs.order_info, self.inputs.order_detail, self.routed, self.as_of)
+        return self._shared("order_wide", wide.order_wide(self.inputs.order_info, self.inputs.order_detail,
+                                                          self.routed, self.as_of))
 
     @cached_property
     def payment_wide(self) -> DataFrame:
