@@ -87,6 +87,11 @@ def log_parse_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.select("offset", "valid", "mid", "uid", "ts", "page_id", "has_start", "n_displays")
 
 
+def quarantined_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw log lines that are not valid events, with offset, arrival time and the line as received."""
+    return rawlog.quarantine(rawlog.parse_lines(Layers(spark, base_dir).inputs.log_lines))
+
+
 def repair_is_new(spark: SparkSession, base_dir: str) -> DataFrame:
     """The repaired new-visitor flag of every event."""
     events = Layers(spark, base_dir).events
@@ -163,6 +168,14 @@ def parse_order_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.filter("usable").select("id", "create_date", "create_hour", "create_ts")
 
 
+def rejected_order_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose creation time is unusable, set aside instead of silently dropped."""
+    orders = wide.distinct_by_id(Layers(spark, base_dir).inputs.order_info)
+    parsed = wide.parse_order_times(orders)
+    return (orders.join(parsed.filter(~F.col("usable")).select("id"), "id")
+            .select("id", "user_id", "province_id", "create_time"))
+
+
 def order_detail_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines paired with their order within 10 seconds."""
     layers = Layers(spark, base_dir)
