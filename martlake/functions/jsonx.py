@@ -36,12 +36,6 @@ def compact_length_without_nulls(text) -> Column:
     return F.length(F.to_json(drop_null_fields(as_variant_map(text))))
 
 
-def variant_text(v) -> Column:
-    """A JSON value held as VARIANT as text, NULL for JSON null."""
-    v = _col(v)
-    return F.when(~F.is_variant_null(v), v.try_cast("string"))
-
-
 def as_text_map(text) -> Column:
     """A JSON object text as ``map<string, string>``: strings without quotes, numbers and
     nested values as their JSON text (``249.0`` stays ``249.0``), NULL for JSON null."""
@@ -53,15 +47,6 @@ def field_text(text_map, key) -> Column:
     return F.element_at(_col(text_map), key if isinstance(key, Column) else F.lit(key))
 
 
-def field_integer(variant_map, key: str) -> Column:
-    """A payload field as bigint when it is an integer: a JSON integer or a string of digits."""
-    v = F.element_at(_col(variant_map), F.lit(key))
-    kind = F.schema_of_variant(v)
-    text = variant_text(v)
-    return (F.when(kind.isin(*INTEGER_TYPES), text.try_cast("bigint"))
-             .when((kind == "STRING") & text.rlike(DIGITS), text.try_cast("bigint")))
-
-
 def integer_text(text) -> Column:
     """A plain decimal integer text (ASCII digits only) as bigint; NULL otherwise or on overflow."""
     t = _col(text)

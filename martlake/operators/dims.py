@@ -63,16 +63,50 @@ def upsert_dims(routed: DataFrame) -> DataFrame:
     return dim_cells(latest_dim_rows(routed))
 
 
+# Columns of each dimension that the wide tables and reports look up.
+LOOKUP_COLUMNS = {
+    DIM_USER: ["gender", "birthday"],
+    DIM_PROVINCE: ["name", "area_code", "iso_code", "iso_3166_2"],
+    DIM_SKU: ["sku_name", "price", "spu_id", "tm_id", "category3_id"],
+    DIM_SPU: ["spu_name"],
+    DIM_TRADEMARK: ["tm_name"],
+    DIM_CATEGORY3: ["name"],
+}
+
+
+def current_dimensions(routed: DataFrame, lookup: dict[str, list[str]] = LOOKUP_COLUMNS) -> DataFrame:
+    """The current rows of several dimensions in one table: sink_table, pk and every looked-up column as text.
+
+    One grouped maximum over all dimension records and one parse of each
+    winning payload serve every lookup.  A column is NULL on rows of tables
+    that do not look it up, and where the winning record's rule does not name it.
+    """
+    tables = list(lookup)
+    rows = latest_dim_rows(routed.filter(F.col("sink_table").isin(*tables)))
+    names = _names(F.col("sink_columns"))
+    payload = F.col("__payload")
+    columns = sorted({c for cols in lookup.values() for c in cols})
+
+    def value(c):
+        wanted = F.col("sink_table").isin(*[t for t, cols in lookup.items() if c in cols])
+        return F.when(wanted & F.array_contains(names, c), field_text(payload, c)).alias(c)
+
+    return (rows.withColumn("__payload", as_text_map("data"))
+            .select("sink_table", "pk", *[value(c) for c in columns]))
+
+
+def dimension(dims: DataFrame, sink_table: str, columns: list[str]) -> DataFrame:
+    """One dimension from :func:`current_dimensions`: ``pk`` and the requested columns."""
+    return dims.filter(F.col("sink_table") == sink_table).select("pk", *columns)
+
+
 def current_dimension(routed: DataFrame, sink_table: str, columns: list[str]) -> DataFrame:
     """One dimension as a wide table: ``pk`` plus the requested columns as text.
 
     Same values as the cells of :func:`upsert_dims` for that table: a column the
     winning record's rule does not name is NULL.
     """
-    rows = latest_dim_rows(routed.filter(F.col("sink_table") == sink_table))
-    names = _names(F.col("sink_columns"))
-    payload = as_text_map("data")
-    return rows.select("pk", *[F.when(F.array_contains(names, c), field_text(payload, c)).alias(c) for c in columns])
+    return dimension(current_dimensions(routed, {sink_table: columns}), sink_table, columns)
 
 
 def dim_table_specs(rule_changes: DataFrame) -> DataFrame:
@@ -125,22 +159,23 @@ def daily_dim_snapshots(routed: DataFrame) -> DataFrame:
     return cells.select("snapshot_date", "sink_table", "pk", "column", "value")
 
 
-def sku_dimension_flat(routed: DataFrame) -> DataFrame:
+def sku_dimension_flat(dims: DataFrame) -> DataFrame:
     """The current sku dimension joined with product, brand and category names.
 
-    Columns: sku_id, sku_name, price, spu_id, spu_name, tm_id, tm_name,
-    category3_id, category3_name.  Missing rows give NULLs.
+    ``dims`` comes from :func:`current_dimensions`.  Columns: sku_id, sku_name,
+    price, spu_id, spu_name, tm_id, tm_name, category3_id, category3_name.
+    Missing rows give NULLs.
     """
-    sku = current_dimension(routed, DIM_SKU, ["sku_name", "price", "spu_id", "tm_id", "category3_id"]).select(
+    sku = dimension(dims, DIM_SKU, ["sku_name", "price", "spu_id", "tm_id", "category3_id"]).select(
         F.col("pk").try_cast("bigint").alias("sku_id"), "sku_name",
         F.col("price").try_cast("decimal(20,2)").alias("price"),
         F.col("spu_id").try_cast("bigint").alias("spu_id"), F.col("tm_id").try_cast("bigint").alias("tm_id"),
         F.col("category3_id").try_cast("bigint").alias("category3_id"))
-    spu = current_dimension(routed, DIM_SPU, ["spu_name"]).select(
+    spu = dimension(dims, DIM_SPU, ["spu_name"]).select(
         F.col("pk").try_cast("bigint").alias("spu_id"), "spu_name")
-    tm = current_dimension(routed, DIM_TRADEMARK, ["tm_name"]).select(
+    tm = dimension(dims, DIM_TRADEMARK, ["tm_name"]).select(
         F.col("pk").try_cast("bigint").alias("tm_id"), "tm_name")
-    cat = current_dimension(routed, DIM_CATEGORY3, ["name"]).select(
+    cat = dimension(dims, DIM_CATEGORY3, ["name"]).select(
         F.col("pk").try_cast("bigint").alias("category3_id"), F.col("name").alias("category3_name"))
     return (sku.join(spu, "spu_id", "left").join(tm, "tm_id", "left").join(cat, "category3_id", "left")
             .select("sku_id", "sku_name", "price", "spu_id", "spu_name", "tm_id", "tm_name",

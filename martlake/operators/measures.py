@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonx import as_text_map, as_variant_map, field_integer, field_text
+from ..functions.jsonx import as_text_map, field_text, integer_text
 from ..functions.times import text_time_millis
 
 # Comment appraisal codes counted as good: four and five stars.
@@ -23,11 +23,13 @@ COMMENT_TABLE = "comment_info"
 
 
 def _facts_of(facts: DataFrame, source_table: str) -> DataFrame:
-    """Fact stream records of one source table with the payload as ``v`` (VARIANT values) and
-    ``p`` (text values), and typed ``sku_id`` and ``ts``."""
-    rows = (facts.filter(F.col("source_table") == source_table)
-            .withColumn("v", as_variant_map("data")).withColumn("p", as_text_map("data")))
-    return (rows.withColumn("sku_id", field_integer("v", "sku_id"))
+    """Fact stream records of one source table with the payload's values as text (``p``),
+    and typed ``sku_id`` and ``ts``.
+
+    An id counts when its text is all digits: a JSON integer, or a string of digits.
+    """
+    rows = facts.filter(F.col("source_table") == source_table).withColumn("p", as_text_map("data"))
+    return (rows.withColumn("sku_id", integer_text(field_text("p", "sku_id")))
             .withColumn("ts", text_time_millis(field_text("p", "create_time")))
             .filter(F.col("sku_id").isNotNull() & F.col("ts").isNotNull()))
 
@@ -46,7 +48,7 @@ def product_refunds(facts: DataFrame) -> DataFrame:
     """Refunds: seq, sku_id, order_id, refund_amount, ts."""
     rows = _facts_of(facts, REFUND_TABLE)
     return rows.select(
-        "seq", "sku_id", field_integer("v", "order_id").alias("order_id"),
+        "seq", "sku_id", integer_text(field_text("p", "order_id")).alias("order_id"),
         F.coalesce(field_text("p", "total_amount").try_cast("decimal(20,2)"),
                    F.lit(0).cast("decimal(20,2)")).alias("refund_amount"), "ts")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_text_date, text_time_millis
-from .dims import DIM_PROVINCE, DIM_USER, current_dimension, sku_dimension_flat
+from .dims import DIM_PROVINCE, DIM_USER, dimension, sku_dimension_flat
 
 ORDER_DETAIL_LOWER_MS = -10_000
 ORDER_DETAIL_UPPER_MS = 10_000
@@ -26,9 +26,16 @@ PAYMENT_ORDER_UPPER_MS = 10_000
 DAYS_PER_YEAR_OF_AGE = 365
 
 
-def distinct_by_id(df: DataFrame) -> DataFrame:
-    """One row per ``id``: repeated deliveries are identical copies."""
-    return df.dropDuplicates(["id"])
+def distinct_by_id(df: DataFrame, partition_col: str | None = None) -> DataFrame:
+    """One row per ``id``: repeated deliveries are identical copies.
+
+    With ``partition_col`` (a column equal on all copies, such as the order id
+    of an order line) the rows are first hash-partitioned by it, so the
+    deduplication and a later join on that column share a single shuffle.
+    """
+    if partition_col is None:
+        return df.dropDuplicates(["id"])
+    return df.repartition(partition_col).dropDuplicates([partition_col, "id"])
 
 
 def with_create_ms(df: DataFrame, text_col: str = "create_time", out: str = "create_ms") -> DataFrame:
@@ -60,7 +67,7 @@ def order_detail_join(orders: DataFrame, details: DataFrame,
     order's prefixed ``o_``, plus both creation times in milliseconds.
     """
     o = timed_orders(orders)
-    d = with_create_ms(distinct_by_id(details)).filter(F.col("create_ms").isNotNull())
+    d = with_create_ms(distinct_by_id(details, "order_id")).filter(F.col("create_ms").isNotNull())
     o = o.select(*[F.col(c).alias(f"o_{c}") for c in o.columns])
     d = d.select(*[F.col(c).alias(f"d_{c}") for c in d.columns])
     cond = ((d["d_order_id"] == o["o_id"])
@@ -69,35 +76,36 @@ def order_detail_join(orders: DataFrame, details: DataFrame,
     return d.join(o, cond, "inner")
 
 
-def enrich_user(df: DataFrame, routed: DataFrame, as_of: str, user_col: str = "user_id") -> DataFrame:
-    """Adds ``user_gender`` and ``user_age`` from the current user dimension.
+def enrich_user(df: DataFrame, dims: DataFrame, as_of: str, user_col: str = "user_id") -> DataFrame:
+    """Adds ``user_gender`` and ``user_age`` from the current user dimension (``dims`` as in
+    :func:`martlake.operators.dims.current_dimensions`).
 
     Age is whole days from birthday to ``as_of`` divided by 365, truncated (not
     calendar age).  A missing user or an invalid birthday gives NULLs; rows are kept.
     """
-    users = current_dimension(routed, DIM_USER, ["gender", "birthday"]).select(
+    users = dimension(dims, DIM_USER, ["gender", "birthday"]).select(
         F.col("pk").alias("__user_pk"), F.col("gender").alias("user_gender"),
         (F.datediff(F.lit(as_of).cast("date"), parse_text_date("birthday")) / F.lit(DAYS_PER_YEAR_OF_AGE))
         .cast("int").alias("user_age"))
     return df.join(users, F.col(user_col).cast("string") == F.col("__user_pk"), "left").drop("__user_pk")
 
 
-def enrich_province(df: DataFrame, routed: DataFrame, province_col: str = "province_id") -> DataFrame:
+def enrich_province(df: DataFrame, dims: DataFrame, province_col: str = "province_id") -> DataFrame:
     """Adds province name, area code, ISO code and ISO 3166-2 code from the current province dimension."""
-    provinces = current_dimension(routed, DIM_PROVINCE, ["name", "area_code", "iso_code", "iso_3166_2"]).select(
+    provinces = dimension(dims, DIM_PROVINCE, ["name", "area_code", "iso_code", "iso_3166_2"]).select(
         F.col("pk").alias("__prov_pk"), F.col("name").alias("province_name"),
         F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code"),
         F.col("iso_3166_2").alias("province_3166_2_code"))
     return df.join(provinces, F.col(province_col).cast("string") == F.col("__prov_pk"), "left").drop("__prov_pk")
 
 
-def enrich_sku(df: DataFrame, routed: DataFrame, sku_col: str = "sku_id", name_col: str = "sku_name") -> DataFrame:
+def enrich_sku(df: DataFrame, dims: DataFrame, sku_col: str = "sku_id", name_col: str = "sku_name") -> DataFrame:
     """Adds current sku, product, brand and category attributes.
 
     The sku dimension's name replaces the row's own ``name_col``, which is kept
     only when the sku row is missing.
     """
-    flat = sku_dimension_flat(routed).select(
+    flat = sku_dimension_flat(dims).select(
         F.col("sku_id").alias("__sku_pk"), F.col("sku_name").alias("__dim_sku_name"),
         "spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name")
     joined = df.join(flat, F.col(sku_col) == F.col("__sku_pk"), "left")
@@ -115,7 +123,7 @@ ORDER_WIDE_COLUMNS = [
     "user_gender", "spu_name", "tm_name", "category3_name"]
 
 
-def order_wide(orders: DataFrame, details: DataFrame, routed: DataFrame, as_of: str) -> DataFrame:
+def order_wide(orders: DataFrame, details: DataFrame, dims: DataFrame, as_of: str) -> DataFrame:
     """The order wide table: order lines with their order, buyer, province and product attributes.
 
     Also carries ``create_ms``, the order's creation time in epoch milliseconds.
@@ -134,7 +142,7 @@ def order_wide(orders: DataFrame, details: DataFrame, routed: DataFrame, as_of:
         F.substring("o_create_time", 1, 10).alias("create_date"),
         F.substring("o_create_time", 12, 2).alias("create_hour"),
         F.col("o_create_ms").alias("create_ms"))
-    enriched = enrich_sku(enrich_user(enrich_province(pairs, routed), routed, as_of), routed)
+    enriched = enrich_sku(enrich_user(enrich_province(pairs, dims), dims, as_of), dims)
     return enriched.select(*ORDER_WIDE_COLUMNS, "create_ms")
 
 
@@ -150,7 +158,8 @@ def payment_wide(payments: DataFrame, wide: DataFrame,
     The order's user and amounts are kept, not the payment's.  Also carries
     ``payment_ms`` (the payment's creation time) and every other order wide column.
     """
-    p = with_create_ms(distinct_by_id(payments), out="payment_ms").filter(F.col("payment_ms").isNotNull()).select(
+    p = with_create_ms(distinct_by_id(payments, "order_id"), out="payment_ms").filter(
+        F.col("payment_ms").isNotNull()).select(
         F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"), "payment_type", "subject",
         F.col("create_time").alias("payment_create_time"), "callback_time", "payment_ms")
     cond = ((p["p_order_id"] == wide["order_id"])

@@ -192,14 +192,14 @@ def enrich_user_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders with the buyer's gender and age from the current user dimension."""
     layers = Layers(spark, base_dir)
     orders = wide.distinct_by_id(layers.inputs.order_info).select(F.col("id").alias("order_id"), "user_id")
-    return wide.enrich_user(orders, layers.routed, layers.as_of)
+    return wide.enrich_user(orders, layers.dims, layers.as_of)
 
 
 def enrich_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders with province name and codes from the current province dimension."""
     layers = Layers(spark, base_dir)
     orders = wide.distinct_by_id(layers.inputs.order_info).select(F.col("id").alias("order_id"), "province_id")
-    return wide.enrich_province(orders, layers.routed)
+    return wide.enrich_province(orders, layers.dims)
 
 
 def enrich_sku(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,7 +207,7 @@ def enrich_sku(spark: SparkSession, base_dir: str) -> DataFrame:
     layers = Layers(spark, base_dir)
     lines = wide.distinct_by_id(layers.inputs.order_detail).select(
         F.col("id").alias("detail_id"), "sku_id", "sku_name")
-    return wide.enrich_sku(lines, layers.routed).select(
+    return wide.enrich_sku(lines, layers.dims).select(
         "detail_id", "sku_id", "sku_name", "spu_id", "tm_id", "category3_id", "spu_name", "tm_name",
         "category3_name")
 

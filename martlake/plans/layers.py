@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdc, keywords, logs, measures, stats, visits, wide
-from ..operators.dims import sku_dimension_flat
+from ..operators.dims import current_dimensions, sku_dimension_flat
 from ..session import new_work_dir, use_warehouse_settings
 from ..sources.tables import Inputs
 
@@ -63,9 +63,14 @@ class Layers:
     def facts(self) -> DataFrame:
         return cdc.fact_records(self.routed)
 
+    @cached_property
+    def dims(self) -> DataFrame:
+        """Current rows of the looked-up dimensions, one table for every lookup."""
+        return self._shared("dims", current_dimensions(self.routed))
+
     @cached_property
     def sku_flat(self) -> DataFrame:
-        return sku_dimension_flat(self.routed)
+        return sku_dimension_flat(self.dims)
 
     # behaviour log
     @cached_property
@@ -94,7 +99,7 @@ class Layers:
     @cached_property
     def order_wide(self) -> DataFrame:
         return self._shared("order_wide", wide.order_wide(self.inputs.order_info, self.inputs.order_detail,
-                                                          self.routed, self.as_of))
+                                                          self.dims, self.as_of))
 
     @cached_property
     def payment_wide(self) -> DataFrame:

@@ -326,7 +326,7 @@ def _deduped_by_id(df: DataFrame, time_col: str) -> DataFrame:
     return df.withWatermark(time_col, WIDE_DELAY).dropDuplicatesWithinWatermark(["id"])
 
 
-def start_order_wide(run: StreamRun, orders: DataFrame, details: DataFrame, routed: DataFrame, as_of: str) -> None:
+def start_order_wide(run: StreamRun, orders: DataFrame, details: DataFrame, dims: DataFrame, as_of: str) -> None:
     """Order wide table as a stream-stream interval join (state bounded by the interval and
     watermarks) enriched with the current dimensions (``order_wide``)."""
     o = (orders.withColumn("create_ms", text_time_millis("create_time")).filter(F.col("create_ms").isNotNull())
@@ -352,7 +352,7 @@ def start_order_wide(run: StreamRun, orders: DataFrame, details: DataFrame, rout
         *[F.col(f"o_{c}").alias(c) for c in ("order_status", "expire_time", "create_time", "operate_time")],
         F.substring("o_create_time", 1, 10).alias("create_date"),
         F.substring("o_create_time", 12, 2).alias("create_hour"), F.col("o_create_ms").alias("create_ms"))
-    enriched = wide.enrich_sku(wide.enrich_user(wide.enrich_province(pairs, routed), routed, as_of), routed)
+    enriched = wide.enrich_sku(wide.enrich_user(wide.enrich_province(pairs, dims), dims, as_of), dims)
     run.to_files(enriched.select(*wide.ORDER_WIDE_COLUMNS, "create_ms"), "order_wide")
 
 

@@ -277,9 +277,10 @@ def test_user_age_is_days_over_365(spark):
     rules = spark.createDataFrame([(1, "user_info", "insert", "hbase", "dim_user_info", "id,gender,birthday",
                                     None, None, True)], RULE_SCHEMA)
     routed = cdc.route_cdc(cdc.clean_cdc(changes), cdc.current_rules(rules))
-    r = wide.enrich_user(orders, routed, "2020-12-27").first()
+    current = dims.current_dimensions(routed)
+    r = wide.enrich_user(orders, current, "2020-12-27").first()
     assert (r["user_gender"], r["user_age"]) == ("F", 21)
-    missing = wide.enrich_user(spark.createDataFrame([(2, None)], "order_id bigint, user_id bigint"), routed,
+    missing = wide.enrich_user(spark.createDataFrame([(2, None)], "order_id bigint, user_id bigint"), current,
                                "2020-12-27").first()
     assert (missing["user_gender"], missing["user_age"]) == (None, None)
 
