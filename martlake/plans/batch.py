@@ -137,7 +137,8 @@ def log_records_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_unique_visitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first page view of each device and day."""
-    return Layers(spark, base_dir).daily_visits.select("mid", "dt", "seq", "ts", "page_id", "ch", "vc", "ar", "uid")
+    return visits.daily_first_visit(Layers(spark, base_dir).pages).select(
+        "mid", "dt", "seq", "ts", "page_id", "ch", "vc", "ar", "uid")
 
 
 def user_jump_detail_job(spark: SparkSession, base_dir: str) -> DataFrame:

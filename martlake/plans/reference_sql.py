@@ -226,6 +226,158 @@ SELECT {_window_text('(create_ms // 5000) * 5000')} AS stt, {_window_text('(crea
 FROM wide GROUP BY ALL
 """
 
+FACTS_CTES = ROUTING_CTES + """,
+facts AS (SELECT seq, "table" AS source_table, data FROM routed WHERE sink_type = 'kafka'),
+measured AS (
+  SELECT seq, source_table, data,
+         CASE WHEN regexp_full_match(json_extract_string(data, '$.sku_id'), '[0-9]+')
+              THEN try_cast(json_extract_string(data, '$.sku_id') AS BIGINT) END AS sku_id,
+         """ + _text_ms("json_extract_string(data, '$.create_time')") + """ AS ts
+  FROM facts)
+"""
+
+
+def _fact_measure(table: str, select: str) -> str:
+    return ("WITH " + FACTS_CTES + f"SELECT {select} FROM measured "
+            f"WHERE source_table = '{table}' AND sku_id IS NOT NULL AND ts IS NOT NULL")
+
+
+PRODUCT_FAVORITES = _fact_measure("favor_info", "seq, sku_id, 1::BIGINT AS favor_ct, ts")
+PRODUCT_CARTS = _fact_measure("cart_info", "seq, sku_id, 1::BIGINT AS cart_ct, ts")
+PRODUCT_REFUNDS = _fact_measure(
+    "refund_payment",
+    "seq, sku_id, CASE WHEN regexp_full_match(json_extract_string(data, '$.order_id'), '[0-9]+') "
+    "THEN try_cast(json_extract_string(data, '$.order_id') AS BIGINT) END AS order_id, "
+    "coalesce(try_cast(json_extract_string(data, '$.total_amount') AS DECIMAL(20,2)), 0) AS refund_amount, ts")
+PRODUCT_COMMENTS = _fact_measure(
+    "comment_info",
+    "seq, sku_id, 1::BIGINT AS comment_ct, CASE WHEN json_extract_string(data, '$.appraise') IN ('1204', '1205') "
+    "THEN 1 ELSE 0 END::BIGINT AS good_comment_ct, ts")
+
+PRODUCT_DISPLAYS = f"""
+SELECT seq, pos, try_cast(item AS BIGINT) AS sku_id, 1::BIGINT AS display_ct, ts FROM ({EXPLODE_DISPLAYS})
+WHERE regexp_full_match(item, '[0-9]+') AND try_cast(item AS BIGINT) IS NOT NULL
+"""
+
+FULL_WIDE_CTES = DIM_CTES + f""",
+o AS (SELECT *, {_text_ms('create_time')} AS create_ms FROM (SELECT DISTINCT * FROM order_info)),
+d AS (SELECT *, {_text_ms('create_time')} AS create_ms FROM (SELECT DISTINCT * FROM order_detail)),
+prov AS {_dim('dim_base_province', 'name', 'area_code', 'iso_code', 'iso_3166_2')},
+usr AS {_dim('dim_user_info', 'gender', 'birthday')},
+sku AS {_dim('dim_sku_info', 'sku_name', 'price', 'spu_id', 'tm_id', 'category3_id')},
+spu AS {_dim('dim_spu_info', 'spu_name')},
+tm AS {_dim('dim_base_trademark', 'tm_name')},
+cat AS {_dim('dim_base_category3', 'name')},
+flat AS (
+  SELECT try_cast(sku.pk AS BIGINT) AS sku_id, sku.sku_name, try_cast(sku.price AS DECIMAL(20,2)) AS price,
+         try_cast(sku.spu_id AS BIGINT) AS spu_id, spu.spu_name, try_cast(sku.tm_id AS BIGINT) AS tm_id, tm.tm_name,
+         try_cast(sku.category3_id AS BIGINT) AS category3_id, cat.name AS category3_name
+  FROM sku LEFT JOIN spu ON try_cast(sku.spu_id AS BIGINT) = try_cast(spu.pk AS BIGINT)
+           LEFT JOIN tm ON try_cast(sku.tm_id AS BIGINT) = try_cast(tm.pk AS BIGINT)
+           LEFT JOIN cat ON try_cast(sku.category3_id AS BIGINT) = try_cast(cat.pk AS BIGINT)),
+wide AS (
+  SELECT d.id AS detail_id, o.id AS order_id, d.sku_id, d.sku_num, o.province_id, o.user_id, flat.spu_id,
+         flat.tm_id, flat.category3_id,
+         CAST(trunc(datediff('day', CASE WHEN regexp_full_match(usr.birthday, '\d{{4}}-\d{{2}}-\d{{2}}')
+                                      THEN try_cast(usr.birthday AS DATE) END, DATE '2024-03-11') / 365) AS INTEGER)
+           AS user_age,
+         d.order_price, o.total_amount, o.activity_reduce_amount, o.coupon_reduce_amount, o.original_total_amount,
+         o.freight_fee, CAST(NULL AS DECIMAL(20,2)) AS split_freight_fee, d.split_activity_amount,
+         d.split_coupon_amount, d.split_total_amount,
+         CASE WHEN flat.sku_id IS NULL THEN d.sku_name ELSE flat.sku_name END AS sku_name,
+         o.order_status, o.expire_time, o.create_time, o.operate_time, substr(o.create_time, 1, 10) AS create_date,
+         substr(o.create_time, 12, 2) AS create_hour, prov.name AS province_name,
+         prov.area_code AS province_area_code, prov.iso_code AS province_iso_code,
+         prov.iso_3166_2 AS province_3166_2_code, usr.gender AS user_gender, flat.spu_name, flat.tm_name,
+         flat.category3_name, o.create_ms
+  FROM d JOIN o ON d.order_id = o.id AND d.create_ms BETWEEN o.create_ms - 10000 AND o.create_ms + 10000
+  LEFT JOIN prov ON CAST(o.province_id AS VARCHAR) = prov.pk
+  LEFT JOIN usr ON CAST(o.user_id AS VARCHAR) = usr.pk
+  LEFT JOIN flat ON d.sku_id = flat.sku_id),
+p AS (SELECT *, {_text_ms('create_time')} AS payment_ms FROM (SELECT DISTINCT * FROM payment_info)),
+pwide AS (
+  SELECT p.id AS payment_id, wide.detail_id, wide.order_id, wide.sku_id, wide.user_id, wide.province_id,
+         wide.total_amount, wide.split_total_amount, p.payment_type, p.subject,
+         p.create_time AS payment_create_time, p.callback_time, wide.create_time AS order_create_time, p.payment_ms
+  FROM p JOIN wide ON p.order_id = wide.order_id
+   AND wide.create_ms BETWEEN p.payment_ms - 2700000 AND p.payment_ms + 10000)
+"""
+
+ORDER_WIDE = "WITH " + FULL_WIDE_CTES + "SELECT * EXCLUDE (create_ms) FROM wide"
+PAYMENT_WIDE = "WITH " + FULL_WIDE_CTES + "SELECT * EXCLUDE (payment_ms) FROM pwide"
+
+ALL_CTES = FULL_WIDE_CTES + """,
+facts AS (SELECT seq, "table" AS source_table, data FROM routed WHERE sink_type = 'kafka'),
+measured AS (
+  SELECT seq, source_table, data,
+         CASE WHEN regexp_full_match(json_extract_string(data, '$.sku_id'), '[0-9]+')
+              THEN try_cast(json_extract_string(data, '$.sku_id') AS BIGINT) END AS sku_id,
+         """ + _text_ms("json_extract_string(data, '$.create_time')") + """ AS ts
+  FROM facts),
+refunds AS (
+  SELECT sku_id, ts, CASE WHEN regexp_full_match(json_extract_string(data, '$.order_id'), '[0-9]+')
+                     THEN try_cast(json_extract_string(data, '$.order_id') AS BIGINT) END AS order_id,
+         coalesce(try_cast(json_extract_string(data, '$.total_amount') AS DECIMAL(20,2)), 0) AS refund_amount
+  FROM measured WHERE source_table = 'refund_payment' AND sku_id IS NOT NULL AND ts IS NOT NULL),
+page_events AS """ + PAGE_EVENTS + """,
+displays AS (
+  SELECT try_cast(coalesce(page.item, d.item) AS BIGINT) AS sku_id, ts FROM (
+    SELECT page, ts, unnest(displays) AS d FROM app_log WHERE start IS NULL AND displays IS NOT NULL)
+  WHERE d IS NOT NULL AND regexp_full_match(coalesce(page.item, d.item), '[0-9]+')
+    AND try_cast(coalesce(page.item, d.item) AS BIGINT) IS NOT NULL),
+clicks AS (
+  SELECT try_cast(page.item AS BIGINT) AS sku_id, ts FROM page_events
+  WHERE page.page_id = 'good_detail' AND page.item_type = 'sku_id' AND regexp_full_match(page.item, '[0-9]+')
+    AND try_cast(page.item AS BIGINT) IS NOT NULL),
+units AS (
+  SELECT sku_id, ts, 1 AS display_ct, 0 AS click_ct, 0 AS favor_ct, 0 AS cart_ct, 0 AS order_sku_num,
+         0::DECIMAL(20,2) AS order_amount, 0::DECIMAL(20,2) AS payment_amount, 0::DECIMAL(20,2) AS refund_amount,
+         0 AS comment_ct, 0 AS good_comment_ct, NULL::BIGINT AS order_id, NULL::BIGINT AS paid_order_id,
+         NULL::BIGINT AS refund_order_id FROM displays
+  UNION ALL SELECT sku_id, ts, 0, 1, 0, 0, 0, 0, 0, 0, 0, 0, NULL, NULL, NULL FROM clicks
+  UNION ALL SELECT sku_id, ts, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0, NULL, NULL, NULL FROM measured
+    WHERE source_table = 'favor_info' AND sku_id IS NOT NULL AND ts IS NOT NULL
+  UNION ALL SELECT sku_id, ts, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, NULL, NULL, NULL FROM measured
+    WHERE source_table = 'cart_info' AND sku_id IS NOT NULL AND ts IS NOT NULL
+  UNION ALL SELECT sku_id, create_ms, 0, 0, 0, 0, coalesce(sku_num, 0), coalesce(split_total_amount, 0), 0, 0, 0, 0,
+    order_id, NULL, NULL FROM wide
+  UNION ALL SELECT sku_id, payment_ms, 0, 0, 0, 0, 0, 0, coalesce(split_total_amount, 0), 0, 0, 0, NULL, order_id,
+    NULL FROM pwide
+  UNION ALL SELECT sku_id, ts, 0, 0, 0, 0, 0, 0, 0, refund_amount, 0, 0, NULL, NULL, order_id FROM refunds
+  UNION ALL SELECT sku_id, ts, 0, 0, 0, 0, 0, 0, 0, 0, 1,
+    CASE WHEN json_extract_string(data, '$.appraise') IN ('1204', '1205') THEN 1 ELSE 0 END, NULL, NULL, NULL
+    FROM measured WHERE source_table = 'comment_info' AND sku_id IS NOT NULL AND ts IS NOT NULL)
+"""
+
+DISTINCT_ORDER_COUNTS = "WITH " + ALL_CTES + f"""
+,
+ids AS (
+  SELECT sku_id, create_ms AS ts, order_id, NULL::BIGINT AS paid_order_id, NULL::BIGINT AS refund_order_id FROM wide
+  UNION ALL SELECT sku_id, payment_ms, NULL, order_id, NULL FROM pwide
+  UNION ALL SELECT sku_id, ts, NULL, NULL, order_id FROM refunds)
+SELECT {_window_text('(ts // 5000) * 5000')} AS stt, {_window_text('(ts // 5000) * 5000 + 5000')} AS edt, sku_id,
+       count(DISTINCT order_id)::BIGINT AS order_ct, count(DISTINCT paid_order_id)::BIGINT AS paid_order_ct,
+       count(DISTINCT refund_order_id)::BIGINT AS refund_order_ct
+FROM ids GROUP BY ALL
+"""
+
+PRODUCT_STATS = "WITH " + ALL_CTES + f""",
+agg AS (
+  SELECT (ts // 5000) * 5000 AS w, sku_id, sum(display_ct)::BIGINT AS display_ct, sum(click_ct)::BIGINT AS click_ct,
+         sum(favor_ct)::BIGINT AS favor_ct, sum(cart_ct)::BIGINT AS cart_ct,
+         sum(order_sku_num)::BIGINT AS order_sku_num, sum(order_amount)::DECIMAL(20,2) AS order_amount,
+         sum(payment_amount)::DECIMAL(20,2) AS payment_amount, sum(refund_amount)::DECIMAL(20,2) AS refund_amount,
+         sum(comment_ct)::BIGINT AS comment_ct, sum(good_comment_ct)::BIGINT AS good_comment_ct,
+         count(DISTINCT order_id)::BIGINT AS order_ct, count(DISTINCT paid_order_id)::BIGINT AS paid_order_ct,
+         count(DISTINCT refund_order_id)::BIGINT AS refund_order_ct
+  FROM units GROUP BY ALL)
+SELECT {_window_text('w')} AS stt, {_window_text('w + 5000')} AS edt, agg.sku_id, flat.sku_name,
+       flat.price AS sku_price, flat.spu_id, flat.spu_name, flat.tm_id, flat.tm_name, flat.category3_id,
+       flat.category3_name, display_ct, click_ct, favor_ct, cart_ct, order_sku_num, order_amount, payment_amount,
+       refund_amount, comment_ct, good_comment_ct, order_ct, paid_order_ct, refund_order_ct
+FROM agg LEFT JOIN flat ON agg.sku_id = flat.sku_id
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "repair_is_new": REPAIR_IS_NEW,
@@ -248,4 +400,13 @@ BY_QUERY = {
     "order_detail_join": ORDER_DETAIL_JOIN,
     "enrich_province": ENRICH_PROVINCE,
     "province_stats_job": PROVINCE_STATS,
+    "product_favorites": PRODUCT_FAVORITES,
+    "product_carts": PRODUCT_CARTS,
+    "product_refunds": PRODUCT_REFUNDS,
+    "product_comments": PRODUCT_COMMENTS,
+    "product_displays": PRODUCT_DISPLAYS,
+    "order_wide_job": ORDER_WIDE,
+    "payment_wide_job": PAYMENT_WIDE,
+    "distinct_order_counts": DISTINCT_ORDER_COUNTS,
+    "product_stats_job": PRODUCT_STATS,
 }
