@@ -378,6 +378,81 @@ SELECT {_window_text('w')} AS stt, {_window_text('w + 5000')} AS edt, agg.sku_id
 FROM agg LEFT JOIN flat ON agg.sku_id = flat.sku_id
 """
 
+ACTIVE_PRODUCTS = f"""
+SELECT stt, edt, sku_id, sku_name, click_ct, order_ct, cart_ct FROM ({PRODUCT_STATS})
+WHERE click_ct > 0 OR order_ct > 0 OR cart_ct > 0
+"""
+
+UNPIVOT_COUNTS = f"""
+WITH ps AS ({PRODUCT_STATS})
+SELECT stt, edt, sku_id, 'click' AS source, click_ct AS ct FROM ps WHERE click_ct > 0
+UNION ALL SELECT stt, edt, sku_id, 'order', order_ct FROM ps WHERE order_ct > 0
+UNION ALL SELECT stt, edt, sku_id, 'cart', cart_ct FROM ps WHERE cart_ct > 0
+"""
+
+PRODUCT_ORDERS = "WITH " + FULL_WIDE_CTES + """
+SELECT detail_id, order_id, sku_id, coalesce(sku_num, 0) AS order_sku_num,
+       coalesce(split_total_amount, 0)::DECIMAL(20,2) AS order_amount, create_ms AS ts FROM wide
+"""
+
+PRODUCT_PAYMENTS = "WITH " + FULL_WIDE_CTES + """
+SELECT payment_id, detail_id, order_id, sku_id, coalesce(split_total_amount, 0)::DECIMAL(20,2) AS payment_amount,
+       payment_ms AS ts FROM pwide
+"""
+
+SKU_DIMENSION_FLAT = "WITH " + FULL_WIDE_CTES + "SELECT * FROM flat"
+
+ENRICH_USER_AGE = "WITH " + FULL_WIDE_CTES + """
+SELECT o.id AS order_id, o.user_id, usr.gender AS user_gender,
+       CAST(trunc(datediff('day', CASE WHEN regexp_full_match(usr.birthday, '\\d{4}-\\d{2}-\\d{2}')
+                                   THEN try_cast(usr.birthday AS DATE) END, DATE '2024-03-11') / 365) AS INTEGER)
+         AS user_age
+FROM (SELECT DISTINCT id, user_id FROM order_info) o LEFT JOIN usr ON CAST(o.user_id AS VARCHAR) = usr.pk
+"""
+
+ENRICH_SKU = "WITH " + FULL_WIDE_CTES + """
+SELECT d.id AS detail_id, d.sku_id, CASE WHEN flat.sku_id IS NULL THEN d.sku_name ELSE flat.sku_name END AS sku_name,
+       flat.spu_id, flat.tm_id, flat.category3_id, flat.spu_name, flat.tm_name, flat.category3_name
+FROM (SELECT DISTINCT id, sku_id, sku_name FROM order_detail) d LEFT JOIN flat ON d.sku_id = flat.sku_id
+"""
+
+PRUNE_PAYLOAD_COLUMNS = "WITH " + ROUTING_CTES + """
+SELECT seq, sink_table,
+       list_sort(list_distinct(list_filter(json_keys(data), lambda k: contains(sink_columns, k)))) AS kept_fields,
+       list_sort(list_distinct(list_filter(json_keys(data),
+                 lambda k: list_contains(list_transform(string_split(sink_columns, ','), lambda c: trim(c)), k))))
+         AS exact_fields
+FROM routed
+"""
+
+RAW_LOG_ARCHIVE = "SELECT \"offset\", strftime(recv_time AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt, line FROM log_lines"
+
+TYPED_PAGE_VIEW = f"""
+SELECT seq, common.mid AS mid, common.uid AS uid, common.ch AS ch, common.vc AS vc, common.ar AS ar,
+       common.is_new AS is_new, page.page_id AS page_id, page.last_page_id AS last_page_id, page.item AS item,
+       page.item_type AS item_type, page.during_time AS during_time, ts, epoch_ms(ts) AS et
+FROM {PAGE_EVENTS}
+"""
+
+DWD_LOG_SPLIT = f"""
+WITH flagged AS (
+  SELECT *, CASE WHEN common.mid IS NOT NULL
+                  AND row_number() OVER (PARTITION BY common.mid ORDER BY ts, seq) = 1 THEN '1' ELSE '0' END AS is_new
+  FROM app_log),
+shown AS (SELECT *, unnest(displays) AS d, generate_subscripts(displays, 1) AS p
+          FROM flagged WHERE start IS NULL AND displays IS NOT NULL)
+SELECT 'start' AS kind, seq, 0 AS pos, common.mid AS mid, ts, is_new, page.page_id AS page_id,
+       page.last_page_id AS last_page_id, page.item AS item, page.item_type AS item_type,
+       NULL::VARCHAR AS display_type, NULL::BIGINT AS pos_id FROM flagged WHERE start IS NOT NULL
+UNION ALL
+SELECT 'page', seq, 0, common.mid, ts, is_new, page.page_id, page.last_page_id, page.item, page.item_type, NULL, NULL
+FROM flagged WHERE start IS NULL AND page IS NOT NULL
+UNION ALL
+SELECT 'display', seq, p, common.mid, ts, is_new, page.page_id, page.last_page_id, coalesce(page.item, d.item),
+       coalesce(page.item_type, d.item_type), d.display_type, d.pos_id
+FROM shown WHERE d IS NOT NULL
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "repair_is_new": REPAIR_IS_NEW,
@@ -409,4 +484,15 @@ BY_QUERY = {
     "payment_wide_job": PAYMENT_WIDE,
     "distinct_order_counts": DISTINCT_ORDER_COUNTS,
     "product_stats_job": PRODUCT_STATS,
+    "active_products": ACTIVE_PRODUCTS,
+    "unpivot_counts": UNPIVOT_COUNTS,
+    "product_orders": PRODUCT_ORDERS,
+    "product_payments": PRODUCT_PAYMENTS,
+    "sku_dimension_flat": SKU_DIMENSION_FLAT,
+    "enrich_user_age": ENRICH_USER_AGE,
+    "enrich_sku": ENRICH_SKU,
+    "prune_payload_columns": PRUNE_PAYLOAD_COLUMNS,
+    "raw_log_archive": RAW_LOG_ARCHIVE,
+    "typed_page_view": TYPED_PAGE_VIEW,
+    "dwd_log_split_job": DWD_LOG_SPLIT,
 }
