@@ -131,6 +131,19 @@ def publish_snapshot(df: DataFrame, root: str, version: str, partition_by: tuple
     return path
 
 
+def current_snapshot_version(spark: SparkSession, root: str) -> str | None:
+    text = read_small_text(spark, f"{root.rstrip('/')}/_CURRENT")
+    return json.loads(text)["version"] if text else None
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (none when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    return [str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def current_snapshot_path(spark: SparkSession, root: str) -> str | None:
     text = read_small_text(spark, f"{root.rstrip('/')}/_CURRENT")
     return json.loads(text)["path"] if text else None

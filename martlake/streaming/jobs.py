@@ -28,7 +28,8 @@ from ..operators import cdc, keywords, logs, rawlog, wide
 from ..operators.dims import dim_cells, keyed_dim_records
 from ..operators.logs import is_entry, page_events
 from ..operators.stats import MONEY, PRODUCT_SUMS, union_measures
-from ..sinks.files import make_dirs, path_exists, publish_snapshot, read_snapshot
+from ..sinks.files import (current_snapshot_version, list_dirs, make_dirs, path_exists, publish_snapshot,
+                           read_snapshot)
 from ..sources.topics import read_table_stream
 from . import processors
 from .processors import (DAILY_VISIT_OUTPUT, NEW_FLAG_OUTPUT, DailyFirstVisit, NewVisitorFlag)
@@ -274,8 +275,10 @@ class RouteBatch:
 
     Rules are read again for every batch, so an edited rule applies without a
     restart.  Facts are written per batch id (a replayed batch overwrites its own
-    folder); dimensions are merged into the previous snapshot and published as a
-    new one named by the batch id.
+    folder).  Each dimension table keeps its own series of snapshots: a batch
+    merges its records into the current snapshot of the tables it touches and
+    publishes a new one named by the batch id, leaving other tables alone; a
+    replayed batch finds its snapshot already published and skips it.
     """
 
     spark: SparkSession
@@ -293,17 +296,27 @@ class RouteBatch:
                 cdc.fact_records(routed).write.mode("overwrite").parquet(facts_dir)
             (cdc.unmatched_records(cleaned, rules).write.mode("overwrite")
              .parquet(f"{self.out_root}/unmatched/batch={batch_id}"))
-            latest_schema = "sink_table string, pk string, seq bigint, data string, sink_columns string"
-            previous = read_snapshot(spark, f"{self.out_root}/dims", latest_schema)
-            incoming = keyed_dim_records(routed).select("sink_table", "pk", "seq", "data", "sink_columns")
-            merged = (previous.unionByName(incoming).groupBy("sink_table", "pk")
-                      .agg(F.max_by(F.struct("seq", "data", "sink_columns"), F.col("seq")).alias("r"))
-                      .select("sink_table", "pk", "r.seq", "r.data", "r.sink_columns"))
-            publish_snapshot(merged, f"{self.out_root}/dims", str(batch_id), partition_by=("sink_table",))
+            incoming = keyed_dim_records(routed).select(*DIM_ROW_COLUMNS)
+            # One name per dimension table: as many as the rule table has dimension rules.
+            touched = [r[0] for r in incoming.select("sink_table").distinct().collect()]
+            for table in touched:
+                root = f"{self.out_root}/dims/{table}"
+                if current_snapshot_version(spark, root) == str(batch_id):
+                    continue
+                previous = read_snapshot(spark, root, DIM_ROW_SCHEMA)
+                merged = (previous.unionByName(incoming.filter(F.col("sink_table") == table))
+                          .groupBy("sink_table", "pk")
+                          .agg(F.max_by(F.struct("seq", "data", "sink_columns"), F.col("seq")).alias("r"))
+                          .select("sink_table", "pk", "r.seq", "r.data", "r.sink_columns"))
+                publish_snapshot(merged, root, str(batch_id))
         finally:
             routed.unpersist()
 
 
+DIM_ROW_COLUMNS = ["sink_table", "pk", "seq", "data", "sink_columns"]
+DIM_ROW_SCHEMA = "sink_table string, pk string, seq bigint, data string, sink_columns string"
+
+
 def start_route_cdc(run: StreamRun, changes: DataFrame, rules_path: str) -> None:
     """The running change-record router: facts per batch under ``route/facts``, dimension
     snapshots under ``route/dims`` (rows as latest records; see :func:`current_dim_cells`)."""
@@ -314,9 +327,10 @@ def start_route_cdc(run: StreamRun, changes: DataFrame, rules_path: str) -> None
 
 
 def current_dim_cells(spark: SparkSession, route_root: str) -> DataFrame:
-    """The published dimension snapshot of the router as (sink_table, pk, column, value) cells."""
-    latest = read_snapshot(spark, f"{route_root}/dims",
-                           "sink_table string, pk string, seq bigint, data string, sink_columns string")
+    """The published dimension snapshots of the router as (sink_table, pk, column, value) cells."""
+    latest = spark.createDataFrame([], DIM_ROW_SCHEMA)
+    for table_root in list_dirs(spark, f"{route_root}/dims"):
+        latest = latest.unionByName(read_snapshot(spark, table_root, DIM_ROW_SCHEMA))
     return dim_cells(latest)
 
 
@@ -434,9 +448,9 @@ def start_product_stats(run: StreamRun, events: DataFrame, facts: DataFrame, ord
 class KeywordUpsert:
     """``foreachBatch`` keeping the keyword report store as one row per key.
 
-    The store is partitioned by day; a batch rewrites only the days it touches
-    (dynamic partition overwrite) with the previous rows of those days minus the
-    updated keys, plus the updated totals.
+    The store is partitioned by the hour of ``stt``; a batch rewrites only the
+    hours it touches (dynamic partition overwrite) with the previous rows of those
+    hours minus the updated keys, plus the updated totals.
     """
 
     store: str
@@ -445,20 +459,21 @@ class KeywordUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = ["stt", "edt", "keyword", "source"]
-        updates = batch.select(*keys, "ct", "ts", F.substring("stt", 1, 10).alias("day"))
-        days = [r[0] for r in updates.select("day").distinct().collect()]
-        if not days:
+        updates = batch.select(*keys, "ct", "ts", F.substring("stt", 1, 13).alias("hour"))
+        # The hours a batch touches: a handful around the watermark.
+        hours = [r[0] for r in updates.select("hour").distinct().collect()]
+        if not hours:
             return
         stage_dir = f"{self.staging}/batch={batch_id}"
         if path_exists(spark, self.store):
-            old = spark.read.parquet(self.store).filter(F.col("day").isin(days))
+            old = spark.read.parquet(self.store).filter(F.col("hour").isin(hours))
             kept = old.join(updates.select(*keys), keys, "left_anti")
             merged = kept.unionByName(updates)
         else:
             merged = updates
         merged.write.mode("overwrite").parquet(stage_dir)
         (spark.read.parquet(stage_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.store))
+         .partitionBy("hour").parquet(self.store))
 
 
 def start_product_keyword_upsert(run: StreamRun, product_stats: DataFrame, window_ms: int = 5_000) -> None:
