@@ -69,6 +69,27 @@ def append_report_jdbc(df: DataFrame, url: str, table: str, properties: dict | N
      .jdbc(url, table, properties=properties or {}))
 
 
+def create_dim_tables(specs: DataFrame, root: str) -> list[str]:
+    """Create each declared dimension table (see ``dim_table_specs``) that does not exist yet.
+
+    A table is an empty Parquet folder ``root/<sink_table>`` with one text column
+    per declared column; its key and table options are kept in ``_SPEC``.  The
+    declarations are one row per dimension table, so they are read on the driver.
+    Returns the tables created.
+    """
+    spark = specs.sparkSession
+    created = []
+    for spec in specs.collect():
+        path = f"{root.rstrip('/')}/{spec['sink_table']}"
+        if path_exists(spark, path):
+            continue
+        schema = ", ".join(f"`{c}` string" for c in spec["columns"])
+        spark.createDataFrame([], schema).write.parquet(path)
+        write_small_text(spark, f"{path}/_SPEC", json.dumps({"pk": list(spec["pk"]), "extend": spec["extend"]}))
+        created.append(spec["sink_table"])
+    return created
+
+
 # ---------------------------------------------------------------- published snapshots
 
 def _fs(spark: SparkSession, path: str):

@@ -40,6 +40,20 @@ def read_json_topic(spark: SparkSession, path: str, schema: StructType | str, st
     return reader.schema(schema).json(path)
 
 
+def json_table(topic: DataFrame, schema: StructType | str, event_time=None, view_name: str | None = None,
+               value_col: str = "value") -> DataFrame:
+    """A JSON topic as a typed table: the declared fields of each value, plus ``et`` when
+    ``event_time`` (a column expression over those fields) is given; registered as a
+    temporary view for SQL when ``view_name`` is given.  Works on batch and streaming frames.
+    """
+    typed = topic.select(F.from_json(F.col(value_col), schema).alias("__v")).select("__v.*")
+    if event_time is not None:
+        typed = typed.withColumn("et", event_time)
+    if view_name:
+        typed.createOrReplaceTempView(view_name)
+    return typed
+
+
 def read_table_stream(spark: SparkSession, path: str, schema: StructType | str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files read as a stream, with a declared schema."""

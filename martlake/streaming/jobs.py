@@ -182,13 +182,13 @@ def start_daily_first_visit(run: StreamRun, events: DataFrame, delay_ms: int = D
     run.to_files(firsts, "daily_visits")
 
 
-def bounce_decisions(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS) -> DataFrame:
+def bounce_decisions(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS, timeout_only: bool = False) -> DataFrame:
     """Bounces of a watermarked stream of page views, decided per (device, window).
 
     Windows of twice ``within_ms`` sliding by ``within_ms`` collect a device's
     views of two consecutive buckets; an entry of the first bucket bounces when
-    the next view (by ts, seq) is missing, is an entry, or lies ``within_ms`` or
-    more later.  Each window closes once the watermark passes its end, and each
+    the next view (by ts, seq) is missing, is an entry (unless ``timeout_only``),
+    or lies ``within_ms`` or more later.  Each window closes once the watermark passes its end, and each
     entry is decided in exactly one window, so every bounce is emitted once.
     Groups are bounded by a device's views in ten seconds, however busy the device.
     """
@@ -203,21 +203,24 @@ def bounce_decisions(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS) -> Dat
     start_ms = F.unix_millis(F.col("w.start"))
     paired = grouped.select("mid", start_ms.alias("start_ms"), F.transform(
         "vs", lambda v, i: F.struct(v.alias("v"), F.try_element_at("vs", i + 2).alias("nxt"))).alias("ps"))
+    def bounced(p):
+        timed_out = p["nxt"].isNull() | (p["nxt"]["ts"] - p["v"]["ts"] >= F.lit(within_ms))
+        return timed_out if timeout_only else (timed_out | p["nxt"]["entry"])
+
     decided = paired.select("mid", F.explode(F.filter(
-        "ps", lambda p: p["v"]["entry"] & (p["v"]["ts"] < F.col("start_ms") + F.lit(within_ms))
-        & (p["nxt"].isNull() | p["nxt"]["entry"] | (p["nxt"]["ts"] - p["v"]["ts"] >= F.lit(within_ms)))))
+        "ps", lambda p: p["v"]["entry"] & (p["v"]["ts"] < F.col("start_ms") + F.lit(within_ms)) & bounced(p)))
         .alias("p"))
     return decided.select(F.col("p.v.seq").alias("seq"), "mid", F.col("p.v.ts").alias("ts"),
                           F.col("p.v.page_id").alias("page_id"), F.col("p.v.common").alias("common"))
 
 
 def start_bounces(run: StreamRun, events: DataFrame, delay_ms: int = BOUNCE_DELAY_MS,
-                  within_ms: int = BOUNCE_WITHIN_MS) -> None:
+                  within_ms: int = BOUNCE_WITHIN_MS, timeout_only: bool = False) -> None:
     """Bounce detection on page views with a timeout (``bounces``)."""
     pages = page_events(events)
     stage = LatenessStage(run.path("bounce"), delay_ms)
     staged = _event_time(_staged(run, pages, "bounce", stage)).withWatermark("et", f"{delay_ms} milliseconds")
-    run.to_files(bounce_decisions(staged, within_ms), "bounces")
+    run.to_files(bounce_decisions(staged, within_ms, timeout_only), "bounces")
 
 
 def start_search_keyword_stats(run: StreamRun, events: DataFrame, delay_ms: int = SEARCH_DELAY_MS,

@@ -303,3 +303,12 @@ def test_parse_lines_validity(spark):
     assert got[2] == (True, "m2", None, 2, "home", True, 0)
     for bad in (3, 4, 5, 6, 7, 8):
         assert got[bad] == (False, None, None, None, None, None, None)
+
+
+def test_dictionary_segmentation_longest_match_first(spark):
+    searches = spark.createDataFrame([(1, "智能手机壳 red"), (2, "手机"), (3, "机壳壳")], "seq bigint, keyword string")
+    dictionary = spark.createDataFrame([("智能",), ("手机",), ("智能手机",), ("机壳",), ("壳",)], "w string")
+    got = sorted((r["seq"], r["keyword"]) for r in keywords.keyword_tokens(searches, dictionary).collect())
+    assert got == [(1, "red"), (1, "壳"), (1, "智能手机"), (2, "手机"), (3, "壳"), (3, "机壳")]
+    plain = sorted((r["seq"], r["keyword"]) for r in keywords.keyword_tokens(searches).collect())
+    assert plain == [(1, "red"), (1, "智能手机壳"), (2, "手机"), (3, "机壳壳")]
