@@ -51,8 +51,3 @@ def integer_text(text) -> Column:
     """A plain decimal integer text (ASCII digits only) as bigint; NULL otherwise or on overflow."""
     t = _col(text)
     return F.when(t.rlike(DIGITS), t.try_cast("bigint"))
-
-
-def select_fields_json(variant_map, keep) -> Column:
-    """Compact JSON of the payload entries whose key satisfies ``keep(key)``."""
-    return F.to_json(F.map_filter(_col(variant_map), lambda k, v: keep(k)))

@@ -47,9 +47,9 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
 
 
 def write_routed(facts: DataFrame, root: str, mode: str = "append") -> None:
-    """Write fact records to one JSON-lines stream per ``sink_table`` under ``root``."""
-    (facts.select("sink_table", F.to_json(F.struct("seq", "source_table", F.col("data"))).alias("value"))
-     .write.mode(mode).partitionBy("sink_table").text(root))
+    """Write each fact record's payload to the stream named by its ``sink_table`` (one
+    JSON-lines folder per sink table under ``root``), as the fact topics carry it."""
+    facts.select("sink_table", F.col("data").alias("value")).write.mode(mode).partitionBy("sink_table").text(root)
 
 
 def archive_lines(rows: DataFrame, root: str, mode: str = "append") -> None:
