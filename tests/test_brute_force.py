@@ -96,3 +96,87 @@ def test_invariants_of_log_layer(spark, data_dir):
     loose = {r["seq"] for r in batch.user_jump_detail_job(spark, base).collect()}
     entries = {r["seq"] for r in batch.session_entries(spark, base).collect()}
     assert strict <= loose <= entries
+
+
+def _validated(line):
+    text = line.strip(" \t\r\n")
+    if text.startswith("﻿"):
+        text = text[1:].strip(" \t\r\n")
+    try:
+        v = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(v, dict) or not isinstance(v.get("common"), dict):
+        return None
+    ts = v.get("ts")
+    if not isinstance(ts, int) or isinstance(ts, bool):
+        return None
+    page = v.get("page") if isinstance(v.get("page"), dict) else {}
+    shown = v.get("displays")
+
+    def text_or_none(x):
+        return x if isinstance(x, str) else None
+
+    return (text_or_none(v["common"].get("mid")), text_or_none(v["common"].get("uid")), ts,
+            text_or_none(page.get("page_id")), isinstance(v.get("start"), dict),
+            len(shown) if isinstance(shown, list) else 0)
+
+
+def test_log_validation_matches_python_json(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    lines = spark.read.parquet(os.path.join(base, "log_lines.parquet")).select("offset", "line").collect()
+    want = Counter()
+    for r in lines:
+        parsed = _validated(r["line"])
+        want[(r["offset"], True, *parsed) if parsed else (r["offset"], False, None, None, None, None, None, None)] += 1
+    got = Counter(tuple(r) for r in batch.log_parse_validate(spark, base).collect())
+    assert got == want
+
+
+def test_fact_payloads_keep_keys_found_in_column_list(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    raw = {r["seq"]: r["data"] for r in spark.read.parquet(os.path.join(base, "db_changes.parquet")).collect()}
+    want = {}
+    for r in batch.route_cdc(spark, base).collect():
+        if r["sink_type"] == "kafka":
+            kept = {k: v for k, v in json.loads(raw[r["seq"]]).items() if k in r["sink_columns"]}
+            want[r["seq"]] = (r["table"], r["sink_table"], kept)
+    got = {r["seq"]: (r["source_table"], r["sink_table"], json.loads(r["data"]))
+           for r in batch.dwd_db_route_job(spark, base).collect()}
+    assert got == want
+
+
+def test_dimension_declarations_follow_rule_order(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    current = {}
+    for r in spark.read.parquet(os.path.join(base, "table_process.parquet")).orderBy("seq").collect():
+        if r["is_add"]:
+            current[(r["source_table"], r["operate_type"])] = r
+    by_table = defaultdict(list)
+    for r in current.values():
+        if r["sink_type"] == "hbase":
+            by_table[r["sink_table"]].append(r)
+    want = {}
+    for table, rules in by_table.items():
+        rules.sort(key=lambda r: r["seq"])
+        columns = []
+        for r in rules:
+            for c in (c.strip() for c in r["sink_columns"].split(",")):
+                if c and c not in columns:
+                    columns.append(c)
+        first = rules[0]
+        pk = [p.strip() for p in first["sink_pk"].split(",")] if first["sink_pk"] is not None else ["id"]
+        want[table] = (columns, pk, first["sink_extend"])
+    got = {r["sink_table"]: (list(r["columns"]), list(r["pk"]), r["extend"])
+           for r in batch.ensure_dim_tables(spark, base).collect()}
+    assert got == want
+
+
+def test_last_daily_snapshot_is_the_current_dimension(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    snaps = batch.dim_daily_snapshots(spark, base)
+    last = snaps.agg({"snapshot_date": "max"}).first()[0]
+    got = Counter((r["sink_table"], r["pk"], r["column"], r["value"])
+                  for r in snaps.filter(snaps.snapshot_date == last).collect())
+    want = Counter(tuple(r) for r in batch.dim_upsert_job(spark, base).collect())
+    assert got == want
