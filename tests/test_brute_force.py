@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 from collections import Counter, defaultdict
@@ -48,7 +49,7 @@ def test_approximate_counts_within_five_percent(spark, data_dir):
     wide_rows = batch.order_wide_job(spark, base).collect()
     exact_orders = defaultdict(set)
     for r in wide_rows:
-        day = __import__("datetime").date.fromisoformat(r["create_date"])
+        day = datetime.date.fromisoformat(r["create_date"])
         exact_orders[(day, r["province_id"])].add(r["order_id"])
     assert set(orders) == set(exact_orders)
     for key, ids in exact_orders.items():
@@ -180,3 +181,37 @@ def test_last_daily_snapshot_is_the_current_dimension(spark, data_dir):
                   for r in snaps.filter(snaps.snapshot_date == last).collect())
     want = Counter(tuple(r) for r in batch.dim_upsert_job(spark, base).collect())
     assert got == want
+
+
+def test_product_keywords_credit_full_counts_to_each_word(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    want = Counter()
+    for r in batch.product_stats_job(spark, base).collect():
+        if r["sku_name"] is None:
+            continue
+        for source, ct in (("click", r["click_ct"]), ("order", r["order_ct"]), ("cart", r["cart_ct"])):
+            if ct > 0:
+                for w in dict.fromkeys(WORD.findall(r["sku_name"].lower())):
+                    want[(r["stt"], r["edt"], w, source)] += ct
+    got = {(r["stt"], r["edt"], r["keyword"], r["source"]): r["ct"]
+           for r in batch.product_keyword_stats_job(spark, base).collect()}
+    assert got == dict(want)
+
+
+def test_every_daily_snapshot_is_the_upsert_of_records_up_to_that_day(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from martlake.operators import cdc, dims
+
+    base = os.path.join(data_dir, "odd")
+    changes = spark.read.parquet(os.path.join(base, "db_changes.parquet"))
+    rules = cdc.current_rules(spark.read.parquet(os.path.join(base, "table_process.parquet")))
+    snaps = batch.dim_daily_snapshots(spark, base)
+    days = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+    assert days == [days[0] + datetime.timedelta(n) for n in range(len(days))]
+    for day in days:
+        upto = changes.filter(F.to_date(F.timestamp_seconds("ts")) <= F.lit(day))
+        want = Counter(tuple(r) for r in dims.upsert_dims(cdc.route_cdc(cdc.clean_cdc(upto), rules)).collect())
+        got = Counter((r["sink_table"], r["pk"], r["column"], r["value"])
+                      for r in snaps.filter(F.col("snapshot_date") == F.lit(day)).collect())
+        assert got == want, day
