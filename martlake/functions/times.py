@@ -68,13 +68,3 @@ def window_labels(ms, size_ms: int) -> list[Column]:
 def emission_time() -> Column:
     """Wall clock at emission in epoch milliseconds, the ``ts`` of report rows."""
     return F.unix_millis(F.current_timestamp())
-
-
-def parse_duration_ms(text: str) -> int:
-    """Milliseconds of a duration such as ``"5s"``, ``"45m"``, ``"-10s"``, ``"2h"`` or ``"1d"``."""
-    units = {"ms": 1, "s": 1000, "m": 60_000, "h": 3_600_000, "d": 86_400_000}
-    t = text.strip()
-    for unit in ("ms", "s", "m", "h", "d"):
-        if t.endswith(unit) and t[: -len(unit)].lstrip("+-").isdigit():
-            return int(t[: -len(unit)]) * units[unit]
-    return int(t)

@@ -278,7 +278,7 @@ flat AS (
 wide AS (
   SELECT d.id AS detail_id, o.id AS order_id, d.sku_id, d.sku_num, o.province_id, o.user_id, flat.spu_id,
          flat.tm_id, flat.category3_id,
-         CAST(trunc(datediff('day', CASE WHEN regexp_full_match(usr.birthday, '\d{{4}}-\d{{2}}-\d{{2}}')
+         CAST(trunc(datediff('day', CASE WHEN regexp_full_match(usr.birthday, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
                                       THEN try_cast(usr.birthday AS DATE) END, DATE '2024-03-11') / 365) AS INTEGER)
            AS user_age,
          d.order_price, o.total_amount, o.activity_reduce_amount, o.coupon_reduce_amount, o.original_total_amount,

@@ -21,6 +21,7 @@ def _plain(value):
         return None
     return int(value) if hasattr(value, "dtype") and value.dtype.kind in "iu" else value
 
+
 DAILY_VISIT_FIELDS = ["seq", "ts", "page_id", "ch", "vc", "ar", "uid", "is_new"]
 DAILY_VISIT_STATE = ("seq bigint, ts bigint, page_id string, ch string, vc string, ar string, uid string, "
                      "is_new string")
