@@ -128,8 +128,3 @@ def fact_records(routed: DataFrame) -> DataFrame:
     """The fact stream records: seq, source_table, sink_table, data (pruned by substring)."""
     facts = routed.filter(F.col("sink_type") == FACT_SINK)
     return prune_payload(facts).select("seq", F.col("table").alias("source_table"), "sink_table", "data")
-
-
-def dim_records(routed: DataFrame) -> DataFrame:
-    """Records routed to dimension tables, with their rule."""
-    return routed.filter(F.col("sink_type") == DIM_SINK)

@@ -100,15 +100,6 @@ def dimension(dims: DataFrame, sink_table: str, columns: list[str]) -> DataFrame
     return dims.filter(F.col("sink_table") == sink_table).select("pk", *columns)
 
 
-def current_dimension(routed: DataFrame, sink_table: str, columns: list[str]) -> DataFrame:
-    """One dimension as a wide table: ``pk`` plus the requested columns as text.
-
-    Same values as the cells of :func:`upsert_dims` for that table: a column the
-    winning record's rule does not name is NULL.
-    """
-    return dimension(current_dimensions(routed, {sink_table: columns}), sink_table, columns)
-
-
 def dim_table_specs(rule_changes: DataFrame) -> DataFrame:
     """Declarations of the dimension tables: sink_table, columns, pk, extend.
 

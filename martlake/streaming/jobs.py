@@ -30,7 +30,6 @@ from ..operators.logs import is_entry, page_events
 from ..operators.stats import MONEY, PRODUCT_SUMS, union_measures
 from ..sinks.files import (current_snapshot_version, list_dirs, make_dirs, path_exists, publish_snapshot,
                            read_snapshot)
-from ..sources.topics import read_table_stream
 from . import processors
 from .processors import (DAILY_VISIT_OUTPUT, NEW_FLAG_OUTPUT, DailyFirstVisit, NewVisitorFlag)
 from .stage import LatenessStage, stage_schema
@@ -493,10 +492,3 @@ def start_product_keyword_upsert(run: StreamRun, product_stats: DataFrame, windo
               .select("stt", "edt", "keyword", "source", "ct", F.unix_millis(F.current_timestamp()).alias("ts")))
     run.to_batches(totals, "product_keyword_upsert",
                    KeywordUpsert(run.path("product_keyword_store"), run.path("_keyword_staging")), mode="update")
-
-
-def read_stream_of(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A folder written by another job read as a stream, with the schema it was written with."""
-    return read_table_stream(spark, path, schema)
-
-
