@@ -242,22 +242,22 @@ def product_displays(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_favorites(spark: SparkSession, base_dir: str) -> DataFrame:
     """New favourites as favourite measures."""
-    return measures.product_favorites(Layers(spark, base_dir).facts)
+    return measures.product_favorites(Layers(spark, base_dir).fact_payloads)
 
 
 def product_carts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cart additions as cart measures."""
-    return measures.product_carts(Layers(spark, base_dir).facts)
+    return measures.product_carts(Layers(spark, base_dir).fact_payloads)
 
 
 def product_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refunds as refund measures."""
-    return measures.product_refunds(Layers(spark, base_dir).facts)
+    return measures.product_refunds(Layers(spark, base_dir).fact_payloads)
 
 
 def product_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comments and good comments as measures."""
-    return measures.product_comments(Layers(spark, base_dir).facts)
+    return measures.product_comments(Layers(spark, base_dir).fact_payloads)
 
 
 def product_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def distinct_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     layers = Layers(spark, base_dir)
     m = stats.order_id_measures(measures.product_orders(layers.order_wide),
                                 measures.product_payments(layers.payment_wide),
-                                measures.product_refunds(layers.facts))
+                                measures.product_refunds(layers.fact_payloads))
     return stats.distinct_order_counts(m)
 
 

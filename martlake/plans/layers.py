@@ -18,6 +18,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cdc, keywords, logs, measures, stats, visits, wide
 from ..operators.dims import current_dimensions, sku_dimension_flat
@@ -61,8 +62,15 @@ class Layers:
 
     @cached_property
     def facts(self) -> DataFrame:
+        """The fact stream records, payloads pruned to the rule's columns."""
         return cdc.fact_records(self.routed)
 
+    @cached_property
+    def fact_payloads(self) -> DataFrame:
+        """Fact records with their whole payload, for measures (no pruning and re-serialising)."""
+        return (self.routed.filter(F.col("sink_type") == cdc.FACT_SINK)
+                .select("seq", F.col("table").alias("source_table"), "sink_table", "data"))
+
     @cached_property
     def dims(self) -> DataFrame:
         """Current rows of the looked-up dimensions, one table for every lookup."""
@@ -110,9 +118,9 @@ class Layers:
     def product_measures(self) -> DataFrame:
         return stats.product_measures(
             logs.product_displays(self.events), logs.product_clicks(self.events),
-            measures.product_favorites(self.facts), measures.product_carts(self.facts),
+            measures.product_favorites(self.fact_payloads), measures.product_carts(self.fact_payloads),
             measures.product_orders(self.order_wide), measures.product_payments(self.payment_wide),
-            measures.product_refunds(self.facts), measures.product_comments(self.facts))
+            measures.product_refunds(self.fact_payloads), measures.product_comments(self.fact_payloads))
 
     @cached_property
     def product_stats(self) -> DataFrame:
