@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import language_id, personal_data, sharding, vector_search
+from martlake.llm import decontamination, language_id, ngram_join, personal_data, sharding, vector_search
 from martlake.llm import subword_classifier as subwords
 
 
@@ -72,3 +72,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.where(~_fold(5, 0)).select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language")))
     return language_id.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", _fold(5, 0).alias("held_out"), F.col("language").alias("lang_pred"), F.col("cosine").alias("score"), "accepted")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark text: one row per document and text."""
+    return decontamination.find_passages(
+        _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"),
+        _table(spark, folder, "benchmark").withColumnRenamed("item_id", "item")).select(
+        F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "words", "similarity", "passage")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of each document, and how many different texts it is linked with."""
+    found = ngram_join.similar_documents(_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "links", "copy_of")

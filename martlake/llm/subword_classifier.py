@@ -33,7 +33,7 @@ class Settings:
     sizes: tuple[int, ...] = (3, 4, 5)  # bytes of a character n-gram
     fold_case: bool = True
     max_texts: int = 6000  # labelled texts used for fitting, at most
-    steps: int = 20_000  # of the gradient descent, one text each
+    steps: int = 12_000  # of the gradient descent, one text each
     rate: float = 0.1
     prior: float | None = None  # share of class 1 that the probabilities assume; None: its share of all labels
 
