@@ -138,11 +138,10 @@ def identify(docs: DataFrame, model: Model, column: str = "text") -> DataFrame:
     """Add ``language``, ``cosine`` (0 to 1) and ``accepted`` to every row.
 
     A text without a letter, or null, has the language ``und`` and is not accepted; so does every text
-    when the model knows no language.  A rejected text keeps the nearest language's name.
+    when the model knows no language.  A rejected text keeps the nearest language's name.  Columns of these
+    names are replaced.
     """
-    for name in ("language", "cosine", "accepted"):
-        if name in docs.columns:
-            raise ValueError(f"the input already has a column named {name}")
+    docs = docs.drop("language", "cosine", "accepted")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # centroids of fixed size
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

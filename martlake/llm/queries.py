@@ -6,10 +6,12 @@ quality, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embed
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import decontamination, language_id, ngram_join, personal_data, sharding, vector_search
+from martlake.llm import decontamination, language_id, language_model, ngram_join, personal_data, piece_encoding, sharding, vector_search
 from martlake.llm import subword_classifier as subwords
 
 
@@ -24,8 +26,8 @@ def _fold(parts: int, held: int) -> Column:
 
 def _classified(spark: SparkSession, folder: str, label: str, held_out: Column, least: float, settings: subwords.Settings) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
-    model = subwords.fit(docs.join(labels, "doc_id").withColumnRenamed("doc_id", "id"), settings)
+    labels = _table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+    model = subwords.fit(docs.withColumnRenamed("doc_id", "id"), labels, settings)
     return subwords.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
 
 
@@ -78,7 +80,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark text: one row per document and text."""
     return decontamination.find_passages(
         _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"),
-        _table(spark, folder, "benchmark").withColumnRenamed("item_id", "item")).select(
+        _table(spark, folder, "benchmark").select(F.col("item_id").alias("item"), "text")).select(
         F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "words", "similarity", "passage")
 
 
@@ -86,3 +88,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of each document, and how many different texts it is linked with."""
     found = ngram_join.similar_documents(_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"))
     return found.select(F.col("id").alias("doc_id"), "class_id", "links", "copy_of")
+
+
+def vocabulary_file(name: str = "piece_bpe_32k.model") -> bytes:
+    """A SentencePiece model from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to exactly its text."""
+    model = vocabulary_file()
+    docs = piece_encoding.encode_column(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    whole = F.coalesce("text", F.lit(""))
+    return piece_encoding.decode_column(docs, model).select("doc_id", "n_pieces", "pieces", (F.col("decoded") == whole).alias("exact"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model of six sevenths of them."""
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", (~_fold(7, 2)).alias("training"))
+    return language_model.score(docs).withColumnRenamed("id", "doc_id").select(
+        "doc_id", _fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

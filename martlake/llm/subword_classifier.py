@@ -80,18 +80,14 @@ def _bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[int, np.ndarray
             yield int(row), (keys[own] & 0xFFFFFFFF).astype(np.int32), counts[own].astype(np.int32)
 
 
-def fit(labelled: DataFrame, settings: Settings) -> Model:
-    """Fit on columns ``id``, ``text`` and ``label`` (0 or 1; other rows are left out).
+def fit(texts: DataFrame, labels: DataFrame, settings: Settings) -> Model:
+    """Fit on ``texts`` (id, text) and ``labels`` (id, label); labels other than 0 and 1 are left out.
 
     With no labelled text, or one class only, the model gives every text that class's share.
     """
-    per_class = settings.max_texts // 2
-    known = labelled.where(F.col("label").isin(0, 1))
-    ids = None
-    for label in (0, 1):  # ids first, so that no text takes part in the sort
-        some = known.where(F.col("label") == label).select("id").orderBy(F.xxhash64("id"), "id").limit(per_class)
-        ids = some if ids is None else ids.union(some)
-    sample = known.join(F.broadcast(ids.distinct()), "id", "left_semi")
+    known = labels.where(F.col("label").isin(0, 1)).select(F.col("id").cast("long"), F.col("label").cast("long"))
+    chosen = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(settings.max_texts // 2) for label in (0, 1)]
+    sample = texts.select(F.col("id").cast("long"), "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "id")
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +96,7 @@ def fit(labelled: DataFrame, settings: Settings) -> Model:
                     "id": [batch.column("id")[row].as_py()], "label": [batch.column("label")[row].as_py()],
                     "buckets": [buckets.tobytes()], "counts": [counts.tobytes()]})
 
-    rows = sample.select(F.col("id").cast("long"), F.col("label").cast("long"), "text").mapInArrow(
+    rows = sample.mapInArrow(
         bags, "id long, label long, buckets binary, counts binary").toPandas().sort_values("id", kind="stable")
     prior = known.agg(F.avg("label")).first()[0] if settings.prior is None else settings.prior
     return train([np.frombuffer(b, np.int32) for b in rows["buckets"]], [np.frombuffer(c, np.int32) for c in rows["counts"]],
@@ -159,10 +155,12 @@ def _scale(raw: np.ndarray, labels: np.ndarray, prior: float) -> tuple[float, fl
     return float(a[0] / spread), float(a[1] - a[0] * raw.mean() / spread)
 
 
-def score(docs: DataFrame, model: Model, column: str = "text") -> DataFrame:
-    """Add ``score``, the probability of class 1, to every row; null and empty texts get the intercept's."""
-    if "score" in docs.columns:
-        raise ValueError("the input already has a column named score")
+def score(docs: DataFrame, model: Model, column: str = "text", into: str = "score") -> DataFrame:
+    """Add ``into``, the probability of class 1, to every row; a column of that name is replaced.
+
+    A text without words, or null, gets the probability of a text whose vectors say nothing.
+    """
+    docs = docs.drop(into)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**bits floats, whatever the corpus
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +173,6 @@ def score(docs: DataFrame, model: Model, column: str = "text") -> DataFrame:
                     np.add.at(total, piece.rows, np.bincount(part, own.weights[buckets], n))
                     np.add.at(number, piece.rows, np.bincount(part, minlength=n))
             z = own.slope * total / np.maximum(number, 1) + own.intercept
-            yield batch.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
+            yield batch.append_column(into, pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
 
-    return docs.mapInArrow(add, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(add, docs.withColumn(into, F.lit(0.0)).schema)
