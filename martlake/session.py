@@ -9,8 +9,8 @@ partitions are split).
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -73,12 +73,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
-    return f"{base}/{name}-{uuid.uuid4().hex}"
-
+    """The path of a fresh sub-folder of the checkpoint root; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
