@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 
@@ -50,8 +51,8 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES, overlap: int = 0) -> Iterat
         lengths = np.fromiter((len(p) + 1 for p in parts), np.int64, len(parts))
         return Piece(np.array(rows), np.frombuffer(b"\n".join(parts) + b"\n", np.uint8), np.concatenate(([0], np.cumsum(lengths))))
 
-    for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
-        for part in _parts(text or b"", size, overlap):
+    for row, text in enumerate(_each(texts)):
+        for part in _parts(text, size, overlap):
             if parts and held + len(part) > size:
                 yield piece()
                 parts, rows, held = [], [], 0
@@ -62,6 +63,16 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES, overlap: int = 0) -> Iterat
         yield piece()
 
 
+def _each(texts: pa.Array) -> Iterator[bytes]:
+    """The texts one by one, without a second copy of the batch."""
+    plain = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    if len(plain):
+        ends = np.frombuffer(plain.buffers()[1], np.int64, len(plain) + 1, plain.offset * 8).tolist()
+        data = memoryview(plain.buffers()[2] or b"")
+        for a, b in zip(ends[:-1], ends[1:], strict=True):
+            yield data[a:b].tobytes()
+
+
 def _parts(text: bytes, size: int, overlap: int) -> Iterator[bytes]:
     start = 0
     while len(text) - start > size:

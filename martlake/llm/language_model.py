@@ -16,14 +16,14 @@ the texts are read again for each block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martlake.llm import bytetext as bt
@@ -38,7 +38,7 @@ class Settings:
     base: float = 1.5  # of the logarithm
     bits: int = 12  # of the filter per entry
     probes: int = 4  # bits that an entry sets
-    part_bytes: int = 16 << 20  # of training text for each part of the filter
+    part_bytes: int = 6 << 20  # of training text for each part of the filter
     block_bytes: int = 320 << 20  # of filter and counts that a worker holds
 
 
@@ -109,7 +109,7 @@ def train(texts: DataFrame, settings: Settings = Settings()) -> tuple[DataFrame,
         for batch in batches:
             for _, tokens, previous, _ in _token_lists(batch.column("text")):
                 held.append((tokens, _keys(tokens, previous)))
-                if sum(len(x) for x, _ in held) > 2_000_000:
+                if sum(len(x) for x, _ in held) > 800_000:
                     yield counted(held)
                     held = []
         if held:
@@ -162,25 +162,28 @@ def _filled(keys: np.ndarray, counts: np.ndarray, settings: Settings) -> np.ndar
     full = np.zeros(size, bool)
     for k in range(1, int(level.max(initial=0)) + 1):
         keys, level = keys[level >= k], level[level >= k]
-        for probe in range(settings.probes):
-            full[_places(keys, k, probe, np.uint64(size))] = True
+        for start in range(0, len(keys), 1 << 18):
+            for probe in range(settings.probes):
+                full[_places(keys[start:start + (1 << 18)], k, probe, np.uint64(size))] = True
     return np.packbits(full, bitorder="little")
 
 
 class Block:
     """Some consecutive parts of the filter, as a worker holds them."""
 
-    def __init__(self, rows: list, parts: int, settings: Settings) -> None:
+    def __init__(self, rows: Iterable[Row], parts: int, settings: Settings) -> None:
         self.parts, self.settings = parts, settings
-        bits = [np.frombuffer(r["bits"], np.uint8) for r in rows]
         self.sizes, self.begins = np.zeros(parts, np.uint64), np.zeros(parts, np.uint64)
-        own = [r["part"] for r in rows]
-        self.sizes[own] = [len(b) * 8 for b in bits]
-        self.begins[own] = np.cumsum([0, *(len(b) * 8 for b in bits)])[:-1]
-        self.bits = np.concatenate([*bits, np.zeros(1, np.uint8)])
-        self.words = np.concatenate([*(np.frombuffer(r["words"], np.uint64) for r in rows), np.full(1, 2**64 - 1, np.uint64)])
-        counts = np.concatenate([*(np.frombuffer(r["counts"], np.int64) for r in rows), np.zeros(1, np.int64)])
-        self.counts = counts.astype(np.uint32) if counts.max() < 2**32 else counts
+        bits, words, counts = bytearray(), [np.full(1, 2**64 - 1, np.uint64)], [np.zeros(1, np.int64)]
+        for row in rows:
+            self.begins[row["part"]], self.sizes[row["part"]] = len(bits) * 8, len(row["bits"]) * 8
+            bits += row["bits"]
+            words.append(np.frombuffer(row["words"], np.uint64))
+            counts.append(np.frombuffer(row["counts"], np.int64))
+        self.bits = np.frombuffer(bits or b"\0", np.uint8)
+        order = np.argsort(words := np.concatenate(words))
+        counts = np.concatenate(counts)[order]
+        self.words, self.counts = words[order], counts.astype(np.uint32) if counts.max() < 2**32 else counts
 
     def exact(self, words: np.ndarray) -> np.ndarray:
         """Counts of sorted words; 0 for words of other blocks too."""
@@ -204,16 +207,17 @@ class Block:
         return found
 
 
-def _blocks(built: DataFrame, parts: int, settings: Settings) -> Iterator[Block]:
-    rows, held = [], 0
-    for row in built.orderBy("part").toLocalIterator():  # one part at a time
-        size = len(row["bits"]) + len(row["words"]) * 3 // 2
-        if rows and held + size > settings.block_bytes:
-            yield Block(rows, parts, settings)
-            rows, held = [], 0
-        rows.append(row)
-        held += size
-    yield Block(rows, parts, settings)
+def _blocks(built: DataFrame, settings: Settings) -> list[tuple[int, int]]:
+    """First and last part of each block that a worker can hold."""
+    blocks, held = [(0, -1)], 0
+    for row in built.select("part", (F.octet_length("bits") + F.octet_length("words") * 1.5).alias("size")).orderBy("part").collect():
+        held += row["size"]
+        if held > settings.block_bytes and blocks[-1][1] >= blocks[-1][0]:
+            blocks.append((row["part"], row["part"]))
+            held = row["size"]
+        else:
+            blocks[-1] = blocks[-1][0], row["part"]
+    return blocks
 
 
 def score(docs: DataFrame, training: str = "training", settings: Settings = Settings()) -> DataFrame:
@@ -227,10 +231,12 @@ def score(docs: DataFrame, training: str = "training", settings: Settings = Sett
     docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     built, parts, total, distinct = train(docs.where("training"), settings)
     state = docs.withColumns({"n_known": F.lit(0).cast("long"), "known": F.lit(0.0), "levels": F.lit(b"")})
-    for block, following in _ahead(_blocks(built, parts, settings)):
+    blocks = _blocks(built, settings)
+    for first, last in blocks:
+        rows = built.where(F.col("part").between(first, last)).toLocalIterator()  # one part at a time
         path = new_work_dir(spark, "levels")
-        read = _read(state, spark.sparkContext.broadcast(block))
-        (read if following else read.drop("text")).write.parquet(path)
+        read = _read(state, spark.sparkContext.broadcast(Block(rows, parts, settings)))
+        (read.drop("text") if (first, last) == blocks[-1] else read).write.parquet(path)
         state = spark.read.parquet(path)
     return _scored(state, total, distinct, settings)
 

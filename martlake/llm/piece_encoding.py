@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -234,7 +235,7 @@ def decode_column(docs: DataFrame, model: bytes, pieces: str = "pieces", into: s
 
 def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about CHUNK * 4 bytes of text, or one longer text."""
-    sizes = np.cumsum([len(x) if x is not None else 0 for x in batch.column(text).cast(pa.large_binary()).to_pylist()])
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     edges = np.flatnonzero(np.diff(sizes // (CHUNK * 4), prepend=0)) if len(sizes) else []
     for a, b in zip([0, *edges], [*edges, batch.num_rows], strict=True):
         if b > a:

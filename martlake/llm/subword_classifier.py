@@ -32,7 +32,7 @@ class Settings:
     dim: int = 8
     sizes: tuple[int, ...] = (3, 4, 5)  # bytes of a character n-gram
     fold_case: bool = True
-    max_texts: int = 6000  # labelled texts used for fitting, at most
+    max_texts: int = 4000  # labelled texts used for fitting, at most
     steps: int = 12_000  # of the gradient descent, one text each
     rate: float = 0.1
     prior: float | None = None  # share of class 1 that the probabilities assume; None: its share of all labels
@@ -94,12 +94,12 @@ def fit(texts: DataFrame, labels: DataFrame, settings: Settings) -> Model:
             for row, buckets, counts in _bags(batch.column("text"), settings):
                 yield pa.RecordBatch.from_pydict({
                     "id": [batch.column("id")[row].as_py()], "label": [batch.column("label")[row].as_py()],
-                    "buckets": [buckets.tobytes()], "counts": [counts.tobytes()]})
+                    "buckets": [buckets.tobytes()], "counts": [np.minimum(counts, 65535).astype(np.uint16).tobytes()]})
 
     rows = sample.mapInArrow(
         bags, "id long, label long, buckets binary, counts binary").toPandas().sort_values("id", kind="stable")
     prior = known.agg(F.avg("label")).first()[0] if settings.prior is None else settings.prior
-    return train([np.frombuffer(b, np.int32) for b in rows["buckets"]], [np.frombuffer(c, np.int32) for c in rows["counts"]],
+    return train([np.frombuffer(b, np.int32) for b in rows["buckets"]], [np.frombuffer(c, np.uint16) for c in rows["counts"]],
                  rows["label"].to_numpy(), settings, prior)
 
 
@@ -115,12 +115,11 @@ def train(buckets: list[np.ndarray], counts: list[np.ndarray], labels: np.ndarra
     softmax = np.zeros((settings.dim, 2), np.float32)
     bias = np.zeros(2, np.float32)
     seen_vectors, seen_softmax = np.full(1 << settings.bits, 1e-8, np.float32), 1e-8
-    shares = [(c / max(1, c.sum())).astype(np.float32) * 10 for c in counts]
     order = random.permutation(len(labels))
     held, used = (order[::5], np.setdiff1d(order, order[::5])) if len(labels) >= 50 else (order, order)
     for _ in range(-(-settings.steps // len(used))):
         for k in random.permutation(used):
-            own, share_of = buckets[k], shares[k]
+            own, share_of = buckets[k], _shares(counts[k])
             if not len(own):
                 continue
             mean = share_of @ vectors[own]
@@ -137,11 +136,16 @@ def train(buckets: list[np.ndarray], counts: list[np.ndarray], labels: np.ndarra
             softmax -= settings.rate * turn / np.sqrt(seen_softmax)
             bias -= 0.01 * off
     weights = (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32) * 10
-    raw = np.array([float(shares[k] @ weights[buckets[k]]) / 10 for k in held])
+    raw = np.array([float(_shares(counts[k]) @ weights[buckets[k]]) / 10 for k in held])
     slope, intercept = _scale(raw, labels[held], prior)
     return Model(settings, weights, slope, intercept)
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """Ten times the share of each count."""
+    return counts.astype(np.float32) * np.float32(10 / max(1, int(counts.sum(dtype=np.int64))))
+
+
 def _scale(raw: np.ndarray, labels: np.ndarray, prior: float) -> tuple[float, float]:
     """Logistic regression of the label on one number; class 1 has the weight ``prior``."""
     spread = float(raw.std()) or 1.0
