@@ -138,8 +138,9 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
 def publish_snapshot(df: DataFrame, root: str, version: str, partition_by: tuple = ()) -> str:
     """Write ``df`` as snapshot ``version`` under ``root`` and make it the current one.
 
-    The data is written completely first; only then does the pointer file
-    ``root/_CURRENT`` switch to it, so readers never see a partial snapshot.
+    The data is written completely first; only then does a new pointer file appear in
+    ``root/_current``.  Readers follow the pointer with the highest number and none is ever
+    replaced, so at every moment, also after a crash, they see the old snapshot or the new one.
     Rewriting an existing version is idempotent.
     """
     spark = df.sparkSession
@@ -148,13 +149,27 @@ def publish_snapshot(df: DataFrame, root: str, version: str, partition_by: tuple
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    write_small_text(spark, f"{root.rstrip('/')}/_CURRENT", json.dumps({"version": version, "path": path}))
+    number = max(_pointer_numbers(spark, root), default=0) + 1
+    write_small_text(spark, f"{root.rstrip('/')}/_current/{number:012d}", json.dumps({"version": version, "path": path}))
     return path
 
 
+def _pointer_numbers(spark: SparkSession, root: str) -> list[int]:
+    folder = f"{root.rstrip('/')}/_current"
+    if not path_exists(spark, folder):
+        return []
+    fs, p = _fs(spark, folder)
+    return [int(name) for st in fs.listStatus(p) if (name := st.getPath().getName()).isdigit()]
+
+
+def _current_snapshot(spark: SparkSession, root: str) -> dict | None:
+    numbers = _pointer_numbers(spark, root)
+    return json.loads(read_small_text(spark, f"{root.rstrip('/')}/_current/{max(numbers):012d}")) if numbers else None
+
+
 def current_snapshot_version(spark: SparkSession, root: str) -> str | None:
-    text = read_small_text(spark, f"{root.rstrip('/')}/_CURRENT")
-    return json.loads(text)["version"] if text else None
+    current = _current_snapshot(spark, root)
+    return current["version"] if current else None
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -166,8 +181,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def current_snapshot_path(spark: SparkSession, root: str) -> str | None:
-    text = read_small_text(spark, f"{root.rstrip('/')}/_CURRENT")
-    return json.loads(text)["path"] if text else None
+    current = _current_snapshot(spark, root)
+    return current["path"] if current else None
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:

@@ -47,7 +47,7 @@ VISITOR_WINDOW_MS = 5_000
 WIDE_DELAY = "3 seconds"
 REPORT_DELAY = "5 seconds"
 REPORT_WINDOW = "5 seconds"
-DEDUPE_HORIZON = "1 hour"
+DEDUPE_HORIZON = "1 hour"  # after its arrival, a record delivered again is recognised
 
 
 @dataclass
@@ -276,8 +276,8 @@ class RouteBatch:
     """``foreachBatch`` of the change-record router.
 
     Rules are read again for every batch, so an edited rule applies without a
-    restart.  Facts are written per batch id (a replayed batch overwrites its own
-    folder).  Each dimension table keeps its own series of snapshots: a batch
+    restart.  Facts are written per batch id and fact stream (a replayed batch
+    overwrites its own folder).  Each dimension table keeps its own series of snapshots: a batch
     merges its records into the current snapshot of the tables it touches and
     publishes a new one named by the batch id, leaving other tables alone; a
     replayed batch finds its snapshot already published and skips it.
@@ -295,7 +295,7 @@ class RouteBatch:
         try:
             facts_dir = f"{self.out_root}/facts/batch={batch_id}"
             if not path_exists(spark, facts_dir + "/_SUCCESS"):
-                cdc.fact_records(routed).write.mode("overwrite").parquet(facts_dir)
+                cdc.fact_records(routed).write.mode("overwrite").partitionBy("sink_table").parquet(facts_dir)
             (cdc.unmatched_records(cleaned, rules).write.mode("overwrite")
              .parquet(f"{self.out_root}/unmatched/batch={batch_id}"))
             incoming = keyed_dim_records(routed).select(*DIM_ROW_COLUMNS)
@@ -322,9 +322,10 @@ DIM_ROW_SCHEMA = "sink_table string, pk string, seq bigint, data string, sink_co
 def start_route_cdc(run: StreamRun, changes: DataFrame, rules_path: str) -> None:
     """The running change-record router: facts per batch under ``route/facts``, dimension
     snapshots under ``route/dims`` (rows as latest records; see :func:`current_dim_cells`)."""
-    deduped = (changes.withColumn("commit_time", F.timestamp_seconds("ts"))
-               .withWatermark("commit_time", DEDUPE_HORIZON)
-               .dropDuplicatesWithinWatermark(["seq"]).drop("commit_time"))
+    # The watermark follows arrival, not commit time, so no record is ever too late to be routed.
+    deduped = (changes.withColumn("arrived", F.current_timestamp())
+               .withWatermark("arrived", DEDUPE_HORIZON)
+               .dropDuplicatesWithinWatermark(["seq"]).drop("arrived"))
     run.to_batches(deduped, "route", RouteBatch(run.spark, rules_path, run.path("route")))
 
 
