@@ -13,6 +13,7 @@ become the pieces of their UTF-8 bytes.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 CHUNK = 1 << 20  # characters handled at once
-KEPT_WORDS = 600_000  # encoded words that a task remembers
+KEPT_WORDS = 400_000  # encoded words that a task remembers
 
 
 class Vocabulary:
@@ -54,7 +55,7 @@ class Vocabulary:
         self.edges: dict[str, tuple] = {}
         self.stable: dict[str, dict[str, bool]] = {}
         self.words: dict[str, int] = {}
-        self.encoded: list[list[int]] = []
+        self.encoded: list[bytes] = []
         # what each piece adds to a text: its bytes, with marks as spaces
         text = [bytes([int(n[3:5], 16)]) if self.processor.is_byte(k) else b"" if self.processor.is_control(k)
                 else " ⁇ ".encode() if self.processor.is_unknown(k) else n.replace(MARK, " ").encode() for k, n in enumerate(self.names)]
@@ -159,12 +160,12 @@ class Vocabulary:
         new = {word for _, words in held for word in words if word not in self.words}
         for word, pieces in self.encode_words(list(new)):
             self.words[word] = len(self.encoded)
-            self.encoded.append(pieces)
+            self.encoded.append(array("i", pieces).tobytes())
         at = np.fromiter((self.words[word] for _, words in held for word in words), np.int64)
         used, at = np.unique(at, return_inverse=True)
         pool = [self.encoded[k] for k in used]
-        lengths = np.array([len(p) for p in pool], np.int64)
-        flat = np.fromiter((x for p in pool for x in p), np.int32)
+        lengths = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
+        flat = np.frombuffer(b"".join(pool), np.int32)
         own = lengths[at]
         rows = np.repeat([row for row, _ in held], [len(words) for _, words in held]) if held else np.empty(0, np.int64)
         np.add.at(numbers, rows, own)
