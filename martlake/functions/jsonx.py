@@ -1,8 +1,8 @@
 """JSON expressions for schemaless change-record payloads.
 
-Payloads are parsed into Spark's VARIANT type, which keeps numbers as written
-(``12345678901234567.89`` stays exact, unlike a trip through a double), tells
-strings from numbers, and serialises back to compact JSON.
+Spark's JSON parsers stop at the end of the first value and spell numbers anew
+(``1.10`` becomes ``1.1``, long decimals lose digits).  The expressions here accept
+a text only when it is one JSON value as a whole, and keep numbers as written.
 """
 
 from __future__ import annotations
@@ -12,15 +12,35 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 DIGITS = r"\A[0-9]+\z"
+# The next number outside strings, after whatever precedes it.  An invalid number ends the matching.
+NEXT_NUMBER = (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+               r'(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?![\w.+-])')
+FLAT_OBJECT = r"\A[^{\[]*\{[^{\[]*\z"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_json(text) -> Column:
+    """A text as VARIANT; NULL unless all of it is one JSON value.
+
+    The text is parsed as the first of two array elements, so anything after its value shows.
+    """
+    t = _col(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), F.length(t), F.lit("]"))).try_cast("array<variant>")
+    ends_there = F.try_variant_get(F.try_element_at(pair, F.lit(2)), "$", "int") == F.length(t)
+    return F.when((F.size(pair) == 2) & ends_there, F.try_element_at(pair, F.lit(1)))
+
+
+def quoted_numbers(text) -> Column:
+    """A JSON text whose numbers are strings, spelled as written."""
+    return F.regexp_replace(_col(text), NEXT_NUMBER, '$1"$2"')
+
+
 def as_variant_map(text) -> Column:
     """A JSON object text as ``map<string, variant>``; NULL for anything but an object."""
-    return F.try_parse_json(_col(text)).try_cast("map<string,variant>")
+    return whole_json(text).try_cast("map<string,variant>")
 
 
 def drop_null_fields(variant_map) -> Column:
@@ -29,17 +49,21 @@ def drop_null_fields(variant_map) -> Column:
 
 
 def compact_length_without_nulls(text) -> Column:
-    """Length of a JSON object's compact text without its null-valued fields.
+    """Length of a JSON object's compact text without its null-valued fields, numbers as written.
 
     NULL when the text is not a JSON object.
     """
-    return F.length(F.to_json(drop_null_fields(as_variant_map(text))))
+    quoted = quoted_numbers(text)
+    quotes = F.length(quoted) - F.length(_col(text))
+    return F.length(F.to_json(drop_null_fields(as_variant_map(quoted)))) - quotes
 
 
 def as_text_map(text) -> Column:
     """A JSON object text as ``map<string, string>``: strings without quotes, numbers and
-    nested values as their JSON text (``249.0`` stays ``249.0``), NULL for JSON null."""
-    return F.from_json(_col(text), "map<string,string>")
+    nested values as their JSON text (``1.10`` stays ``1.10``), NULL for JSON null."""
+    plain, quoted = (F.from_json(t, "map<string,string>") for t in (_col(text), quoted_numbers(text)))
+    nested_too = F.map_zip_with(plain, quoted, lambda k, as_is, q: F.when(as_is.rlike(r"\A[{\[]"), as_is).otherwise(q))
+    return F.when(_col(text).rlike(FLAT_OBJECT), quoted).otherwise(nested_too)
 
 
 def field_text(text_map, key) -> Column:

@@ -19,6 +19,7 @@ FACT_SINK = "kafka"
 DIM_SINK = "hbase"
 BOOTSTRAP_PREFIX = "bootstrap-"
 ROUTED_TYPES = ("insert", "update")
+CAPTURED_TYPES = ROUTED_TYPES + tuple(BOOTSTRAP_PREFIX + t for t in ROUTED_TYPES)
 MIN_PAYLOAD_LENGTH = 10
 RULE_COLUMNS = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend"]
 
@@ -39,14 +40,14 @@ def clean_cdc(changes: DataFrame) -> DataFrame:
 
     The prefix is stripped from ``type`` only.  A record needs database, table
     and data, and its data must be a JSON object whose compact text without
-    null-valued fields is longer than 10 characters.
+    null-valued fields is longer than 10 characters.  Copies of a record are alike,
+    so the filters come first and only usable records are shuffled.
     """
-    typed = distinct_records(changes).withColumn("type", strip_bootstrap("type"))
-    return (typed
-            .filter(F.col("database").isNotNull() & F.col("table").isNotNull() & F.col("data").isNotNull()
-                    & F.col("type").isin(*ROUTED_TYPES))
-            .filter(F.coalesce(compact_length_without_nulls("data") > MIN_PAYLOAD_LENGTH, F.lit(False)))
-            .select("seq", "database", "table", "type", "data", "ts"))
+    usable = (changes
+              .filter(F.col("database").isNotNull() & F.col("table").isNotNull() & F.col("data").isNotNull()
+                      & F.col("type").isin(*CAPTURED_TYPES))
+              .filter(F.coalesce(compact_length_without_nulls("data") > MIN_PAYLOAD_LENGTH, F.lit(False))))
+    return distinct_records(usable.select("seq", "database", "table", strip_bootstrap("type").alias("type"), "data", "ts"))
 
 
 def current_rules(rule_changes: DataFrame) -> DataFrame:

@@ -53,9 +53,7 @@ def dim_cells(rows: DataFrame, keep: tuple = ()) -> DataFrame:
 
     ``keep`` names further columns of ``rows`` to carry onto every cell.
     """
-    exploded = rows.select("*", F.explode(_names(F.col("sink_columns"))).alias("column"))
-    return exploded.select(*keep, "sink_table", "pk", "column",
-                           field_text(as_text_map("data"), F.col("column")).alias("value"))
+    return rows.select(*keep, "sink_table", "pk", F.explode(_row_values(F.col("sink_columns"), F.col("data"))).alias("column", "value"))
 
 
 def upsert_dims(routed: DataFrame) -> DataFrame:
@@ -122,6 +120,61 @@ def dim_table_specs(rule_changes: DataFrame) -> DataFrame:
     return columns.join(head, "sink_table")
 
 
+def _daily_states(routed: DataFrame) -> DataFrame:
+    """Each dimension row at the end of every day on which it has records: sink_table, pk, day, state."""
+    per_day = (keyed_dim_records(routed).groupBy("sink_table", "pk", F.to_date(F.timestamp_seconds("ts")).alias("day"))
+               .agg(F.max_by(F.struct("seq", "data", "sink_columns"), F.col("seq")).alias("r")))
+    so_far = Window.partitionBy("sink_table", "pk").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("sink_table", "pk", "day", F.max("r").over(so_far).alias("state"))
+
+
+def _row_values(sink_columns, data) -> F.Column:
+    """A dimension row as ``map<column, value>``, from one parse of its payload."""
+    named = F.map_from_arrays(_names(sink_columns), _names(sink_columns))
+    both = F.map_zip_with(named, as_text_map(data), lambda c, name, value: F.struct(name.alias("name"), value.alias("value")))
+    return F.transform_values(F.map_filter(both, lambda c, b: b["name"].isNotNull()), lambda c, b: b["value"])
+
+
+def dim_changes_per_day(routed: DataFrame) -> DataFrame:
+    """Per day and dimension table, the keys that appeared and the keys whose values changed.
+
+    Days are compared by their final state, so changes undone on the same day do not count.
+    """
+    known = F.array_sort(F.map_entries(F.map_filter(_row_values(F.col("state.sink_columns"), F.col("state.data")),
+                                                    lambda c, v: v.isNotNull())))
+    rows = _daily_states(routed).select("sink_table", "pk", "day", known.alias("row"))
+    before = F.lag("row").over(Window.partitionBy("sink_table", "pk").orderBy("day"))
+    return (rows.withColumn("before", before).groupBy("day", "sink_table")
+            .agg(F.count_if(F.col("before").isNull()).alias("inserted"), F.count_if(F.col("row") != F.col("before")).alias("changed"))
+            .filter("inserted > 0 OR changed > 0"))
+
+
+def dim_history(routed: DataFrame) -> DataFrame:
+    """Every period during which a column of a dimension row kept one value.
+
+    Columns: sink_table, pk, column, value, from_seq, valid_from, to_seq, valid_to.  Only changed
+    columns of a version leave its row, so unchanged versions cost nothing further.
+    """
+    versions = keyed_dim_records(routed).select(
+        "sink_table", "pk", "seq", F.timestamp_seconds("ts").alias("at"), _row_values(F.col("sink_columns"), F.col("data")).alias("row"))
+    none = F.create_map().cast("map<string,string>")
+    before = F.coalesce(F.lag("row").over(Window.partitionBy("sink_table", "pk").orderBy("seq")), none)
+
+    def change(c):
+        return F.struct(c.alias("column"), F.map_contains_key("row", c).alias("named"), F.element_at("row", c).alias("value"))
+
+    columns = F.array_union(F.map_keys("row"), F.map_keys("before"))
+    differs = F.filter(columns, lambda c: (F.map_contains_key("row", c) != F.map_contains_key("before", c))
+                       | ~F.element_at("row", c).eqNullSafe(F.element_at("before", c)))
+    changes = (versions.withColumn("before", before)
+               .select("sink_table", "pk", "seq", "at", F.explode(F.transform(differs, change)).alias("c"))
+               .select("sink_table", "pk", "seq", "at", "c.*"))
+    following = Window.partitionBy("sink_table", "pk", "column").orderBy("seq")
+    return (changes.withColumn("to_seq", F.lead("seq").over(following)).withColumn("valid_to", F.lead("at").over(following))
+            .filter("named").select("sink_table", "pk", "column", "value", F.col("seq").alias("from_seq"),
+                                    F.col("at").alias("valid_from"), "to_seq", "valid_to"))
+
+
 def daily_dim_snapshots(routed: DataFrame) -> DataFrame:
     """Each dimension as it stood at the end of every day: snapshot_date, sink_table, pk, column, value.
 
@@ -131,23 +184,12 @@ def daily_dim_snapshots(routed: DataFrame) -> DataFrame:
     with changes) gives the state after each of them, and the state is repeated
     for the following days without changes up to the last day of all records.
     """
-    keyed = keyed_dim_records(routed).withColumn("day", F.to_date(F.timestamp_seconds("ts")))
-    last_day = keyed.agg(F.max("day")).first()[0]
-    if last_day is None:
-        empty = keyed.sparkSession.createDataFrame(
-            [], "snapshot_date date, sink_table string, pk string, column string, value string")
-        return empty
-    per_day = (keyed.groupBy("sink_table", "pk", "day")
-               .agg(F.max_by(F.struct("seq", "data", "sink_columns"), F.col("seq")).alias("r")))
-    w = Window.partitionBy("sink_table", "pk").orderBy("day")
-    states = (per_day
-              .withColumn("state", F.max("r").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(last_day))))
-    days = states.select("sink_table", "pk", F.explode(F.sequence("day", "until")).alias("snapshot_date"),
-                         F.col("state.seq").alias("seq"), F.col("state.data").alias("data"),
-                         F.col("state.sink_columns").alias("sink_columns"))
-    cells = dim_cells(days, keep=("snapshot_date",))
-    return cells.select("snapshot_date", "sink_table", "pk", "column", "value")
+    states = _daily_states(routed)
+    last_day = states.agg(F.max("day")).first()[0]
+    next_day = F.lead("day").over(Window.partitionBy("sink_table", "pk").orderBy("day"))
+    states = states.withColumn("until", F.coalesce(F.date_sub(next_day, 1), F.lit(last_day).cast("date")))
+    cells = dim_cells(states.select("sink_table", "pk", "day", "until", "state.data", "state.sink_columns"), keep=("day", "until"))
+    return cells.select(F.explode(F.sequence("day", "until")).alias("snapshot_date"), "sink_table", "pk", "column", "value")
 
 
 def sku_dimension_flat(dims: DataFrame) -> DataFrame:
@@ -157,17 +199,25 @@ def sku_dimension_flat(dims: DataFrame) -> DataFrame:
     price, spu_id, spu_name, tm_id, tm_name, category3_id, category3_name.
     Missing rows give NULLs.
     """
-    sku = dimension(dims, DIM_SKU, ["sku_name", "price", "spu_id", "tm_id", "category3_id"]).select(
+    return with_sku_names(typed_skus(dims), dims).select(
+        "sku_id", "sku_name", "price", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id", "category3_name")
+
+
+def typed_skus(dims: DataFrame) -> DataFrame:
+    """The current sku dimension: sku_id, sku_name, price, spu_id, tm_id, category3_id."""
+    return dimension(dims, DIM_SKU, ["sku_name", "price", "spu_id", "tm_id", "category3_id"]).select(
         F.col("pk").try_cast("bigint").alias("sku_id"), "sku_name",
         F.col("price").try_cast("decimal(20,2)").alias("price"),
         F.col("spu_id").try_cast("bigint").alias("spu_id"), F.col("tm_id").try_cast("bigint").alias("tm_id"),
         F.col("category3_id").try_cast("bigint").alias("category3_id"))
+
+
+def with_sku_names(df: DataFrame, dims: DataFrame) -> DataFrame:
+    """Adds spu_name, tm_name and category3_name by spu_id, tm_id and category3_id."""
     spu = dimension(dims, DIM_SPU, ["spu_name"]).select(
         F.col("pk").try_cast("bigint").alias("spu_id"), "spu_name")
     tm = dimension(dims, DIM_TRADEMARK, ["tm_name"]).select(
         F.col("pk").try_cast("bigint").alias("tm_id"), "tm_name")
     cat = dimension(dims, DIM_CATEGORY3, ["name"]).select(
         F.col("pk").try_cast("bigint").alias("category3_id"), F.col("name").alias("category3_name"))
-    return (sku.join(spu, "spu_id", "left").join(tm, "tm_id", "left").join(cat, "category3_id", "left")
-            .select("sku_id", "sku_name", "price", "spu_id", "spu_name", "tm_id", "tm_name",
-                    "category3_id", "category3_name"))
+    return df.join(spu, "spu_id", "left").join(tm, "tm_id", "left").join(cat, "category3_id", "left")

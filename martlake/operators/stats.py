@@ -72,23 +72,31 @@ def visitor_stats(measures: DataFrame, size_ms: int = VISITOR_WINDOW_MS) -> Data
     return agg.select(*_labels(size_ms), *VISITOR_KEYS, *VISITOR_MEASURES, emission_time().alias("ts"))
 
 
-def product_measures(displays, clicks, favorites, carts, orders, payments, refunds, comments) -> DataFrame:
-    """The eight product inputs in one shape: sku_id, ts, the summed measures and the order ids.
+def product_measures(displays, clicks, favorites, carts, orders, payments, refunds, comments,
+                     size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
+    """The eight product inputs in one shape: sku_id, ts and the summed measures.
 
-    ``order_id`` of ordered lines, ``paid_order_id`` of paid lines and
-    ``refund_order_id`` of refunds feed the distinct order counts; the others leave them NULL.
+    Each distinct order of a window and sku adds one row counting 1, so distinct orders are
+    found among the order rows alone, not among the far more numerous impressions.
     """
+    def distinct_orders(lines, count):
+        return (lines.filter(F.col("order_id").isNotNull())
+                .select("sku_id", window_start_millis("ts", size_ms).alias("ts"), "order_id").distinct()
+                .select("sku_id", "ts", F.lit(1).cast("bigint").alias(count)))
+
     frames = [
         displays.select("sku_id", "ts", "display_ct"),
         clicks.select("sku_id", "ts", "click_ct"),
         favorites.select("sku_id", "ts", "favor_ct"),
         carts.select("sku_id", "ts", "cart_ct"),
-        orders.select("sku_id", "ts", "order_sku_num", "order_amount", "order_id"),
-        payments.select("sku_id", "ts", "payment_amount", F.col("order_id").alias("paid_order_id")),
-        refunds.select("sku_id", "ts", "refund_amount", F.col("order_id").alias("refund_order_id")),
+        orders.select("sku_id", "ts", "order_sku_num", "order_amount"),
+        payments.select("sku_id", "ts", "payment_amount"),
+        refunds.select("sku_id", "ts", "refund_amount"),
         comments.select("sku_id", "ts", "comment_ct", "good_comment_ct"),
+        distinct_orders(orders, "order_ct"), distinct_orders(payments, "paid_order_ct"),
+        distinct_orders(refunds, "refund_order_ct"),
     ]
-    return union_measures(frames, PRODUCT_SUMS)
+    return union_measures(frames, [*PRODUCT_SUMS, *DISTINCT_ORDER_COUNTS])
 
 
 def order_id_measures(orders, payments, refunds) -> DataFrame:
@@ -118,7 +126,7 @@ def distinct_order_counts(measures: DataFrame, size_ms: int = PRODUCT_WINDOW_MS)
 def product_stats(measures: DataFrame, sku_flat: DataFrame, size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
     """Product report per window and sku, with product attributes added after aggregation."""
     w = _windowed(measures, size_ms)
-    agg = w.groupBy("__wstart", "sku_id").agg(*[F.sum(m).alias(m) for m in PRODUCT_SUMS], *_distinct_count_aggs())
+    agg = w.groupBy("__wstart", "sku_id").agg(*[F.sum(m).alias(m) for m in (*PRODUCT_SUMS, *DISTINCT_ORDER_COUNTS)])
     for m in MONEY_MEASURES:
         agg = agg.withColumn(m, F.col(m).cast(MONEY))
     attrs = sku_flat.select("sku_id", "sku_name", F.col("price").alias("sku_price"), "spu_id", "spu_name",
@@ -160,3 +168,25 @@ def reconcile_amounts(order_wide: DataFrame, product_report: DataFrame, province
     joined = wide_days.join(product_days, "day", "left").join(province_days, "day", "left")
     return joined.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast(MONEY).alias(c)
                                   for c in ("wide_amount", "product_amount", "province_amount")])
+
+
+def daily_overview(visitors: DataFrame, products: DataFrame, order_wide: DataFrame, payment_wide: DataFrame) -> DataFrame:
+    """One line per day from the visitor and product reports and the wide tables.
+
+    Each input is reduced to its days before the union, so the last grouping is tiny.
+    """
+    label_day = F.to_date(F.substring("stt", 1, 10)).alias("day")
+    counts = ["pv_ct", "uv_ct", "sv_ct", "uj_ct", "dur_sum", "order_ct", "paid_order_ct"]
+    amounts = ["order_amount", "payment_amount", "refund_amount"]
+    frames = [
+        visitors.groupBy(label_day).agg(*[F.sum(m).alias(m) for m in counts[:5]]),
+        products.groupBy(label_day).agg(*[F.sum(m).alias(m) for m in amounts]),
+        order_wide.groupBy(millis_to_date("create_ms").alias("day")).agg(F.count_distinct("order_id").alias("order_ct")),
+        payment_wide.groupBy(millis_to_date("payment_ms").alias("day")).agg(F.count_distinct("order_id").alias("paid_order_ct")),
+    ]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).groupBy("day").agg(
+        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in counts],
+        *[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY).alias(m) for m in amounts])
+    return days.select(
+        "day", *counts[:4], F.try_divide("uj_ct", "sv_ct").alias("bounce_rate"), F.try_divide("dur_sum", "pv_ct").alias("avg_page_ms"),
+        *counts[5:], *amounts)

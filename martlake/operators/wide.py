@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_text_date, text_time_millis
-from .dims import DIM_PROVINCE, DIM_USER, dimension, sku_dimension_flat
+from .dims import DIM_PROVINCE, DIM_USER, dimension, typed_skus, with_sku_names
 
 ORDER_DETAIL_LOWER_MS = -10_000
 ORDER_DETAIL_UPPER_MS = 10_000
@@ -103,12 +103,12 @@ def enrich_sku(df: DataFrame, dims: DataFrame, sku_col: str = "sku_id", name_col
     """Adds current sku, product, brand and category attributes.
 
     The sku dimension's name replaces the row's own ``name_col``, which is kept
-    only when the sku row is missing.
+    only when the sku row is missing.  Each small dimension joins the rows on its own,
+    so Spark sees its size and can broadcast it.
     """
-    flat = sku_dimension_flat(dims).select(
-        F.col("sku_id").alias("__sku_pk"), F.col("sku_name").alias("__dim_sku_name"),
-        "spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name")
-    joined = df.join(flat, F.col(sku_col) == F.col("__sku_pk"), "left")
+    skus = typed_skus(dims).select(F.col("sku_id").alias("__sku_pk"), F.col("sku_name").alias("__dim_sku_name"),
+                                   "spu_id", "tm_id", "category3_id")
+    joined = with_sku_names(df.join(skus, F.col(sku_col) == F.col("__sku_pk"), "left"), dims)
     return (joined.withColumn(name_col, F.when(F.col("__sku_pk").isNull(), F.col(name_col))
                               .otherwise(F.col("__dim_sku_name")))
             .drop("__sku_pk", "__dim_sku_name"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, cdc, dims, keywords, logs, measures, rawlog, stats, visits, wide
+from ..operators import approx, cdc, dims, journeys, keywords, logs, measures, order_checks, rawlog, stats, visits, wide
 from .layers import Layers
 
 
@@ -321,3 +321,77 @@ def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, order amounts of the order wide table and of the product and province reports."""
     layers = Layers(spark, base_dir)
     return stats.reconcile_amounts(layers.order_wide, layers.product_stats, layers.province_stats)
+
+
+def daily_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One line per day: traffic, visitors, bounces, orders, payments and refunds."""
+    layers = Layers(spark, base_dir)
+    return stats.daily_overview(layers.visitor_stats, layers.product_stats, layers.order_wide, layers.payment_wide)
+
+
+# ---------------------------------------------------------------- analyses and checks
+
+def session_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every visit: where it began and ended, its pages and its time."""
+    return journeys.session_summary(Layers(spark, base_dir).events)
+
+
+def impression_click_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions per sku and day, and how many led straight to the product's page."""
+    return journeys.impression_clicks(Layers(spark, base_dir).events)
+
+
+def visitor_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many devices first seen on a day come back on later days, by channel."""
+    return journeys.visitor_retention(visits.daily_first_visit(Layers(spark, base_dir).pages))
+
+
+def purchase_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users per day from viewing a product to cart, order and payment."""
+    layers = Layers(spark, base_dir)
+    return journeys.purchase_funnel(layers.events, layers.fact_payloads, layers.inputs.order_info, layers.inputs.payment_info)
+
+
+def log_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late log lines reach each collector, to choose the streams' allowed delays."""
+    return journeys.log_delays(rawlog.parse_lines(Layers(spark, base_dir).inputs.log_lines))
+
+
+def dim_changes_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys inserted and changed per day and dimension table."""
+    return dims.dim_changes_per_day(Layers(spark, base_dir).routed)
+
+
+def dim_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each dimension column's successive values with the time each was in force."""
+    return dims.dim_history(Layers(spark, base_dir).routed)
+
+
+def order_wide_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines left out of the order wide table, with the reason."""
+    inputs = Layers(spark, base_dir).inputs
+    return order_checks.order_wide_rejects(inputs.order_info, inputs.order_detail)
+
+
+def payment_wide_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments left out of the payment wide table, with the reason."""
+    inputs = Layers(spark, base_dir).inputs
+    return order_checks.payment_wide_unmatched(inputs.payment_info, inputs.order_info, inputs.order_detail)
+
+
+def payment_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was due, paid and refunded for every order."""
+    layers = Layers(spark, base_dir)
+    return order_checks.payment_reconciliation(layers.inputs.order_info, layers.inputs.payment_info,
+                                               measures.product_refunds(layers.fact_payloads))
+
+
+def order_price_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines charged at a price other than the sku's price at that time."""
+    layers = Layers(spark, base_dir)
+    return order_checks.order_price_audit(layers.inputs.order_detail, layers.routed)
+
+
+def sku_affinity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together, compared with chance."""
+    return order_checks.sku_affinity(Layers(spark, base_dir).inputs.order_detail)

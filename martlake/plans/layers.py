@@ -15,7 +15,7 @@ recompute ends at the written table.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..operators import cdc, keywords, logs, measures, stats, visits, wide
 from ..operators.dims import current_dimensions, sku_dimension_flat
 from ..session import new_work_dir, use_warehouse_settings
+from ..sinks.files import list_dirs
 from ..sources.tables import Inputs
 
 # Date the buyer's age is measured at when a job is not given one: the end of the loaded data.
@@ -73,8 +74,19 @@ class Layers:
 
     @cached_property
     def dims(self) -> DataFrame:
-        """Current rows of the looked-up dimensions, one table for every lookup."""
-        return self._shared("dims", current_dimensions(self.routed))
+        """Current rows of the looked-up dimensions, one table for every lookup.
+
+        Each dimension lies in its own folder: a lookup reads that folder alone, and Spark
+        broadcasts it by its own size, however large the user dimension is.
+        """
+        current = current_dimensions(self.routed)
+        if not self.materialize:
+            return current
+        path = new_work_dir(self.spark, "dims")
+        current.write.partitionBy("sink_table").parquet(path)
+        parts = [self.spark.read.parquet(folder).withColumn("sink_table", F.lit(folder.rsplit("=", 1)[1]))
+                 for folder in list_dirs(self.spark, path)]
+        return reduce(DataFrame.unionByName, parts, self.spark.createDataFrame([], current.schema))
 
     @cached_property
     def sku_flat(self) -> DataFrame:

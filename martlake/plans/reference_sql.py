@@ -453,6 +453,113 @@ SELECT 'display', seq, p, common.mid, ts, is_new, page.page_id, page.last_page_i
 FROM shown WHERE d IS NOT NULL
 """
 
+# ---------------------------------------------------------------- analyses and checks
+
+SESSION_SUMMARY = f"""
+WITH views AS (
+  SELECT common.mid AS mid, ts, seq, page.page_id AS page_id, coalesce(page.during_time, 0) AS during,
+         sum(CASE WHEN coalesce(page.last_page_id, '') = '' THEN 1 ELSE 0 END) OVER (PARTITION BY common.mid ORDER BY ts, seq) AS n
+  FROM {PAGE_EVENTS} WHERE common.mid IS NOT NULL)
+SELECT first(seq ORDER BY ts, seq) AS session_seq, mid, n > 0 AS has_entry, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS pages, first(page_id ORDER BY ts, seq) AS landing_page, last(page_id ORDER BY ts, seq) AS exit_page,
+       sum(during) AS during_ms
+FROM views GROUP BY mid, n
+"""
+
+_WHOLE = "CASE WHEN regexp_full_match({0}, '[0-9]+') THEN try_cast({0} AS BIGINT) END"
+
+IMPRESSION_CLICKS = f"""
+WITH views AS (
+  SELECT common.mid AS mid, ts, seq, CASE WHEN page.page_id = 'good_detail' AND page.item_type = 'sku_id'
+                                         THEN {_WHOLE.format("page.item")} END AS sku_id
+  FROM {PAGE_EVENTS}),
+shown AS (
+  SELECT mid, ts, {_WHOLE.format("d.item")} AS sku_id
+  FROM (SELECT common.mid AS mid, ts, unnest(displays) AS d FROM app_log WHERE start IS NULL)
+  WHERE d.item_type = 'sku_id'),
+followed AS (
+  SELECT *, (SELECT min({{'ts': v.ts, 'seq': v.seq, 'sku_id': v.sku_id}}) FROM views v WHERE v.mid = shown.mid AND v.ts > shown.ts) AS next
+  FROM shown WHERE sku_id IS NOT NULL)
+SELECT CAST(epoch_ms(ts) AS DATE) AS day, sku_id, count(*) AS display_ct, count(*) FILTER (next.sku_id = sku_id) AS click_ct
+FROM followed GROUP BY ALL
+"""
+
+VISITOR_RETENTION = f"""
+WITH visits AS ({DAILY_UNIQUE_VISITOR}),
+cohorts AS (SELECT mid, min(dt) AS cohort_day, first(ch ORDER BY dt) AS ch FROM visits GROUP BY mid),
+sizes AS (SELECT cohort_day, ch, count(*) AS cohort_size FROM cohorts GROUP BY ALL)
+SELECT c.cohort_day, c.ch, CAST(v.dt - c.cohort_day AS INT) AS day_offset, count(*) AS devices, max(s.cohort_size) AS cohort_size
+FROM visits v JOIN cohorts c USING (mid) JOIN sizes s ON s.cohort_day = c.cohort_day AND s.ch IS NOT DISTINCT FROM c.ch
+GROUP BY ALL
+"""
+
+PURCHASE_FUNNEL = "WITH " + FACTS_CTES + f""",
+o AS (SELECT DISTINCT id, user_id, CAST(epoch_ms({_text_ms('create_time')}) AS DATE) AS day FROM order_info),
+carts AS (SELECT DISTINCT CAST(epoch_ms(ts) AS DATE) AS day, try_cast(json_extract_string(data, '$.user_id') AS BIGINT) AS uid
+          FROM measured WHERE source_table = 'cart_info' AND sku_id IS NOT NULL AND ts IS NOT NULL),
+paid AS (SELECT DISTINCT CAST(epoch_ms({_text_ms('p.create_time')}) AS DATE) AS day, o.user_id AS uid
+         FROM payment_info p JOIN o ON p.order_id = o.id),
+seen AS (SELECT DISTINCT CAST(epoch_ms(ts) AS DATE) AS day, {_WHOLE.format("common.uid")} AS uid
+         FROM {PAGE_EVENTS} WHERE page.page_id = 'good_detail'),
+steps AS (SELECT day, (day, uid) IN (SELECT (day, uid) FROM carts) AS c, (day, uid) IN (SELECT (day, user_id) FROM o) AS b,
+                 (day, uid) IN (SELECT (day, uid) FROM paid) AS p FROM seen WHERE uid IS NOT NULL)
+SELECT day, count(*) AS viewers, count(*) FILTER (c) AS carters, count(*) FILTER (c AND b) AS buyers,
+       count(*) FILTER (c AND b AND p) AS payers FROM steps GROUP BY day
+"""
+
+_LINES = f"""
+o AS (SELECT DISTINCT id, total_amount, create_time, {_text_ms('create_time')} AS ms FROM order_info),
+d AS (SELECT DISTINCT *, {_text_ms('create_time')} AS ms FROM order_detail)"""
+
+ORDER_WIDE_REJECTS = f"""
+WITH {_LINES}
+SELECT d.id AS detail_id, d.order_id, d.sku_id, d.split_total_amount, d.create_time, o.create_time AS order_create_time,
+       CASE WHEN d.ms IS NULL THEN 'line_time' WHEN o.id IS NULL THEN 'no_order' WHEN o.ms IS NULL THEN 'order_time'
+            ELSE 'interval' END AS reason
+FROM d LEFT JOIN o ON d.order_id = o.id WHERE NOT coalesce(abs(d.ms - o.ms) <= 10000, false)
+"""
+
+PAYMENT_WIDE_UNMATCHED = f"""
+WITH {_LINES},
+p AS (SELECT DISTINCT *, {_text_ms('create_time')} AS ms FROM payment_info),
+w AS (SELECT DISTINCT o.id, o.ms FROM o JOIN d ON d.order_id = o.id AND abs(d.ms - o.ms) <= 10000)
+SELECT p.id AS payment_id, order_id, total_amount, create_time,
+       CASE WHEN p.ms IS NULL THEN 'payment_time' WHEN w.id IS NULL THEN 'no_order' ELSE 'interval' END AS reason,
+       CAST((p.ms - w.ms) // 1000 AS BIGINT) AS delay_s
+FROM p LEFT JOIN w ON p.order_id = w.id WHERE NOT coalesce(w.ms BETWEEN p.ms - 2700000 AND p.ms + 10000, false)
+"""
+
+PAYMENT_RECONCILIATION = "WITH " + ALL_CTES + """,
+due AS (SELECT DISTINCT id AS order_id, total_amount FROM order_info),
+paid AS (SELECT order_id, count(*) AS n, sum(total_amount) AS amount FROM (SELECT DISTINCT * FROM payment_info) GROUP BY order_id),
+back AS (SELECT order_id, sum(refund_amount) AS amount FROM refunds GROUP BY order_id),
+ids AS (SELECT order_id FROM due UNION SELECT order_id FROM paid UNION SELECT order_id FROM back)
+SELECT order_id, due.total_amount AS order_amount, coalesce(paid.n, 0) AS payments, coalesce(paid.amount, 0) AS paid_amount,
+       coalesce(back.amount, 0) AS refund_amount,
+       CASE WHEN due.total_amount IS NULL THEN 'no_order' WHEN paid.n IS NULL THEN 'unpaid'
+            WHEN paid.amount < due.total_amount THEN 'underpaid' WHEN paid.amount > due.total_amount THEN 'overpaid' ELSE 'paid' END AS state
+FROM ids LEFT JOIN due USING (order_id) LEFT JOIN paid USING (order_id) LEFT JOIN back USING (order_id) WHERE order_id IS NOT NULL
+"""
+
+ORDER_PRICE_AUDIT = "WITH " + DIM_CTES + f""",
+{_LINES.strip()},
+priced AS (
+  SELECT d.*, try_cast(json_extract_string(k.data, '$.price') AS DECIMAL(20,2)) AS price_in_force,
+         row_number() OVER (PARTITION BY d.id ORDER BY k.seq DESC) AS rn
+  FROM d JOIN keyed k ON k.sink_table = 'dim_sku_info' AND k.pk = CAST(d.sku_id AS VARCHAR) AND k.ts * 1000 <= d.ms)
+SELECT id AS detail_id, order_id, sku_id, create_time, order_price, price_in_force, order_price - price_in_force AS difference
+FROM priced WHERE rn = 1 AND order_price <> price_in_force
+"""
+
+SKU_AFFINITY = """
+WITH held AS (SELECT DISTINCT order_id, sku_id FROM order_detail),
+popular AS (SELECT sku_id, count(*) AS n FROM held GROUP BY sku_id),
+pairs AS (SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY ALL)
+SELECT sku_a, sku_b, orders, orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (x.n * y.n) AS lift
+FROM pairs JOIN popular x ON x.sku_id = sku_a JOIN popular y ON y.sku_id = sku_b
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "repair_is_new": REPAIR_IS_NEW,
@@ -495,4 +602,13 @@ BY_QUERY = {
     "raw_log_archive": RAW_LOG_ARCHIVE,
     "typed_page_view": TYPED_PAGE_VIEW,
     "dwd_log_split_job": DWD_LOG_SPLIT,
+    "session_summary_job": SESSION_SUMMARY,
+    "impression_click_job": IMPRESSION_CLICKS,
+    "visitor_retention_job": VISITOR_RETENTION,
+    "purchase_funnel_job": PURCHASE_FUNNEL,
+    "order_wide_rejects": ORDER_WIDE_REJECTS,
+    "payment_wide_unmatched": PAYMENT_WIDE_UNMATCHED,
+    "payment_reconciliation_job": PAYMENT_RECONCILIATION,
+    "order_price_audit_job": ORDER_PRICE_AUDIT,
+    "sku_affinity_job": SKU_AFFINITY,
 }
