@@ -171,10 +171,8 @@ def parse_order_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_order_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose creation time is unusable, set aside instead of silently dropped."""
-    orders = wide.distinct_by_id(Layers(spark, base_dir).inputs.order_info)
-    parsed = wide.parse_order_times(orders)
-    return (orders.join(parsed.filter(~F.col("usable")).select("id"), "id")
-            .select("id", "user_id", "province_id", "create_time"))
+    orders = wide.with_create_ms(wide.distinct_by_id(Layers(spark, base_dir).inputs.order_info))
+    return orders.filter(F.col("create_ms").isNull()).select("id", "user_id", "province_id", "create_time")
 
 
 def order_detail_join(spark: SparkSession, base_dir: str) -> DataFrame:

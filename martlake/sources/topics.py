@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+MAX_PARTITIONS = 4096  # of a topic
+
+
 def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                       starting_offsets: str = "latest") -> DataFrame:
-    """Committed messages of one or many topics as a stream: topic, value (text), seq (offset).
+    """Committed messages of one or many topics as a stream: topic, value (text), seq.
 
+    ``seq`` joins offset and partition, so it is unique in a topic and grows within each partition.
     Needs the Kafka connector on the classpath.  ``read_committed`` skips
     records of aborted producer transactions.
     """
@@ -25,7 +29,7 @@ def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: list[
            .option("startingOffsets", starting_offsets)
            .option("kafka.isolation.level", "read_committed")
            .load())
-    return raw.select("topic", F.col("value").cast("string").alias("value"), F.col("offset").alias("seq"))
+    return raw.select("topic", F.col("value").cast("string").alias("value"), (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq"))
 
 
 def read_text_topic(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
@@ -71,9 +75,11 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
     ``where`` is pushed to the database as part of the query, so only the
     wanted rows (for example the dimension rows of a batch's keys) travel.
     """
+    if partition_column and (lower_bound is None or upper_bound is None):
+        raise ValueError("a partition column needs a lower and an upper bound")
     reader = spark.read.format("jdbc").option("url", url)
     reader = reader.option("query", f"SELECT * FROM {table} WHERE {where}") if where else reader.option("dbtable", table)
-    if partition_column and lower_bound is not None and upper_bound is not None:
+    if partition_column:
         if where:
             reader = (spark.read.format("jdbc").option("url", url)
                       .option("dbtable", f"(SELECT * FROM {table} WHERE {where}) filtered"))

@@ -468,13 +468,15 @@ class KeywordUpsert:
         if not hours:
             return
         stage_dir = f"{self.staging}/batch={batch_id}"
-        if path_exists(spark, self.store):
-            old = spark.read.parquet(self.store).filter(F.col("hour").isin(hours))
-            kept = old.join(updates.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(stage_dir)
+        # A batch that is tried again publishes what it staged: the store may already be half rewritten.
+        if not path_exists(spark, f"{stage_dir}/_SUCCESS"):
+            if path_exists(spark, self.store):
+                old = spark.read.parquet(self.store).filter(F.col("hour").isin(hours))
+                kept = old.join(updates.select(*keys), keys, "left_anti")
+                merged = kept.unionByName(updates)
+            else:
+                merged = updates
+            merged.write.mode("overwrite").parquet(stage_dir)
         (spark.read.parquet(stage_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour").parquet(self.store))
 
@@ -482,13 +484,13 @@ class KeywordUpsert:
 def start_product_keyword_upsert(run: StreamRun, product_stats: DataFrame, window_ms: int = 5_000) -> None:
     """Product keyword report kept as upserted totals in ``product_keyword_store``.
 
-    A key's state expires one window after the watermark passes its window start.
+    The watermark trails by three windows, so a key's state outlives the end of its window by two.
     """
     active = keywords.active_products(product_stats).withColumn("__words", words("sku_name"))
     credited = keywords.unpivot_counts(active, keys=("stt", "edt", "__words"))
     per_word = credited.select("stt", "edt", F.explode("__words").alias("keyword"), "source", "ct")
     timed = per_word.withColumn("stt_et", F.to_timestamp("stt", "yyyy-MM-dd HH:mm:ss")).withWatermark(
-        "stt_et", f"{window_ms} milliseconds")
+        "stt_et", f"{3 * window_ms} milliseconds")
     totals = (timed.groupBy("stt_et", "stt", "edt", "keyword", "source").agg(F.sum("ct").alias("ct"))
               .select("stt", "edt", "keyword", "source", "ct", F.unix_millis(F.current_timestamp()).alias("ts")))
     run.to_batches(totals, "product_keyword_upsert",

@@ -37,13 +37,13 @@ def events(spark, rows):
 
 
 def bounce_rows(spark, gap_ts):
-    # The five page views of the classic bounce example; row 4 trails row 3 by gap_ts - 10000.
+    # A tablet enters twice and leaves; a phone enters at 41000 and opens its next page at gap_ts.
     return events(spark, [
-        (1, common("101"), page("home"), None, None, 10000),
-        (2, common("101"), page("home"), None, None, 14000),
-        (3, common("102"), page("home"), None, None, 10000),
-        (4, common("102"), page("good_list", "home"), None, None, gap_ts),
-        (5, common("102"), page("good_list", "detail"), None, None, 50000),
+        (1, common("tablet"), page("search"), None, None, 20500),
+        (2, common("tablet"), page("search"), None, None, 23000),
+        (3, common("phone"), page("cart"), None, None, 41000),
+        (4, common("phone"), page("trade", "cart"), None, None, gap_ts),
+        (5, common("phone"), page("payment", "trade"), None, None, 93000),
     ])
 
 
@@ -52,10 +52,10 @@ def seqs(df):
 
 
 def test_bounces_within_five_seconds(spark):
-    a = logs.page_events(bounce_rows(spark, 14999))
+    a = logs.page_events(bounce_rows(spark, 45999))
     assert seqs(visits.bounces(a)) == [1, 2]
     assert seqs(visits.bounces(a, timeout_only=True)) == [2]
-    b = logs.page_events(bounce_rows(spark, 15999))
+    b = logs.page_events(bounce_rows(spark, 46999))
     assert seqs(visits.bounces(b)) == [1, 2, 3]
     assert seqs(visits.bounces(b, timeout_only=True)) == [2, 3]
 
