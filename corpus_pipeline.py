@@ -70,11 +70,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the SentencePiece ids of each text, their number, and whether they decode to exactly the text."""
-    model = queries.vocabulary_file()
-    pieces, number, decoded, exact = (_unused(docs, name) for name in ("pieces", "n_pieces", "decoded", "exact"))
-    encoded = piece_encoding.encode_column(docs, model, into=pieces, number=number)
-    return piece_encoding.decode_column(encoded, model, pieces, decoded).withColumn(
-        exact, F.col(decoded) == F.coalesce("text", F.lit(""))).drop(decoded)
+    pieces, number, exact = (_unused(docs, name) for name in ("pieces", "n_pieces", "exact"))
+    return piece_encoding.encode_column(docs, queries.vocabulary_file(), into=pieces, number=number, exact=exact)
 
 
 STAGES = [

@@ -208,18 +208,26 @@ def _spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
 
 
-def encode_column(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces", number: str = "n_pieces") -> DataFrame:
-    """Add the piece ids of a text column and their number to every row; columns of these names are replaced."""
-    docs = docs.drop(into, number)
+def encode_column(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces", number: str = "n_pieces",
+                  exact: str = "exact") -> DataFrame:
+    """Add the piece ids of a text column, their number, and whether they decode to exactly the text.
+
+    Columns of these names are replaced.  A null text has no pieces and counts as empty.
+    """
+    docs = docs.drop(into, number, exact)
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, text):
-                pieces = shared.value.encode(part.column(text).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pieces, pieces.value_lengths().cast(pa.int64())], [*part.schema.names, into, number])
-
-    return docs.mapInArrow(add, docs.withColumns({into: F.array().cast("array<int>"), number: F.lit(0).cast("long")}).schema)
+                texts = part.column(text).to_pylist()
+                pieces = shared.value.encode(texts)
+                same = pa.array([(own or "") == back for own, back in zip(texts, shared.value.decode(pieces), strict=True)], pa.bool_())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pieces, pieces.value_lengths().cast(pa.int64()), same], [*part.schema.names, into, number, exact])
+
+    return docs.mapInArrow(add, docs.withColumns(
+        {into: F.array().cast("array<int>"), number: F.lit(0).cast("long"), exact: F.lit(True)}).schema)
 
 
 def decode_column(docs: DataFrame, model: bytes, pieces: str = "pieces", into: str = "decoded") -> DataFrame:

@@ -98,10 +98,8 @@ def vocabulary_file(name: str = "piece_bpe_32k.model") -> bytes:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to exactly its text."""
-    model = vocabulary_file()
-    docs = piece_encoding.encode_column(_table(spark, folder, "documents").select("doc_id", "text"), model)
-    whole = F.coalesce("text", F.lit(""))
-    return piece_encoding.decode_column(docs, model).select("doc_id", "n_pieces", "pieces", (F.col("decoded") == whole).alias("exact"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return piece_encoding.encode_column(docs, vocabulary_file()).select("doc_id", "n_pieces", "pieces", "exact")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,6 +127,7 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert row["pieces"] == library.encode(row["text"] or "") and row["n_pieces"] == len(row["pieces"])
         assert row["decoded"] == (row["text"] or "")
     assert piece_encoding.encode_column(docs.limit(0), model).count() == 0
+    assert all(row["exact"] == (row["decoded"] == (row["text"] or "")) for row in rows)
 
 
 # --- benchmark passages
