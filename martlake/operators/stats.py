@@ -45,20 +45,20 @@ def union_measures(frames: list[DataFrame], measures: list[str]) -> DataFrame:
     return combined
 
 
-def visitor_measures(pages: DataFrame, daily_visits: DataFrame, bounce_rows: DataFrame) -> DataFrame:
-    """The visitor report's inputs in one shape: ts, vc, ch, ar, is_new and the five measures.
+def visitor_measures(pages: DataFrame, daily_visits: DataFrame, bounce_rows: DataFrame, carry: tuple = ("ts",)) -> DataFrame:
+    """The visitor report's inputs in one shape: the columns ``carry``, vc, ch, ar, is_new and the five measures.
 
     ``pages`` are page views with the repaired flag in ``common.is_new``; a page
     view gives ``pv_ct`` = 1, ``dur_sum`` = its time on page and ``sv_ct`` = 1 when it
     is an entry.  Each daily visitor gives ``uv_ct`` = 1 and each bounce ``uj_ct`` = 1.
     """
     views = pages.select(
-        "ts", *[F.col(f"common.{k}").alias(k) for k in VISITOR_KEYS],
+        *carry, *[F.col(f"common.{k}").alias(k) for k in VISITOR_KEYS],
         F.lit(1).cast("bigint").alias("pv_ct"),
         F.coalesce(F.col("page.during_time"), F.lit(0).cast("bigint")).alias("dur_sum"),
         is_entry().cast("bigint").alias("sv_ct"))
-    visits = daily_visits.select("ts", *VISITOR_KEYS, F.lit(1).cast("bigint").alias("uv_ct"))
-    jumps = bounce_rows.select("ts", *VISITOR_KEYS, F.lit(1).cast("bigint").alias("uj_ct"))
+    visits = daily_visits.select(*carry, *VISITOR_KEYS, F.lit(1).cast("bigint").alias("uv_ct"))
+    jumps = bounce_rows.select(*carry, *VISITOR_KEYS, F.lit(1).cast("bigint").alias("uj_ct"))
     return union_measures([views, visits, jumps], VISITOR_MEASURES)
 
 

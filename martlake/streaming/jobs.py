@@ -27,7 +27,8 @@ from ..functions.times import text_time_millis
 from ..operators import cdc, keywords, logs, rawlog, wide
 from ..operators.dims import dim_cells, keyed_dim_records
 from ..operators.logs import is_entry, page_events
-from ..operators.stats import MONEY, PRODUCT_SUMS, union_measures
+from ..operators.stats import (MONEY, PRODUCT_SUMS, VISITOR_KEYS, VISITOR_MEASURES, union_measures,
+                               visitor_measures)
 from ..sinks.files import (current_snapshot_version, list_dirs, make_dirs, path_exists, publish_snapshot,
                            read_snapshot)
 from . import processors
@@ -240,33 +241,31 @@ def start_search_keyword_stats(run: StreamRun, events: DataFrame, delay_ms: int
     run.to_files(report, "search_keyword_stats")
 
 
-def start_visitor_stats(run: StreamRun, page_records: DataFrame, daily_visits: DataFrame, bounce_rows: DataFrame,
-                        delay_ms: int = VISITOR_DELAY_MS, window_ms: int = VISITOR_WINDOW_MS) -> None:
-    """Visitor report over the page detail, daily visitor and bounce streams (``visitor_stats``).
+def start_visitor_stats(run: StreamRun, events: DataFrame, flagged_pages: DataFrame, daily_visits: DataFrame,
+                        bounce_rows: DataFrame, delay_ms: int = VISITOR_DELAY_MS,
+                        window_ms: int = VISITOR_WINDOW_MS) -> None:
+    """Visitor report over page views, daily visitors and bounces (``visitor_stats``).
 
-    Page records carry the repaired new-visitor flag; those arriving after their
-    window closed go to the side output ``visitor/late``.  Each window is
-    emitted once, after the watermark passes its end.
+    Every page view of ``events`` counts unless its window had closed when it arrived; those go
+    to the side output ``visitor/late``.  ``flagged_pages`` are the page records of the log split,
+    whose new-visitor flag is joined by ``seq``; views that the split set aside count as known
+    visitors.  Each window is emitted once, after the watermark passes its end.
     """
     stage = LatenessStage(run.path("visitor"), delay_ms, window_ms=window_ms)
-    staged = _staged(run, page_records, "visitor", stage)
-    delay = f"{delay_ms} milliseconds"
-    views = _event_time(staged).withWatermark("et", delay).select(
-        "et", "vc", "ch", "ar", "is_new", F.lit(1).cast("bigint").alias("pv_ct"),
-        F.coalesce("during_time", F.lit(0).cast("bigint")).alias("dur_sum"),
-        ((F.col("last_page_id").isNull()) | (F.col("last_page_id") == "")).cast("bigint").alias("sv_ct"))
-    visits = _event_time(daily_visits).withWatermark("et", delay).select(
-        "et", "vc", "ch", "ar", "is_new", F.lit(1).cast("bigint").alias("uv_ct"))
-    jumps = _event_time(bounce_rows).withWatermark("et", delay).select(
-        "et", "vc", "ch", "ar", "is_new", F.lit(1).cast("bigint").alias("uj_ct"))
-    measures = union_measures([views, visits, jumps], ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"])
-    agg = (measures.groupBy(F.window("et", f"{window_ms} milliseconds").alias("w"), "vc", "ch", "ar", "is_new")
-           .agg(*[F.sum(m).alias(m) for m in ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")]))
-    report = agg.select(F.date_format("w.start", "yyyy-MM-dd HH:mm:ss").alias("stt"),
-                        F.date_format("w.end", "yyyy-MM-dd HH:mm:ss").alias("edt"), "vc", "ch", "ar", "is_new",
-                        "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum",
-                        F.unix_millis(F.current_timestamp()).alias("ts"))
-    run.to_files(report, "visitor_stats")
+    staged = _staged(run, page_events(events), "visitor", stage)
+
+    def timed(rows: DataFrame) -> DataFrame:
+        # A view in an open window may lie a window's length further back than the delay.
+        return _event_time(rows).withWatermark("et", f"{delay_ms + window_ms} milliseconds")
+
+    measures = visitor_measures(timed(staged), timed(daily_visits), timed(bounce_rows), carry=("seq", "et")).drop("is_new")
+    flags = timed(flagged_pages).select(F.col("seq").alias("flag_seq"), F.col("et").alias("flag_et"), "is_new")
+    flagged = measures.join(flags, (F.col("seq") == F.col("flag_seq")) & (F.col("et") == F.col("flag_et")), "left").select(
+        "et", "vc", "ch", "ar", F.coalesce("is_new", F.lit("0")).alias("is_new"), *VISITOR_MEASURES)
+    agg = (flagged.groupBy(F.window("et", f"{window_ms} milliseconds").alias("w"), *VISITOR_KEYS)
+           .agg(*[F.sum(m).alias(m) for m in VISITOR_MEASURES]))
+    run.to_files(agg.select(*_report_labels(), *VISITOR_KEYS, *VISITOR_MEASURES,
+                            F.unix_millis(F.current_timestamp()).alias("ts")), "visitor_stats")
 
 
 # ---------------------------------------------------------------- change records
