@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_FLUSH_ROWS = 1024
@@ -57,8 +58,15 @@ def archive_lines(rows: DataFrame, root: str, mode: str = "append") -> None:
     rows.select("dt", "line").write.mode(mode).partitionBy("dt").option("lineSep", "\n").text(root)
 
 
-def append_report(df: DataFrame, path: str, exclude: tuple = ()) -> None:
-    """Append report rows to a Parquet report store, leaving helper columns out."""
+def append_report(df: DataFrame, path: str, exclude: tuple = (), keys: tuple = ()) -> None:
+    """Append report rows to a Parquet report store, leaving helper columns out.
+
+    With ``keys``, rows whose keys the store already holds are not added again, so a repeated run changes nothing.
+    """
+    spark = df.sparkSession
+    if keys and path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*[F.col(k).alias(f"__{k}") for k in keys])
+        df = df.join(stored, reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys)), "left_anti")
     df.drop(*exclude).write.mode("append").parquet(path)
 
 

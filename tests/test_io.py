@@ -67,6 +67,14 @@ def test_report_append_drops_helper_columns(spark, tmp_path):
     assert back.columns == ["stt", "ct"] and back.count() == 2
 
 
+def test_report_append_adds_no_key_twice(spark, tmp_path):
+    path = str(tmp_path / "report")
+    first = spark.createDataFrame([("a", None, 1), ("a", "x", 2)], "stt string, ch string, ct bigint")
+    files.append_report(first, path, keys=("stt", "ch"))
+    files.append_report(first.union(spark.createDataFrame([("b", None, 3)], first.schema)), path, keys=("stt", "ch"))
+    assert sorted(r["ct"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
 def test_dimension_tables_created_once_with_text_columns(spark, tmp_path):
     rules = spark.createDataFrame([
         (1, "user_info", "insert", "hbase", "dim_user_info", "id,name", None, " SALT_BUCKETS = 3", True),
