@@ -9,7 +9,7 @@ never routed here, so rows are never removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsonx import as_text_map, field_text
@@ -79,8 +79,12 @@ def current_dimensions(routed: DataFrame, lookup: dict[str, list[str]] = LOOKUP_
     winning payload serve every lookup.  A column is NULL on rows of tables
     that do not look it up, and where the winning record's rule does not name it.
     """
-    tables = list(lookup)
-    rows = latest_dim_rows(routed.filter(F.col("sink_table").isin(*tables)))
+    rows = latest_dim_rows(routed.filter(F.col("sink_table").isin(*lookup)))
+    return lookup_values(rows, lookup).drop("seq")
+
+
+def lookup_values(rows: DataFrame, lookup: dict[str, list[str]] = LOOKUP_COLUMNS) -> DataFrame:
+    """Dimension records (sink_table, pk, seq, data, sink_columns) with the looked-up columns in place of the payload."""
     names = _names(F.col("sink_columns"))
     payload = F.col("__payload")
     columns = sorted({c for cols in lookup.values() for c in cols})
@@ -90,7 +94,7 @@ def current_dimensions(routed: DataFrame, lookup: dict[str, list[str]] = LOOKUP_
         return F.when(wanted & F.array_contains(names, c), field_text(payload, c)).alias(c)
 
     return (rows.withColumn("__payload", as_text_map("data"))
-            .select("sink_table", "pk", *[value(c) for c in columns]))
+            .select("sink_table", "pk", "seq", *[value(c) for c in columns]))
 
 
 def dimension(dims: DataFrame, sink_table: str, columns: list[str]) -> DataFrame:
@@ -203,6 +207,33 @@ def sku_dimension_flat(dims: DataFrame) -> DataFrame:
         "sku_id", "sku_name", "price", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id", "category3_name")
 
 
+SKU_TABLES = (DIM_SKU, DIM_SPU, DIM_TRADEMARK, DIM_CATEGORY3)
+
+
+def sku_attributes_as_of(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Adds sku_name, price, spu_name, tm_name and category3_name as they stood when each row's ``seq`` was captured.
+
+    ``rows`` have seq and sku_id; ``records`` are records of the four catalogue dimensions (sink_table,
+    pk, seq, data, sink_columns).  A record is in force for later rows up to the next one of its key.
+    Every row is kept; what was not known by then is NULL.
+    """
+    following = Window.partitionBy("sink_table", "pk").orderBy("seq")
+    versions = lookup_values(records).withColumn("to_seq", F.lead("seq").over(following))
+
+    def in_force(df: DataFrame, table: str, key: str, columns: dict[str, Column]) -> DataFrame:
+        known = versions.filter(F.col("sink_table") == table).select(
+            F.col("pk").try_cast("bigint").alias("__key"), F.col("seq").alias("__from"), F.col("to_seq").alias("__to"),
+            *[value.alias(name) for name, value in columns.items()])
+        at = (F.col(key) == F.col("__key")) & (F.col("seq") > F.col("__from")) & (F.col("__to").isNull() | (F.col("seq") <= F.col("__to")))
+        return df.join(known, at, "left").drop("__key", "__from", "__to")
+
+    ids = {name: F.col(name).try_cast("bigint") for name in ("spu_id", "tm_id", "category3_id")}
+    out = in_force(rows, DIM_SKU, "sku_id", {"sku_name": F.col("sku_name"), "price": F.col("price").try_cast("decimal(20,2)"), **ids})
+    out = in_force(out, DIM_SPU, "spu_id", {"spu_name": F.col("spu_name")})
+    out = in_force(out, DIM_TRADEMARK, "tm_id", {"tm_name": F.col("tm_name")})
+    return in_force(out, DIM_CATEGORY3, "category3_id", {"category3_name": F.col("name")}).drop(*ids)
+
+
 def typed_skus(dims: DataFrame) -> DataFrame:
     """The current sku dimension: sku_id, sku_name, price, spu_id, tm_id, category3_id."""
     return dimension(dims, DIM_SKU, ["sku_name", "price", "spu_id", "tm_id", "category3_id"]).select(

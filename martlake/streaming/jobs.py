@@ -25,8 +25,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..functions.text import words
 from ..functions.times import text_time_millis
 from ..operators import cdc, keywords, logs, rawlog, wide
-from ..operators.dims import dim_cells, keyed_dim_records
+from ..operators.dims import SKU_TABLES, dim_cells, keyed_dim_records, sku_attributes_as_of
 from ..operators.logs import is_entry, page_events
+from ..operators.measures import product_carts
 from ..operators.stats import (MONEY, PRODUCT_SUMS, VISITOR_KEYS, VISITOR_MEASURES, union_measures,
                                visitor_measures)
 from ..sinks.files import (current_snapshot_version, list_dirs, make_dirs, path_exists, publish_snapshot,
@@ -305,11 +306,7 @@ class RouteBatch:
                 if current_snapshot_version(spark, root) == str(batch_id):
                     continue
                 previous = read_snapshot(spark, root, DIM_ROW_SCHEMA)
-                merged = (previous.unionByName(incoming.filter(F.col("sink_table") == table))
-                          .groupBy("sink_table", "pk")
-                          .agg(F.max_by(F.struct("seq", "data", "sink_columns"), F.col("seq")).alias("r"))
-                          .select("sink_table", "pk", "r.seq", "r.data", "r.sink_columns"))
-                publish_snapshot(merged, root, str(batch_id))
+                publish_snapshot(_latest(previous.unionByName(incoming.filter(F.col("sink_table") == table))), root, str(batch_id))
         finally:
             routed.unpersist()
 
@@ -318,14 +315,58 @@ DIM_ROW_COLUMNS = ["sink_table", "pk", "seq", "data", "sink_columns"]
 DIM_ROW_SCHEMA = "sink_table string, pk string, seq bigint, data string, sink_columns string"
 
 
+def _latest(records: DataFrame) -> DataFrame:
+    """The record with the largest seq of each dimension row."""
+    return (records.groupBy("sink_table", "pk")
+            .agg(F.max_by(F.struct("seq", "data", "sink_columns"), F.col("seq")).alias("r"))
+            .select("sink_table", "pk", "r.seq", "r.data", "r.sink_columns"))
+
+
+def _delivered_once(changes: DataFrame) -> DataFrame:
+    # The watermark follows arrival, not commit time, so no record is ever too late.
+    return (changes.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", DEDUPE_HORIZON)
+            .dropDuplicatesWithinWatermark(["seq"]).drop("arrived"))
+
+
 def start_route_cdc(run: StreamRun, changes: DataFrame, rules_path: str) -> None:
     """The running change-record router: facts per batch under ``route/facts``, dimension
     snapshots under ``route/dims`` (rows as latest records; see :func:`current_dim_cells`)."""
-    # The watermark follows arrival, not commit time, so no record is ever too late to be routed.
-    deduped = (changes.withColumn("arrived", F.current_timestamp())
-               .withWatermark("arrived", DEDUPE_HORIZON)
-               .dropDuplicatesWithinWatermark(["seq"]).drop("arrived"))
-    run.to_batches(deduped, "route", RouteBatch(run.spark, rules_path, run.path("route")))
+    run.to_batches(_delivered_once(changes), "route", RouteBatch(run.spark, rules_path, run.path("route")))
+
+
+@dataclass
+class CartBatch:
+    """``foreachBatch`` adding the product attributes in force to cart additions.
+
+    Attributes come from the catalogue as the last batch left it and from this batch's own
+    changes.  The carts are written first and the catalogue published last, so a batch that is
+    tried again still finds the catalogue as it was before it.
+    """
+
+    rules_path: str
+    out_root: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        catalogue, out = f"{self.out_root}/catalogue", f"{self.out_root}/carts/batch={batch_id}"
+        if current_snapshot_version(spark, catalogue) == str(batch_id):
+            return
+        routed = cdc.route_cdc(cdc.clean_cdc(batch), cdc.current_rules(spark.read.parquet(self.rules_path))).persist()
+        try:
+            changed = keyed_dim_records(routed.filter(F.col("sink_table").isin(*SKU_TABLES))).select(*DIM_ROW_COLUMNS)
+            records = read_snapshot(spark, catalogue, DIM_ROW_SCHEMA).unionByName(changed)
+            facts = routed.filter(F.col("sink_type") == cdc.FACT_SINK).select("seq", F.col("table").alias("source_table"), "data")
+            carts = product_carts(facts).select("seq", "sku_id", "ts")
+            if not path_exists(spark, f"{out}/_SUCCESS"):
+                sku_attributes_as_of(carts, records).write.mode("overwrite").parquet(out)
+            publish_snapshot(_latest(records), catalogue, str(batch_id))
+        finally:
+            routed.unpersist()
+
+
+def start_cart_enrich(run: StreamRun, changes: DataFrame, rules_path: str) -> None:
+    """Cart additions with the product attributes known when each was captured (``cart_enrich/carts``)."""
+    run.to_batches(_delivered_once(changes), "cart_enrich", CartBatch(rules_path, run.path("cart_enrich")))
 
 
 def current_dim_cells(spark: SparkSession, route_root: str) -> DataFrame:
