@@ -7,6 +7,7 @@ needs does not depend on the number or length of its texts.  Every span of a pie
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ PIECE_BYTES = 1 << 20
 _BYTES = np.arange(256)
 #: Space and the control characters 9 to 13.
 WHITE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
+_SPACE = re.compile(rb"[\t-\r ]")  # the same characters
 #: Every ASCII character but letters and digits; bytes of other characters belong to words.
 NOT_WORD = (_BYTES < 128) & ~((_BYTES >= 48) & (_BYTES <= 57) | (_BYTES >= 65) & (_BYTES <= 90) | (_BYTES >= 97) & (_BYTES <= 122))
 #: Lower-cases A to Z and keeps every other byte.
@@ -74,20 +76,23 @@ def _each(texts: pa.Array) -> Iterator[bytes]:
 
 
 def _parts(text: bytes, size: int, overlap: int) -> Iterator[bytes]:
-    start = 0
+    start = done = 0  # where the next part begins, and how far the parts before it reach
     while len(text) - start > size:
         at = np.flatnonzero(WHITE[np.frombuffer(text, np.uint8, size, start)])
-        if len(at):
-            end = start + int(at[-1])
-        else:  # one word fills the piece: it stays whole
-            rest = np.flatnonzero(WHITE[np.frombuffer(text, np.uint8, -1, start)])
-            end = start + int(rest[0]) if len(rest) else len(text)
+        end = start + int(at[-1]) if len(at) else 0
+        if end <= done:  # one word fills the piece: it stays whole
+            space = _SPACE.search(text, done + 1)
+            end = space.start() if space else len(text)
         yield text[start:end]
-        begun = end
-        for _ in range(overlap):
-            tail = text[max(start, begun - 4096):begun].rstrip()
-            begun = max(start, begun - 4096) + max(tail.rfind(b" "), tail.rfind(b"\n"), 0)
-        start = begun if start < begun < end else end
+        if end == len(text):
+            return
+        done = end
+        if overlap:
+            white = WHITE[np.frombuffer(text, np.uint8, end - start, start)]
+            before = np.flatnonzero(white[:-1] & ~white[1:])  # the space before each word
+            start += int(before[-overlap]) if len(before) >= overlap else 0
+        else:
+            start = end
     yield text[start:]
 
 
