@@ -85,17 +85,20 @@ class Passages:
         return out
 
     def overlaps(self, words: np.ndarray, begin: int, end: int, item: int, offset: int) -> tuple[int, int, float] | None:
-        """The best passage of words[begin:end] along an offset: (first word, end, similarity)."""
+        """The best passage of words[begin:end] along an offset that is long enough: (first word, end, similarity)."""
         own = self.items[item][1]
         low, high = max(begin, offset), min(end, offset + len(own))
+        least = min(self.settings.least_words, len(own))
+        if high - low < least:
+            return None
         same = words[low:high] == own[low - offset:high - offset]
         # agreeing words pay for others at the rate that the similarity allows
         level = np.concatenate(([0.0], np.cumsum(np.where(same, 1 - self.settings.similarity, -self.settings.similarity) + 1e-9)))
-        lowest = np.minimum.accumulate(level)
-        last = int((level - lowest).argmax())
-        first = int(level[:last + 1].argmin())
-        if last - first < min(self.settings.least_words, len(own)):
+        gain = level[least:] - np.minimum.accumulate(level)[:high - low + 1 - least]  # of the best start for each end
+        best = int(gain.argmax())
+        if gain[best] < 0:
             return None
+        first, last = int(level[:best + 1].argmin()), best + least
         return low + first, low + last, float(same[first:last].mean())
 
 

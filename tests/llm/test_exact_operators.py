@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -145,6 +146,17 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert decontamination.find_passages(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_passages_are_found_wherever_words_are_replaced(spark):
+    cases = [(12, (k,)) for k in range(12)] + [(12, pair) for pair in combinations(range(12), 2)]
+    cases += [(16, (k, 14)) for k in range(14)] + [(20, (1, k, 18)) for k in range(2, 18)] + [(20, (0, 1, 18, 19))]
+    benchmark = _docs(spark, [prose(k, k) for k in range(21)], "item long, text string").where("item in (12, 16, 20)")
+    texts = [f"{prose(100 + k, 40)} {replaced(prose(n, n), *places)} {prose(300 + k, 40)}" for k, (n, places) in enumerate(cases)]
+    texts.append(f"{prose(98, 40)} {replaced(prose(12, 12), 2, 6, 10)} {prose(99, 40)}")  # 9 of 12 words agree
+    found = decontamination.find_passages(_docs(spark, texts), benchmark).collect()
+    assert sorted((r["id"], r["item"]) for r in found) == [(k, n) for k, (n, _) in enumerate(cases)]
+    assert all(r["similarity"] >= 0.8 and r["words"] >= 12 for r in found)
+
+
 # --- language model
 
 
