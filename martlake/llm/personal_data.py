@@ -37,12 +37,31 @@ def _from_run(characters: str, rest: str) -> str:
     return rf"(?:\G|(?<![{characters}]))[{characters}]++{rest}"
 
 
+#: Countries by the length of their bank account numbers (IBAN).
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT GW HN HU LB MA MG ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account() -> str:
+    """An account number, whole or in groups of four; its country says where it ends, whatever follows."""
+    def rest(length: int) -> str:
+        groups, left = divmod(length - 4, 4)
+        return rf"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (rf" ?[A-Z0-9]{{{left}}}" if left else "")
+
+    each = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, countries in ACCOUNTS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{each})\b"
+
+
 KINDS = (
     Kind("email", _from_run("A-Za-z0-9._%+-", r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), "@", 0.9, "mail|contact|write", True),
     Kind("ip", _from_run("0-9", r"\.[0-9]++\.[0-9]++\.[0-9]++"), "0-9", 0.6, r"\bip\b|address|host|server", True),
     Kind("card", r"[0-9](?:[ -]?+[0-9])++", "0-9", 0.8, "card|visa|credit|pay", True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, "phone|tel|call|mobile|fax", True),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?+\b", "0-9", 0.9, "iban|account|bank", False),
+    Kind("iban", _account(), "0-9", 0.9, "iban|account|bank", False),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "0-9", 0.2, r"\bssn\b|social security", False),
 )
 
@@ -73,7 +92,7 @@ def _confirmed(kind: str, match: Column) -> Column:
     if kind == "phone":
         return F.length(_digits(match)).between(9, 15)
     if kind == "iban":
-        return F.length(F.regexp_replace(match, " ", "")).between(15, 34) & _mod97(match)
+        return _mod97(match)
     return F.lit(True)
 
 

@@ -112,6 +112,15 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert [r["text"] for r in masked] == ["account <iban>", texts[1], "my ssn is <ssn>", texts[3], None]
 
 
+def test_accounts_are_found_whatever_follows(spark):
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32",
+                "NO93 8601 1117 947", "DE89370400440532013000", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]  # published examples
+    after = ["", " Thank you", " BANK", " I am", " 2024", ", 12", "\nBIC ABCD"]
+    texts = [f"{a}{b}" for a in accounts for b in after] + [" ".join(accounts), "ES91 2100 0418 4502 0005", "BE69 5390 0754 7034 BANK"]
+    masked = [r["text"] for r in personal_data.mask_personal_data(personal_data.find_personal_data(_docs(spark, texts))).orderBy("id").collect()]
+    assert masked == [f"<iban>{b}" for _ in accounts for b in after] + [" ".join(["<iban>"] * len(accounts)), *texts[-2:]]
+
+
 # --- piece encoding
 
 
