@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CONTEXT = 40  # characters before a span in which a context word counts
+CONTEXT = 40  # characters before a span in which a context word counts, also for the rest of a list that begins there
+_LISTED = r"^\s*+(?:[,;/|&]\s*+)?(?:(?:and|or)\s++)?$"  # what lies between neighbours in a list
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,10 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _end(text: Column) -> Column:
+    return F.substring(text, -CONTEXT, CONTEXT)
+
+
 def _spans(text: Column, kind: Kind, place: int) -> Column:
     """array<struct<start, place, kind, end, score, always>> of the kind's confirmed spans, in code points.
 
@@ -109,19 +114,29 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
     between = F.split(text, kind.pattern, -1).alias("gap")
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match")
 
+    def steps(pairs: Column, tails: Column) -> Column:
+        """The length of each gap and match, whether a context word is near, and whether the match goes on with a list."""
+        def step(pair: Column, k: Column) -> Column:
+            past = F.array_join(F.slice(tails, F.greatest(k - CONTEXT // 2, F.lit(0)) + 1, F.least(k, F.lit(CONTEXT // 2))), "")  # a match has 2 characters or more
+            near = F.lower(_end(F.concat(past, _end(pair["gap"])))).rlike(kind.context)
+            return F.struct((F.length(pair["gap"]) + F.length(pair["match"])).alias("length"), near.alias("near"), pair["gap"].rlike(_LISTED).alias("listed"))
+
+        return F.transform(pairs, step)
+
     def reached(pairs: Column) -> Column:
-        """0 and then where each match ends."""
-        return F.aggregate(pairs, F.array(F.lit(0)), lambda ends, p: F.array_append(
-            ends, F.element_at(ends, -1) + F.length(p["gap"]) + F.length(p["match"])))
-
-    def span(pair: Column, begun: Column) -> Column:
-        start = begun + F.length(pair["gap"])
-        near = F.lower(F.substring(pair["gap"], -CONTEXT, CONTEXT)).rlike(kind.context)
-        score = F.lit(kind.base) + F.when(near, 0.4).otherwise(0.0)
+        """Where each match ends, negative if it has context."""
+        tails = F.transform(pairs, lambda p: _end(F.concat(_end(p["gap"]), _end(p["match"]))))
+        ends = F.aggregate(_with(tails, lambda t: steps(pairs, t)), F.array(F.lit(0)), lambda done, s: F.array_append(
+            done, (F.abs(F.element_at(done, -1)) + s["length"]) * F.when(s["near"] | s["listed"] & (F.element_at(done, -1) < 0), -1).otherwise(1)))
+        return F.slice(ends, 2, F.size(pairs))
+
+    def span(pair: Column, reach: Column) -> Column:
+        end = F.abs(reach)
+        score = F.lit(kind.base) + F.when(reach < 0, 0.4).otherwise(0.0)
         counts = _confirmed(kind.name, pair["match"]) & (F.lit(kind.always) | (score >= 0.5))
         return F.when(pair.isNotNull() & counts, F.struct(
-            start.alias("start"), F.lit(place).alias("place"), F.lit(kind.name).alias("kind"),
-            (start + F.length(pair["match"])).alias("end"), F.least(score, F.lit(1.0)).cast("double").alias("score")))
+            (end - F.length(pair["match"])).alias("start"), F.lit(place).alias("place"), F.lit(kind.name).alias("kind"),
+            end.alias("end"), F.least(score, F.lit(1.0)).cast("double").alias("score")))
 
     pairs = F.filter(F.arrays_zip(between, matches), lambda p: p["match"].isNotNull())
     found = F.filter(_with(pairs, lambda p: F.zip_with(p, reached(p), span)), lambda s: s.isNotNull())

@@ -121,6 +121,15 @@ def test_accounts_are_found_whatever_follows(spark):
     assert masked == [f"<iban>{b}" for _ in accounts for b in after] + [" ".join(["<iban>"] * len(accounts)), *texts[-2:]]
 
 
+def test_a_context_word_counts_for_all_numbers_of_a_list(spark):
+    numbers = [f"{k}23-45-678{k}" for k in range(1, 9)]
+    texts = ["SSN: " + ", ".join(numbers), "SSN: 123-45-6789 (old), 987-65-4321", "SSN: 123-45-6789 and 987-65-4321",
+             "SSN: 123-45-6789, then a longer stretch of other words, part 987-65-4321", "parts " + ", ".join(numbers)]
+    masked = [r["text"] for r in personal_data.mask_personal_data(personal_data.find_personal_data(_docs(spark, texts))).orderBy("id").collect()]
+    assert masked == ["SSN: " + ", ".join(["<ssn>"] * 8), "SSN: <ssn> (old), <ssn>", "SSN: <ssn> and <ssn>",
+                      "SSN: <ssn>, then a longer stretch of other words, part 987-65-4321", texts[4]]
+
+
 # --- piece encoding
 
 
