@@ -53,7 +53,7 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES, overlap: int = 0) -> Iterat
         lengths = np.fromiter((len(p) + 1 for p in parts), np.int64, len(parts))
         return Piece(np.array(rows), np.frombuffer(b"\n".join(parts) + b"\n", np.uint8), np.concatenate(([0], np.cumsum(lengths))))
 
-    for row, text in enumerate(_each(texts)):
+    for row, text in enumerate(each_text(texts)):
         for part in _parts(text, size, overlap):
             if parts and held + len(part) > size:
                 yield piece()
@@ -65,7 +65,7 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES, overlap: int = 0) -> Iterat
         yield piece()
 
 
-def _each(texts: pa.Array) -> Iterator[bytes]:
+def each_text(texts: pa.Array) -> Iterator[bytes]:
     """The texts one by one, without a second copy of the batch."""
     plain = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if len(plain):

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import decontamination, language_id, language_model, ngram_join, personal_data, piece_encoding, sharding, vector_search
+from martlake.llm import decontamination, language_id, language_model, manifest, ngram_join, periodic_runs, personal_data, piece_encoding
+from martlake.llm import sharding, source_mix, vector_search
 from martlake.llm import subword_classifier as subwords
 
 
@@ -107,3 +108,38 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", (~_fold(7, 2)).alias("training"))
     return language_model.score(docs).withColumnRenamed("id", "doc_id").select(
         "doc_id", _fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a mix takes of each document if the sources weigh 1, 2, 3, 1, 2, 3, ... in the order of their names."""
+    docs = _table(spark, folder, "documents")
+    names = sorted((row["source"] for row in docs.select("source").distinct().collect()), key=lambda name: (name is None, name))
+    taken = F.aggregate("parts", F.lit(0).cast("long"), lambda sum_, part: sum_ + part["words"])
+    return source_mix.mix_sources(docs, {name: k % 3 + 1 for k, name in enumerate(names)}).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "parts")
+
+
+def verified_manifest(docs: DataFrame, n_chars_now: Column) -> DataFrame:
+    """The manifest of ``documents``, a tree for each language, and whether each document is still as recorded.
+
+    ``n_chars_now`` is what a document says of its length now; its other columns are unchanged.
+    """
+    recorded, now = (manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+                     for n_chars in (F.col("n_chars"), n_chars_now))
+    beside = F.array_join(F.transform("proof", lambda step: F.substring(step, 2, 64)), "")
+    return manifest.build_manifest(docs, "doc_id", "lang", recorded, now).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in each document, the one with most repetitions, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    # length / period compared exactly, by products
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
