@@ -53,7 +53,7 @@ def dim_cells(rows: DataFrame, keep: tuple = ()) -> DataFrame:
 
     ``keep`` names further columns of ``rows`` to carry onto every cell.
     """
-    return rows.select(*keep, "sink_table", "pk", F.explode(_row_values(F.col("sink_columns"), F.col("data"))).alias("column", "value"))
+    return rows.select(*keep, "sink_table", "pk", F.explode(row_values(F.col("sink_columns"), F.col("data"))).alias("column", "value"))
 
 
 def upsert_dims(routed: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _daily_states(routed: DataFrame) -> DataFrame:
     return per_day.select("sink_table", "pk", "day", F.max("r").over(so_far).alias("state"))
 
 
-def _row_values(sink_columns, data) -> F.Column:
+def row_values(sink_columns, data) -> F.Column:
     """A dimension row as ``map<column, value>``, from one parse of its payload."""
     named = F.map_from_arrays(_names(sink_columns), _names(sink_columns))
     both = F.map_zip_with(named, as_text_map(data), lambda c, name, value: F.struct(name.alias("name"), value.alias("value")))
@@ -144,7 +144,7 @@ def dim_changes_per_day(routed: DataFrame) -> DataFrame:
 
     Days are compared by their final state, so changes undone on the same day do not count.
     """
-    known = F.array_sort(F.map_entries(F.map_filter(_row_values(F.col("state.sink_columns"), F.col("state.data")),
+    known = F.array_sort(F.map_entries(F.map_filter(row_values(F.col("state.sink_columns"), F.col("state.data")),
                                                     lambda c, v: v.isNotNull())))
     rows = _daily_states(routed).select("sink_table", "pk", "day", known.alias("row"))
     before = F.lag("row").over(Window.partitionBy("sink_table", "pk").orderBy("day"))
@@ -160,7 +160,7 @@ def dim_history(routed: DataFrame) -> DataFrame:
     columns of a version leave its row, so unchanged versions cost nothing further.
     """
     versions = keyed_dim_records(routed).select(
-        "sink_table", "pk", "seq", F.timestamp_seconds("ts").alias("at"), _row_values(F.col("sink_columns"), F.col("data")).alias("row"))
+        "sink_table", "pk", "seq", F.timestamp_seconds("ts").alias("at"), row_values(F.col("sink_columns"), F.col("data")).alias("row"))
     none = F.create_map().cast("map<string,string>")
     before = F.coalesce(F.lag("row").over(Window.partitionBy("sink_table", "pk").orderBy("seq")), none)
 

@@ -13,7 +13,7 @@ inside each key; an order has few lines, so no key grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_text_date, text_time_millis
@@ -76,7 +76,7 @@ def order_detail_join(orders: DataFrame, details: DataFrame,
     return d.join(o, cond, "inner")
 
 
-def enrich_user(df: DataFrame, dims: DataFrame, as_of: str, user_col: str = "user_id") -> DataFrame:
+def enrich_user(df: DataFrame, dims: DataFrame, as_of: str | Column, user_col: str = "user_id") -> DataFrame:
     """Adds ``user_gender`` and ``user_age`` from the current user dimension (``dims`` as in
     :func:`martlake.operators.dims.current_dimensions`).
 
@@ -127,9 +127,16 @@ def order_wide(orders: DataFrame, details: DataFrame, dims: DataFrame, as_of: st
     """The order wide table: order lines with their order, buyer, province and product attributes.
 
     Also carries ``create_ms``, the order's creation time in epoch milliseconds.
+    """
+    return wide_rows(order_detail_join(orders, details), dims, as_of)
+
+
+def wide_rows(pairs: DataFrame, dims: DataFrame, as_of: str | Column) -> DataFrame:
+    """Order wide rows from lines (``d_``) joined with their orders (``o_``) and the current dimensions.
+
     ``split_freight_fee`` has no source and is always NULL.
     """
-    pairs = order_detail_join(orders, details).select(
+    rows = pairs.select(
         F.col("d_id").alias("detail_id"), F.col("o_id").alias("order_id"), F.col("d_sku_id").alias("sku_id"),
         F.col("d_sku_num").alias("sku_num"), F.col("o_province_id").alias("province_id"),
         F.col("o_user_id").alias("user_id"), F.col("d_order_price").alias("order_price"),
@@ -142,7 +149,7 @@ def order_wide(orders: DataFrame, details: DataFrame, dims: DataFrame, as_of: st
         F.substring("o_create_time", 1, 10).alias("create_date"),
         F.substring("o_create_time", 12, 2).alias("create_hour"),
         F.col("o_create_ms").alias("create_ms"))
-    enriched = enrich_sku(enrich_user(enrich_province(pairs, dims), dims, as_of), dims)
+    enriched = enrich_sku(enrich_user(enrich_province(rows, dims), dims, as_of), dims)
     return enriched.select(*ORDER_WIDE_COLUMNS, "create_ms")
 
 

@@ -77,48 +77,28 @@ def append_report_jdbc(df: DataFrame, url: str, table: str, properties: dict | N
      .jdbc(url, table, properties=properties or {}))
 
 
-def create_dim_tables(specs: DataFrame, root: str) -> list[str]:
-    """Create each declared dimension table (see ``dim_table_specs``) that does not exist yet.
-
-    A table is an empty Parquet folder ``root/<sink_table>`` with one text column
-    per declared column; its key and table options are kept in ``_SPEC``.  The
-    declarations are one row per dimension table, so they are read on the driver.
-    Returns the tables created.
-    """
-    spark = specs.sparkSession
-    created = []
-    for spec in specs.collect():
-        path = f"{root.rstrip('/')}/{spec['sink_table']}"
-        if path_exists(spark, path):
-            continue
-        schema = ", ".join(f"`{c}` string" for c in spec["columns"])
-        spark.createDataFrame([], schema).write.parquet(path)
-        write_small_text(spark, f"{path}/_SPEC", json.dumps({"pk": list(spec["pk"]), "extend": spec["extend"]}))
-        created.append(spec["sink_table"])
-    return created
-
-
 # ---------------------------------------------------------------- published snapshots
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.mkdirs(p)
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the cluster file system (rename into place)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
@@ -131,7 +111,7 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     stream = fs.open(p)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
     lines = []
@@ -166,7 +146,7 @@ def _pointer_numbers(spark: SparkSession, root: str) -> list[int]:
     folder = f"{root.rstrip('/')}/_current"
     if not path_exists(spark, folder):
         return []
-    fs, p = _fs(spark, folder)
+    fs, p = file_system(spark, folder)
     return [int(name) for st in fs.listStatus(p) if (name := st.getPath().getName()).isdigit()]
 
 
@@ -184,7 +164,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` (none when it does not exist)."""
     if not path_exists(spark, path):
         return []
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return [str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()]
 
 

@@ -15,26 +15,27 @@ exactly, then the stateful query on the staged records.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.text import words
 from ..functions.times import text_time_millis
-from ..operators import cdc, keywords, logs, rawlog, wide
-from ..operators.dims import SKU_TABLES, dim_cells, keyed_dim_records, sku_attributes_as_of
+from ..operators import cdc, keywords, logs, measures, rawlog, wide
+from ..operators.dims import LOOKUP_COLUMNS, SKU_TABLES, keyed_dim_records, lookup_values, sku_attributes_as_of, sku_dimension_flat
 from ..operators.logs import is_entry, page_events
-from ..operators.measures import product_carts
 from ..operators.stats import (MONEY, PRODUCT_SUMS, VISITOR_KEYS, VISITOR_MEASURES, union_measures,
                                visitor_measures)
-from ..sinks.files import (current_snapshot_version, list_dirs, make_dirs, path_exists, publish_snapshot,
-                           read_snapshot)
+from ..sinks.batches import write_batch
+from ..sinks.files import list_dirs, make_dirs, path_exists
 from . import processors
+from .dim_store import ROW_COLUMNS, DimStore
 from .processors import (DAILY_VISIT_OUTPUT, NEW_FLAG_OUTPUT, DailyFirstVisit, NewVisitorFlag)
-from .stage import LatenessStage, stage_schema
+from .stage import DeliveredOnce, LatenessStage, stage_schema
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -46,10 +47,9 @@ SEARCH_DELAY_MS = 3_000
 SEARCH_WINDOW_MS = 10_000
 VISITOR_DELAY_MS = 20_000
 VISITOR_WINDOW_MS = 5_000
-WIDE_DELAY = "3 seconds"
-REPORT_DELAY = "5 seconds"
-REPORT_WINDOW = "5 seconds"
-DEDUPE_HORIZON = "1 hour"  # after its arrival, a record delivered again is recognised
+WIDE_DELAY_MS = 3_000
+REPORT_DELAY_MS = 5_000
+REPORT_WINDOW_MS = 5_000
 
 
 @dataclass
@@ -275,63 +275,42 @@ def start_visitor_stats(run: StreamRun, events: DataFrame, flagged_pages: DataFr
 class RouteBatch:
     """``foreachBatch`` of the change-record router.
 
-    Rules are read again for every batch, so an edited rule applies without a
-    restart.  Facts are written per batch id and fact stream (a replayed batch
-    overwrites its own folder).  Each dimension table keeps its own series of snapshots: a batch
-    merges its records into the current snapshot of the tables it touches and
-    publishes a new one named by the batch id, leaving other tables alone; a
-    replayed batch finds its snapshot already published and skips it.
+    Rules are read again for every batch, so an edited rule applies without a restart.  Facts are
+    written per batch and fact stream.  Dimension records are merged into the store, whose tables
+    follow their rules.  A batch that is tried again finds what it wrote and writes the rest.
     """
 
-    spark: SparkSession
     rules_path: str
     out_root: str
+    partitions: int
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rules = cdc.current_rules(spark.read.parquet(self.rules_path))
-        cleaned = cdc.clean_cdc(batch)
+        rule_changes = batch.sparkSession.read.parquet(self.rules_path)
+        rules = cdc.current_rules(rule_changes)
+        once = DeliveredOnce(f"{self.out_root}/_delivered", self.partitions)
+        fresh = once.fresh(batch, batch_id).persist()
+        cleaned = cdc.clean_cdc(fresh)
         routed = cdc.route_cdc(cleaned, rules).persist()
         try:
-            facts_dir = f"{self.out_root}/facts/batch={batch_id}"
-            if not path_exists(spark, facts_dir + "/_SUCCESS"):
-                cdc.fact_records(routed).write.mode("overwrite").partitionBy("sink_table").parquet(facts_dir)
-            (cdc.unmatched_records(cleaned, rules).write.mode("overwrite")
-             .parquet(f"{self.out_root}/unmatched/batch={batch_id}"))
-            incoming = keyed_dim_records(routed).select(*DIM_ROW_COLUMNS)
-            # One name per dimension table: as many as the rule table has dimension rules.
-            touched = [r[0] for r in incoming.select("sink_table").distinct().collect()]
-            for table in touched:
-                root = f"{self.out_root}/dims/{table}"
-                if current_snapshot_version(spark, root) == str(batch_id):
-                    continue
-                previous = read_snapshot(spark, root, DIM_ROW_SCHEMA)
-                publish_snapshot(_latest(previous.unionByName(incoming.filter(F.col("sink_table") == table))), root, str(batch_id))
+            write_batch(cdc.fact_records(routed), f"{self.out_root}/facts", batch_id, ("sink_table",))
+            write_batch(cdc.unmatched_records(cleaned, rules), f"{self.out_root}/unmatched", batch_id)
+            store = DimStore(f"{self.out_root}/dims")
+            if store.merge(keyed_dim_records(routed)):
+                store.declare(rule_changes)
+            once.finish(fresh, batch_id)
         finally:
             routed.unpersist()
+            fresh.unpersist()
 
 
-DIM_ROW_COLUMNS = ["sink_table", "pk", "seq", "data", "sink_columns"]
-DIM_ROW_SCHEMA = "sink_table string, pk string, seq bigint, data string, sink_columns string"
-
-
-def _latest(records: DataFrame) -> DataFrame:
-    """The record with the largest seq of each dimension row."""
-    return (records.groupBy("sink_table", "pk")
-            .agg(F.max_by(F.struct("seq", "data", "sink_columns"), F.col("seq")).alias("r"))
-            .select("sink_table", "pk", "r.seq", "r.data", "r.sink_columns"))
+def start_route_cdc(run: StreamRun, changes: DataFrame, rules_path: str, partitions: int = 1) -> None:
+    """The running change-record router: facts per batch under ``route/facts``, dimensions in the
+    store ``route/dims`` (see :class:`~martlake.streaming.dim_store.DimStore`).
 
-
-def _delivered_once(changes: DataFrame) -> DataFrame:
-    # The watermark follows arrival, not commit time, so no record is ever too late.
-    return (changes.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", DEDUPE_HORIZON)
-            .dropDuplicatesWithinWatermark(["seq"]).drop("arrived"))
-
-
-def start_route_cdc(run: StreamRun, changes: DataFrame, rules_path: str) -> None:
-    """The running change-record router: facts per batch under ``route/facts``, dimension
-    snapshots under ``route/dims`` (rows as latest records; see :func:`current_dim_cells`)."""
-    run.to_batches(_delivered_once(changes), "route", RouteBatch(run.spark, rules_path, run.path("route")))
+    ``partitions`` is the number by which ``seq`` tells the partitions of its topic apart
+    (``sources.topics.MAX_PARTITIONS`` for Kafka).
+    """
+    run.to_batches(changes, "route", RouteBatch(rules_path, run.path("route"), partitions))
 
 
 @dataclass
@@ -339,93 +318,159 @@ class CartBatch:
     """``foreachBatch`` adding the product attributes in force to cart additions.
 
     Attributes come from the catalogue as the last batch left it and from this batch's own
-    changes.  The carts are written first and the catalogue published last, so a batch that is
-    tried again still finds the catalogue as it was before it.
+    changes.  The carts are written before the catalogue, so a batch that is tried again either
+    finds its carts or still finds the catalogue as it was before it.
     """
 
     rules_path: str
     out_root: str
+    partitions: int
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        catalogue, out = f"{self.out_root}/catalogue", f"{self.out_root}/carts/batch={batch_id}"
-        if current_snapshot_version(spark, catalogue) == str(batch_id):
-            return
-        routed = cdc.route_cdc(cdc.clean_cdc(batch), cdc.current_rules(spark.read.parquet(self.rules_path))).persist()
+        catalogue = DimStore(f"{self.out_root}/catalogue")
+        once = DeliveredOnce(f"{self.out_root}/_delivered", self.partitions)
+        fresh = once.fresh(batch, batch_id).persist()
+        routed = cdc.route_cdc(cdc.clean_cdc(fresh), cdc.current_rules(spark.read.parquet(self.rules_path))).persist()
         try:
-            changed = keyed_dim_records(routed.filter(F.col("sink_table").isin(*SKU_TABLES))).select(*DIM_ROW_COLUMNS)
-            records = read_snapshot(spark, catalogue, DIM_ROW_SCHEMA).unionByName(changed)
+            changed = keyed_dim_records(routed.filter(F.col("sink_table").isin(*SKU_TABLES))).select(*ROW_COLUMNS)
             facts = routed.filter(F.col("sink_type") == cdc.FACT_SINK).select("seq", F.col("table").alias("source_table"), "data")
-            carts = product_carts(facts).select("seq", "sku_id", "ts")
-            if not path_exists(spark, f"{out}/_SUCCESS"):
-                sku_attributes_as_of(carts, records).write.mode("overwrite").parquet(out)
-            publish_snapshot(_latest(records), catalogue, str(batch_id))
+            carts = measures.product_carts(facts).select("seq", "sku_id", "ts")
+            write_batch(sku_attributes_as_of(carts, catalogue.rows(spark).unionByName(changed)), f"{self.out_root}/carts", batch_id)
+            catalogue.merge(changed)
+            once.finish(fresh, batch_id)
         finally:
             routed.unpersist()
+            fresh.unpersist()
 
 
-def start_cart_enrich(run: StreamRun, changes: DataFrame, rules_path: str) -> None:
+def start_cart_enrich(run: StreamRun, changes: DataFrame, rules_path: str, partitions: int = 1) -> None:
     """Cart additions with the product attributes known when each was captured (``cart_enrich/carts``)."""
-    run.to_batches(_delivered_once(changes), "cart_enrich", CartBatch(rules_path, run.path("cart_enrich")))
+    run.to_batches(changes, "cart_enrich", CartBatch(rules_path, run.path("cart_enrich"), partitions))
 
 
-def current_dim_cells(spark: SparkSession, route_root: str) -> DataFrame:
-    """The published dimension snapshots of the router as (sink_table, pk, column, value) cells."""
-    latest = spark.createDataFrame([], DIM_ROW_SCHEMA)
-    for table_root in list_dirs(spark, f"{route_root}/dims"):
-        latest = latest.unionByName(read_snapshot(spark, table_root, DIM_ROW_SCHEMA))
-    return dim_cells(latest)
+# ---------------------------------------------------------------- wide tables and reports
 
+def _created(run: StreamRun, records: DataFrame, name: str) -> DataFrame:
+    """Records by creation time, each id once, without those that come too late for the wide tables' joins.
 
-# ---------------------------------------------------------------- wide tables and reports
+    Late ones go to the side output ``wide/<name>/late``; ones without a usable time stay in the stage.
+    """
+    timed = records.withColumn("ts", text_time_millis("create_time"))
+    stage = LatenessStage(run.path(f"wide/{name}"), WIDE_DELAY_MS, by_record=False)
+    staged = _event_time(_staged(run, timed, f"wide_{name}", stage)).filter(F.col("ts").isNotNull())
+    return staged.withWatermark("et", f"{WIDE_DELAY_MS} milliseconds").dropDuplicatesWithinWatermark(["id"])
 
-def _deduped_by_id(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withWatermark(time_col, WIDE_DELAY).dropDuplicatesWithinWatermark(["id"])
-
-
-def start_order_wide(run: StreamRun, orders: DataFrame, details: DataFrame, dims: DataFrame, as_of: str) -> None:
-    """Order wide table as a stream-stream interval join (state bounded by the interval and
-    watermarks) enriched with the current dimensions (``order_wide``)."""
-    o = (orders.withColumn("create_ms", text_time_millis("create_time")).filter(F.col("create_ms").isNotNull())
-         .withColumn("o_et", F.timestamp_millis("create_ms")))
-    d = (details.withColumn("create_ms", text_time_millis("create_time")).filter(F.col("create_ms").isNotNull())
-         .withColumn("d_et", F.timestamp_millis("create_ms")))
-    o = _deduped_by_id(o, "o_et")
-    d = _deduped_by_id(d, "d_et")
-    o = o.select(*[F.col(c).alias(f"o_{c}") for c in o.columns])
-    d = d.select(*[F.col(c).alias(f"d_{c}") for c in d.columns])
-    cond = ((d["d_order_id"] == o["o_id"])
-            & (d["d_d_et"] >= o["o_o_et"] - F.expr("INTERVAL 10 SECONDS"))
-            & (d["d_d_et"] <= o["o_o_et"] + F.expr("INTERVAL 10 SECONDS")))
-    pairs = d.join(o, cond, "inner").select(
-        F.col("d_id").alias("detail_id"), F.col("o_id").alias("order_id"), F.col("d_sku_id").alias("sku_id"),
-        F.col("d_sku_num").alias("sku_num"), F.col("o_province_id").alias("province_id"),
-        F.col("o_user_id").alias("user_id"), F.col("d_order_price").alias("order_price"),
-        *[F.col(f"o_{c}").alias(c) for c in ("total_amount", "activity_reduce_amount", "coupon_reduce_amount",
-                                             "original_total_amount", "freight_fee")],
-        F.lit(None).cast(MONEY).alias("split_freight_fee"),
-        *[F.col(f"d_{c}").alias(c) for c in ("split_activity_amount", "split_coupon_amount", "split_total_amount",
-                                             "sku_name")],
-        *[F.col(f"o_{c}").alias(c) for c in ("order_status", "expire_time", "create_time", "operate_time")],
-        F.substring("o_create_time", 1, 10).alias("create_date"),
-        F.substring("o_create_time", 12, 2).alias("create_hour"), F.col("o_create_ms").alias("create_ms"))
-    enriched = wide.enrich_sku(wide.enrich_user(wide.enrich_province(pairs, dims), dims, as_of), dims)
-    run.to_files(enriched.select(*wide.ORDER_WIDE_COLUMNS, "create_ms"), "order_wide")
+
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+
+def _within(row: str, of: str, lower_ms: int, upper_ms: int) -> Column:
+    """Whether one event time lies in an interval around another; written so that Spark can bound the join's state."""
+    return (F.col(row) >= F.col(of) + F.expr(f"INTERVAL '{lower_ms / 1000}' SECOND")) & (
+        F.col(row) <= F.col(of) + F.expr(f"INTERVAL '{upper_ms / 1000}' SECOND"))
+
+
+@dataclass
+class OrderWideBatch:
+    """``foreachBatch`` that turns joined lines and orders into order wide rows.
+
+    The dimensions are read again for every batch, so a changed product or buyer shows in the next
+    rows without a restart.  Lines and orders that found no partner in time go to a side output.
+    """
+
+    dims_root: str
+    out_root: str
+    as_of: str | None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        pairs = batch.persist()
+        rows = DimStore(self.dims_root).rows(batch.sparkSession)
+        dims = lookup_values(rows.filter(F.col("sink_table").isin(*LOOKUP_COLUMNS))).persist()
+        try:
+            alone = F.when(F.col("o_id").isNull(), F.struct(F.lit("order_lines").alias("input"), F.col("d_id").alias("id"))).when(
+                F.col("d_id").isNull(), F.struct(F.lit("orders").alias("input"), F.col("o_id").alias("id")))
+            write_batch(pairs.select(alone.alias("r")).filter("r IS NOT NULL").select("r.*"), f"{self.out_root}/wide/alone_orders", batch_id)
+            matched = pairs.filter("o_id IS NOT NULL AND d_id IS NOT NULL")
+            as_of = F.current_date() if self.as_of is None else self.as_of
+            write_batch(wide.wide_rows(matched, dims, as_of), f"{self.out_root}/order_wide", batch_id)
+        finally:
+            dims.unpersist()
+            pairs.unpersist()
+
+
+def start_order_wide(run: StreamRun, orders: DataFrame, details: DataFrame, dims_root: str, as_of: str | None = None) -> None:
+    """Order wide table as a stream-stream interval join, its state bounded by the interval and the
+    watermarks, enriched with the dimensions as they stand in the store ``dims_root`` (``order_wide``).
+
+    ``as_of`` is the date at which a buyer's age is measured (default: today).  See :func:`wide_late_rows`
+    for what does not reach the table.
+    """
+    o = _prefixed(_created(run, orders, "orders").withColumn("create_ms", F.col("ts")), "o_")
+    d = _prefixed(_created(run, details, "order_lines"), "d_")
+    near = _within("d_et", "o_et", wide.ORDER_DETAIL_LOWER_MS, wide.ORDER_DETAIL_UPPER_MS)
+    pairs = d.join(o, (F.col("d_order_id") == F.col("o_id")) & near, "full_outer")
+    make_dirs(run.spark, run.path("order_wide"))
+    run.to_batches(pairs, "order_wide", OrderWideBatch(dims_root, run.out_root.rstrip("/"), as_of))
+
+
+@dataclass
+class PaymentWideBatch:
+    """``foreachBatch`` that separates payments with an order from those that found none in time."""
+
+    out_root: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            alone = rows.filter("order_id IS NULL").select(F.lit("payments").alias("input"), F.col("payment_id").alias("id"))
+            write_batch(alone, f"{self.out_root}/wide/alone_payments", batch_id)
+            write_batch(rows.filter("order_id IS NOT NULL").select(*wide.PAYMENT_WIDE_COLUMNS, "payment_ms"), f"{self.out_root}/payment_wide", batch_id)
+        finally:
+            rows.unpersist()
 
 
 def start_payment_wide(run: StreamRun, payments: DataFrame, order_wide: DataFrame) -> None:
     """Payment wide table: payments joined with the order wide stream of the 45 minutes before (``payment_wide``)."""
-    p = (payments.withColumn("payment_ms", text_time_millis("create_time")).filter(F.col("payment_ms").isNotNull())
-         .withColumn("p_et", F.timestamp_millis("payment_ms")))
-    p = _deduped_by_id(p, "p_et").select(
+    p = _created(run, payments, "payments").select(
         F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"), "payment_type", "subject",
-        F.col("create_time").alias("payment_create_time"), "callback_time", "payment_ms", "p_et")
-    w = order_wide.withColumn("w_et", F.timestamp_millis("create_ms")).withWatermark("w_et", WIDE_DELAY)
-    cond = ((p["p_order_id"] == w["order_id"])
-            & (w["w_et"] >= p["p_et"] - F.expr("INTERVAL 45 MINUTES"))
-            & (w["w_et"] <= p["p_et"] + F.expr("INTERVAL 10 SECONDS")))
-    joined = p.join(w, cond, "inner").withColumn("order_create_time", F.col("create_time"))
-    run.to_files(joined.select(*wide.PAYMENT_WIDE_COLUMNS, "payment_ms"), "payment_wide")
+        F.col("create_time").alias("payment_create_time"), "callback_time", F.col("ts").alias("payment_ms"), F.col("et").alias("p_et"))
+    # An order may wait for its lines, and trail newer orders by the delay and the width of that join.
+    trail = WIDE_DELAY_MS + wide.ORDER_DETAIL_UPPER_MS - wide.ORDER_DETAIL_LOWER_MS
+    w = order_wide.drop("batch").withColumn("w_et", F.timestamp_millis("create_ms")).withWatermark("w_et", f"{trail} milliseconds")
+    near = _within("w_et", "p_et", wide.PAYMENT_ORDER_LOWER_MS, wide.PAYMENT_ORDER_UPPER_MS)
+    joined = p.join(w, (F.col("p_order_id") == F.col("order_id")) & near, "left_outer").withColumn("order_create_time", F.col("create_time"))
+    make_dirs(run.spark, run.path("payment_wide"))
+    run.to_batches(joined, "payment_wide", PaymentWideBatch(run.out_root.rstrip("/")))
+
+
+WIDE_INPUTS = ("orders", "order_lines", "payments")
+
+
+def wide_late_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """What the streaming wide tables leave out, once per record: input, id, order_id, create_time, reason.
+
+    Reasons: ``late`` (came after its input's watermark), ``no_time`` (no usable creation time) and
+    ``no_match`` (nothing to join with came in time).  Every other record is in a wide table or still
+    waits for its partner.  A late repeat of a record that was in time is not listed.
+    """
+    frames = []
+    for name in WIDE_INPUTS:
+        root = f"{out_root.rstrip('/')}/wide"
+        if not list_dirs(spark, f"{root}/{name}/stage"):
+            continue
+        order = F.col("id") if name == "orders" else F.col("order_id")
+        columns = [F.lit(name).alias("input"), "id", order.alias("order_id"), "create_time"]
+        staged, late = (spark.read.parquet(f"{root}/{name}/{kind}") for kind in ("stage", "late"))
+        joined_at = f"{root}/alone_{'payments' if name == 'payments' else 'orders'}"
+        frames.append(late.select(*columns, F.lit("late").alias("reason")).join(staged.select("id"), "id", "left_anti").select("input", "id", "order_id", "create_time", "reason"))
+        frames.append(staged.filter("ts IS NULL").select(*columns, F.lit("no_time").alias("reason")))
+        if list_dirs(spark, joined_at):
+            alone = spark.read.parquet(joined_at).filter(F.col("input") == name).select("id")
+            frames.append(staged.join(alone, "id", "left_semi").select(*columns, F.lit("no_match").alias("reason")))
+    empty = spark.createDataFrame([], "input string, id bigint, order_id bigint, create_time string, reason string")
+    return reduce(DataFrame.unionByName, frames, empty).dropDuplicates(["input", "id"])
 
 
 def _report_labels(window_col: str = "w") -> list:
@@ -433,58 +478,83 @@ def _report_labels(window_col: str = "w") -> list:
             F.date_format(f"{window_col}.end", "yyyy-MM-dd HH:mm:ss").alias("edt")]
 
 
+def _in_open_windows(run: StreamRun, rows: DataFrame, name: str, inputs: tuple = ()) -> DataFrame:
+    """Rows whose report window was still open on arrival; the others go to the side output ``<name>/late``.
+
+    With ``inputs``, the column ``input`` tells several inputs apart: a window stays open until the
+    last of them has passed it.
+    """
+    stage = LatenessStage(run.path(name), REPORT_DELAY_MS, window_ms=REPORT_WINDOW_MS, by_record=False,
+                          source=F.col("input") if inputs else None)
+    staged = _event_time(_staged(run, rows, name, stage))
+    # A row in an open window may lie a window's length further back than the delay.
+    trail = f"{REPORT_DELAY_MS + REPORT_WINDOW_MS} milliseconds"
+    parts = [staged.filter(F.col("input") == one) for one in inputs] or [staged]
+    return reduce(DataFrame.unionByName, [part.withWatermark("et", trail) for part in parts])
+
+
 def start_province_stats(run: StreamRun, order_wide: DataFrame) -> None:
     """Province report on the order wide stream, 5-second windows closed by a 5-second watermark."""
-    rows = order_wide.withColumn("et", F.timestamp_millis("create_ms")).withWatermark("et", REPORT_DELAY)
-    agg = (rows.groupBy(F.window("et", REPORT_WINDOW).alias("w"), "province_id",
-                        F.col("province_name"), F.col("province_area_code").alias("area_code"),
-                        F.col("province_iso_code").alias("iso_code"),
-                        F.col("province_3166_2_code").alias("iso_3166_2"))
+    keys = {"province_id": "province_id", "province_name": "province_name", "province_area_code": "area_code",
+            "province_iso_code": "iso_code", "province_3166_2_code": "iso_3166_2"}
+    rows = _in_open_windows(run, order_wide.select(
+        F.col("create_ms").alias("ts"), "order_id", "split_total_amount", *[F.col(c).alias(k) for c, k in keys.items()]), "province")
+    agg = (rows.groupBy(F.window("et", f"{REPORT_WINDOW_MS} milliseconds").alias("w"), *keys.values())
            .agg(F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(MONEY).alias("order_amount"),
                 # Exact distinct orders; streams accept a set's size where they reject count(distinct).
                 F.size(F.collect_set("order_id")).cast("bigint").alias("order_count")))
-    report = agg.select(*_report_labels(), "province_id", "province_name", "area_code", "iso_code", "iso_3166_2",
-                        "order_count", "order_amount", F.unix_millis(F.current_timestamp()).alias("ts"))
+    report = agg.select(*_report_labels(), *keys.values(), "order_count", "order_amount",
+                        F.unix_millis(F.current_timestamp()).alias("ts"))
     run.to_files(report, "province_stats")
 
 
+@dataclass
+class ProductReportBatch:
+    """``foreachBatch`` that adds the product attributes in force to closed report windows."""
+
+    dims_root: str
+    out_root: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = DimStore(self.dims_root).rows(batch.sparkSession)
+        dims = lookup_values(rows.filter(F.col("sink_table").isin(*SKU_TABLES))).persist()
+        try:
+            skus = sku_dimension_flat(dims).withColumnRenamed("price", "sku_price")
+            write_batch(batch.join(skus, "sku_id", "left").select(
+                "stt", "edt", "sku_id", "sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id",
+                "category3_name", *PRODUCT_SUMS, *PRODUCT_ORDER_COUNTS.values(), F.unix_millis(F.current_timestamp()).alias("ts")),
+                f"{self.out_root}/product_stats", batch_id)
+        finally:
+            dims.unpersist()
+
+
+PRODUCT_ORDER_COUNTS = {"order_id": "order_ct", "paid_order_id": "paid_order_ct", "refund_order_id": "refund_order_ct"}
+
+
 def start_product_stats(run: StreamRun, events: DataFrame, facts: DataFrame, order_wide: DataFrame,
-                        payment_wide: DataFrame, sku_flat: DataFrame) -> None:
-    """Product report over eight input streams, 5-second windows closed by a 5-second watermark.
+                        payment_wide: DataFrame, dims_root: str) -> None:
+    """Product report over eight input streams, 5-second windows closed by a 5-second watermark (``product_stats``).
 
-    Attributes are added after aggregation by a stream-static join with the
-    current sku dimension.  The helper order-id sets are not stored.
+    Attributes come from the dimension store ``dims_root`` when a window closes.  The helper order-id
+    sets are not stored.
     """
-    from ..operators import measures as m
-
-    def timed(df):
-        return df.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", REPORT_DELAY)
-
-    frames = [
-        timed(logs.product_displays(events)).select("sku_id", "et", "display_ct"),
-        timed(logs.product_clicks(events)).select("sku_id", "et", "click_ct"),
-        timed(m.product_favorites(facts)).select("sku_id", "et", "favor_ct"),
-        timed(m.product_carts(facts)).select("sku_id", "et", "cart_ct"),
-        timed(m.product_orders(order_wide)).select("sku_id", "et", "order_sku_num", "order_amount", "order_id"),
-        timed(m.product_payments(payment_wide)).select("sku_id", "et", "payment_amount",
-                                                       F.col("order_id").alias("paid_order_id")),
-        timed(m.product_refunds(facts)).select("sku_id", "et", "refund_amount",
-                                               F.col("order_id").alias("refund_order_id")),
-        timed(m.product_comments(facts)).select("sku_id", "et", "comment_ct", "good_comment_ct"),
-    ]
-    merged = union_measures(frames, PRODUCT_SUMS)
-    agg = (merged.groupBy(F.window("et", REPORT_WINDOW).alias("w"), "sku_id")
+    frames = {
+        "displays": logs.product_displays(events), "clicks": logs.product_clicks(events),
+        "favorites": measures.product_favorites(facts), "carts": measures.product_carts(facts),
+        "orders": measures.product_orders(order_wide),
+        "payments": measures.product_payments(payment_wide).withColumnRenamed("order_id", "paid_order_id"),
+        "refunds": measures.product_refunds(facts).withColumnRenamed("order_id", "refund_order_id"),
+        "comments": measures.product_comments(facts)}
+    wanted = ["sku_id", "ts", *PRODUCT_SUMS, *PRODUCT_ORDER_COUNTS]
+    merged = union_measures([frame.select(F.lit(name).alias("input"), *[c for c in wanted if c in frame.columns])
+                             for name, frame in frames.items()], PRODUCT_SUMS)
+    timely = _in_open_windows(run, merged, "product", tuple(frames))
+    agg = (timely.groupBy(F.window("et", f"{REPORT_WINDOW_MS} milliseconds").alias("w"), "sku_id")
            .agg(*[F.sum(c).alias(c) for c in PRODUCT_SUMS],
-                *[F.size(F.collect_set(src)).cast("bigint").alias(name) for name, src in
-                  (("order_ct", "order_id"), ("paid_order_ct", "paid_order_id"),
-                   ("refund_order_ct", "refund_order_id"))]))
-    attrs = sku_flat.select("sku_id", "sku_name", F.col("price").alias("sku_price"), "spu_id", "spu_name", "tm_id",
-                            "tm_name", "category3_id", "category3_name")
-    report = agg.join(attrs, "sku_id", "left").select(
-        *_report_labels(), "sku_id", "sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name",
-        "category3_id", "category3_name", *PRODUCT_SUMS, "order_ct", "paid_order_ct", "refund_order_ct",
-        F.unix_millis(F.current_timestamp()).alias("ts"))
-    run.to_files(report, "product_stats")
+                *[F.size(F.collect_set(ids)).cast("bigint").alias(name) for ids, name in PRODUCT_ORDER_COUNTS.items()]))
+    make_dirs(run.spark, run.path("product_stats"))
+    run.to_batches(agg.select(*_report_labels(), "sku_id", *PRODUCT_SUMS, *PRODUCT_ORDER_COUNTS.values()),
+                   "product_stats", ProductReportBatch(dims_root, run.out_root.rstrip("/")))
 
 
 @dataclass

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from martlake.operators import dims
 from martlake.sinks import files
 from martlake.sources import topics
 
@@ -73,22 +72,3 @@ def test_report_append_adds_no_key_twice(spark, tmp_path):
     files.append_report(first, path, keys=("stt", "ch"))
     files.append_report(first.union(spark.createDataFrame([("b", None, 3)], first.schema)), path, keys=("stt", "ch"))
     assert sorted(r["ct"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
-
-
-def test_dimension_tables_created_once_with_text_columns(spark, tmp_path):
-    rules = spark.createDataFrame([
-        (1, "user_info", "insert", "hbase", "dim_user_info", "id,name", None, " SALT_BUCKETS = 3", True),
-        (2, "user_info", "update", "hbase", "dim_user_info", "id, name,gender", "id", None, True),
-        (3, "cart_info", "insert", "kafka", "dwd_cart_info", "id", None, None, True),
-    ], "seq bigint, source_table string, operate_type string, sink_type string, sink_table string, "
-       "sink_columns string, sink_pk string, sink_extend string, is_add boolean")
-    specs = dims.dim_table_specs(rules)
-    spec = specs.first()
-    assert (spec["sink_table"], spec["columns"], spec["pk"], spec["extend"]) == (
-        "dim_user_info", ["id", "name", "gender"], ["id"], " SALT_BUCKETS = 3")
-    root = str(tmp_path / "dims")
-    assert files.create_dim_tables(specs, root) == ["dim_user_info"]
-    assert files.create_dim_tables(specs, root) == []
-    table = spark.read.parquet(os.path.join(root, "dim_user_info"))
-    assert [(f.name, f.dataType.simpleString()) for f in table.schema] == [
-        ("id", "string"), ("name", "string"), ("gender", "string")]

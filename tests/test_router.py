@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from martlake.sinks.files import current_snapshot_version, publish_snapshot, read_snapshot
-from martlake.streaming import jobs
+from martlake.streaming import jobs, stage
 
 RULES = [(1, "cart_info", "insert", "kafka", "dwd_cart", "id,sku_num", None, None, True),
          (2, "favor_info", "insert", "kafka", "dwd_favor", "id,sku_num", None, None, True)]
@@ -31,6 +31,19 @@ def test_old_records_are_routed_and_repeated_ones_once(spark, tmp_path):
     assert sorted((r["seq"], r["sink_table"]) for r in facts.collect()) == [(1, "dwd_cart"), (2, "dwd_cart"), (3, "dwd_favor")]
 
 
+def test_a_record_delivered_again_much_later_is_routed_once(spark, tmp_path):
+    """Numbers joined from offset and partition: each partition has its own highest number."""
+    once = stage.DeliveredOnce(str(tmp_path), partitions=10)
+    arrivals = [[10, 20, 21, 20], [31, 20, 10, 22], [], [21, 12, 30, 41, 22]]
+    want = [[10, 20, 21], [22, 31], [], [30, 41]]  # 12 lies before 22, the highest of its partition
+    for batch_id, (seqs, fresh) in enumerate(zip(arrivals, want, strict=True)):
+        batch = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
+        for _ in range(2):  # a batch that is tried again passes on the same records
+            got = once.fresh(batch, batch_id)
+            assert sorted(r["seq"] for r in got.collect()) == fresh
+            once.finish(got, batch_id)
+
+
 def test_a_snapshot_stays_current_until_the_next_is_complete(spark, tmp_path):
     root = f"{tmp_path}/dim"
     publish_snapshot(spark.range(3), root, "7")
