@@ -5,7 +5,7 @@
   to :func:`write_kafka`.
 * Routed facts go to one stream per ``sink_table``.
 * Raw log lines are archived as plain text, one folder per arrival day.
-* Reports are appended to a report store (Parquet, or a JDBC table).
+* Reports are appended to a report store (Parquet, or a JDBC table), or brought up to date in it.
 * Dimensions are published as whole snapshots behind a pointer file, so readers
   see either the old or the new snapshot, never a mix.
 
@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 REPORT_FLUSH_ROWS = 1024
 
 
@@ -58,16 +60,34 @@ def archive_lines(rows: DataFrame, root: str, mode: str = "append") -> None:
     rows.select("dt", "line").write.mode(mode).partitionBy("dt").option("lineSep", "\n").text(root)
 
 
-def append_report(df: DataFrame, path: str, exclude: tuple = (), keys: tuple = ()) -> None:
-    """Append report rows to a Parquet report store, leaving helper columns out.
+def append_report(df: DataFrame, path: str, exclude: tuple = ()) -> None:
+    """Append report rows to a Parquet report store, leaving helper columns out."""
+    df.drop(*exclude).write.mode("append").parquet(path)
+
+
+def upsert_report(df: DataFrame, path: str, keys: tuple, made_at: str = "ts") -> list[str]:
+    """Bring a report store up to date with recomputed rows; returns the days rewritten.
 
-    With ``keys``, rows whose keys the store already holds are not added again, so a repeated run changes nothing.
+    A row takes the place of the stored one with the same keys, rows with new keys are added and all others
+    stay.  The store has a folder for each day of ``stt``; only days with a difference other than in
+    ``made_at``, the time a row was made, are rewritten, so an unchanged run changes nothing.
     """
-    spark = df.sparkSession
-    if keys and path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*[F.col(k).alias(f"__{k}") for k in keys])
-        df = df.join(stored, reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys)), "left_anti")
-    df.drop(*exclude).write.mode("append").parquet(path)
+    spark, day = df.sparkSession, "day"
+    new_at = new_work_dir(spark, "report-new")
+    df.withColumn(day, F.substring("stt", 1, 10)).write.parquet(new_at)
+    new = spark.read.parquet(new_at)
+    stored = (spark.read.schema(new.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], new.schema)).select(*new.columns)
+    # One row for each day of the report.
+    days = sorted(r[0] for r in new.drop(made_at).exceptAll(stored.drop(made_at)).select(day).distinct().collect())
+    if days:
+        new, stored = (rows.filter(F.col(day).isin(days)) for rows in (new, stored))
+        same_keys = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys))
+        kept = stored.join(new.select(*[F.col(k).alias(f"__{k}") for k in keys]), same_keys, "left_anti")
+        merged_at = new_work_dir(spark, "report-merged")
+        kept.unionByName(new).write.partitionBy(day).parquet(merged_at)
+        (spark.read.schema(new.schema).parquet(merged_at).repartition(day).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
+    return days
 
 
 def append_report_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import random
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -36,28 +38,37 @@ def events(spark, rows):
     return spark.createDataFrame(rows, APP_LOG_SCHEMA)
 
 
-def bounce_rows(spark, gap_ts):
-    # A tablet enters twice and leaves; a phone enters at 41000 and opens its next page at gap_ts.
-    return events(spark, [
-        (1, common("tablet"), page("search"), None, None, 20500),
-        (2, common("tablet"), page("search"), None, None, 23000),
-        (3, common("phone"), page("cart"), None, None, 41000),
-        (4, common("phone"), page("trade", "cart"), None, None, gap_ts),
-        (5, common("phone"), page("payment", "trade"), None, None, 93000),
-    ])
-
-
 def seqs(df):
     return sorted(r["seq"] for r in df.select("seq").collect())
 
 
-def test_bounces_within_five_seconds(spark):
-    a = logs.page_events(bounce_rows(spark, 45999))
-    assert seqs(visits.bounces(a)) == [1, 2]
-    assert seqs(visits.bounces(a, timeout_only=True)) == [2]
-    b = logs.page_events(bounce_rows(spark, 46999))
-    assert seqs(visits.bounces(b)) == [1, 2, 3]
-    assert seqs(visits.bounces(b, timeout_only=True)) == [2, 3]
+def random_visits(seed: int, devices: int = 12, views: int = 40) -> list[tuple]:
+    """Made-up page views (seq, device, entry, ts) with many equal times and gaps around five seconds."""
+    own = random.Random(seed)
+    rows, at = [], {d: own.randrange(100_000) for d in range(devices)}
+    for seq in own.sample(range(10_000), devices * views):
+        device = own.randrange(devices)
+        at[device] += own.choice([0, 1, 700, 4_999, 5_000, 5_001, 9_000, 60_000])
+        rows.append((seq, f"device {device}", own.random() < 0.4, at[device]))
+    return rows
+
+
+def bounced(rows: list[tuple], timeout_only: bool) -> list[int]:
+    """Entries whose device shows no ordinary page (any page with ``timeout_only``) within five seconds, one by one."""
+    found = []
+    for device in {r[1] for r in rows}:
+        own = sorted((ts, seq, entry) for seq, d, entry, ts in rows if d == device)
+        for (ts, seq, entry), following in zip(own, [*own[1:], None], strict=True):
+            if entry and (following is None or following[0] - ts >= 5_000 or following[2] and not timeout_only):
+                found.append(seq)
+    return sorted(found)
+
+
+@pytest.mark.parametrize("timeout_only", [False, True])
+def test_bounces_equal_a_plain_search(spark, timeout_only):
+    rows = random_visits(8)
+    views = events(spark, [(seq, common(device), page("home", None if entry else "home"), None, None, ts) for seq, device, entry, ts in rows])
+    assert seqs(visits.bounces(logs.page_events(views), timeout_only=timeout_only)) == bounced(rows, timeout_only)
 
 
 def test_bounce_gap_of_exactly_five_seconds_counts(spark):
@@ -117,6 +128,14 @@ def test_daily_first_visit_by_time_not_arrival(spark):
     assert seqs(visits.daily_first_visit(df)) == [2, 3]
 
 
+def test_prior_max_within_groups_over_several_levels_of_ranges(spark):
+    own = random.Random(9)
+    rows = [(seq, own.choice("ab"), own.randrange(1_000)) for seq in own.sample(range(1 << 40), 300)]
+    df = spark.createDataFrame(rows, "seq bigint, source string, ts bigint")
+    for row in with_prior_max(df, range_width=1 << 20, within="source").collect():
+        assert row["prior_max"] == max((ts for seq, source, ts in rows if source == row["source"] and seq < row["seq"]), default=None)
+
+
 def test_prior_max_matches_brute_force_across_ranges(spark):
     rows = [(s, (s * 7919) % 101) for s in range(0, 60, 3)]
     df = spark.createDataFrame(rows, "seq bigint, ts bigint")

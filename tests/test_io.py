@@ -66,9 +66,19 @@ def test_report_append_drops_helper_columns(spark, tmp_path):
     assert back.columns == ["stt", "ct"] and back.count() == 2
 
 
-def test_report_append_adds_no_key_twice(spark, tmp_path):
-    path = str(tmp_path / "report")
-    first = spark.createDataFrame([("a", None, 1), ("a", "x", 2)], "stt string, ch string, ct bigint")
-    files.append_report(first, path, keys=("stt", "ch"))
-    files.append_report(first.union(spark.createDataFrame([("b", None, 3)], first.schema)), path, keys=("stt", "ch"))
-    assert sorted(r["ct"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+def test_report_store_takes_corrections(spark, tmp_path):
+    path, schema, keys = str(tmp_path / "report"), "stt string, ch string, ct bigint, ts bigint", ("stt", "ch")
+
+    def run(*rows):
+        days = files.upsert_report(spark.createDataFrame([(*r, 1_000 + len(written)) for r in rows], schema), path, keys)
+        written.append(days)
+        return days, sorted((r["stt"], r["ch"] or "", r["ct"]) for r in spark.read.parquet(path).collect())
+
+    written = []
+    first = [("2024-03-08 00:00:00", None, 5), ("2024-03-08 00:00:00", "x", 2), ("2024-03-09 00:00:00", "x", 7)]
+    assert run(*first) == (["2024-03-08", "2024-03-09"], [("2024-03-08 00:00:00", "", 5), ("2024-03-08 00:00:00", "x", 2), ("2024-03-09 00:00:00", "x", 7)])
+    made = {f: os.path.getmtime(f) for f in map(str, tmp_path.rglob("*.parquet"))}
+    assert run(*first)[0] == [] and {f: os.path.getmtime(f) for f in map(str, tmp_path.rglob("*.parquet"))} == made
+    # More data for one row, a new key, and a row that the run does not have.
+    assert run(("2024-03-08 00:00:00", None, 9), ("2024-03-08 00:00:05", None, 1), first[2]) == (
+        ["2024-03-08"], [("2024-03-08 00:00:00", "", 9), ("2024-03-08 00:00:00", "x", 2), ("2024-03-08 00:00:05", "", 1), ("2024-03-09 00:00:00", "x", 7)])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
-from martlake.streaming import jobs
+from pyspark.sql import functions as F
+
+from martlake.streaming import jobs, stage
 from martlake.streaming.dim_store import ROW_SCHEMA, DimStore
 
 MONEY = "total_amount decimal(20,2), activity_reduce_amount decimal(20,2), coupon_reduce_amount decimal(20,2), original_total_amount decimal(20,2), freight_fee decimal(20,2)"
@@ -68,3 +70,14 @@ def test_every_record_is_in_a_table_or_listed(spark, tmp_path):
     assert left_out == {
         ("orders", 3): "no_time", ("orders", 4): "no_match", ("orders", 5): "late", ("order_lines", 12): "no_match",
         ("order_lines", 14): "late", ("order_lines", 15): "no_time", ("payments", 23): "no_match"}
+
+
+def test_an_input_that_is_behind_loses_nothing(spark, tmp_path):
+    judge = stage.LatenessStage(str(tmp_path), delay_ms=10, source=F.col("input"), by_record=False)
+    schema = "input string, ts bigint"
+    for batch_id, rows in enumerate([[("a", 1000)], [("b", 100), ("a", 985)], [("b", 95), ("b", 80), ("a", 95), ("a", 85)], [("b", 2000)], [("a", 985), ("a", 995)]]):
+        for _ in range(2):  # a batch that is tried again changes nothing
+            judge(spark.createDataFrame(rows, schema), batch_id)
+    late = {(r["batch"], r["input"], r["ts"]) for r in spark.read.parquet(judge.late_path).collect()}
+    assert late == {(1, "a", 985), (2, "b", 80), (2, "a", 85), (4, "a", 985)}
+    assert spark.read.parquet(judge.stage_path).count() == 6
