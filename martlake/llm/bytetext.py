@@ -140,6 +140,25 @@ def words(data: np.ndarray, separators: np.ndarray = WHITE) -> tuple[np.ndarray,
     return edges[::2], edges[1::2]
 
 
+def text_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of letters and digits; in scripts without spaces each character is a word.
+
+    These are Chinese and Japanese characters, Thai, Lao, Burmese and Khmer.
+    """
+    starts, ends = words(data, NOT_WORD)
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return starts, ends
+    lead, following = data[at], data[np.minimum(at + 1, len(data) - 1)]
+    wide = (lead == 0xF0) & (following >= 0xA0) & (following < 0xB0)
+    alone = wide | (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xE0) & (following >= 0xB8) & (following <= 0xBB) | (
+        lead == 0xE1) & ((following >= 0x80) & (following <= 0x82) | (following >= 0x9E) & (following <= 0x9F))
+    cuts = np.unique(np.concatenate((at[alone], at[alone] + 3 + wide[alone])))
+    word = np.searchsorted(starts, cuts, side="right") - 1
+    cuts = cuts[(cuts > starts[word]) & (cuts < ends[word])] if len(starts) else cuts[:0]
+    return np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
+
+
 def sums_by_part(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Sum of the values between each entry of ``firsts`` and the next (0 for an empty span)."""
     total = np.concatenate(([0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)))

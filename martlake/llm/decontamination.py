@@ -4,7 +4,8 @@ A spaced seed looks at some positions of a run of words and ignores the others,
 still matches when a replaced word falls on an ignored position.  The seeds' hashes of all
 benchmark texts are looked up with those of every document.  Around each hit, document and
 benchmark text are compared word by word; a passage counts if it is long enough and at
-least ``similarity`` of its words agree.
+least ``similarity`` of its words agree.  In scripts without spaces, such as Chinese, each
+character counts as a word.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ SEEDS = ("11111", "1101011", "1011011", "110010011", "101000111", "100110101")
 class Settings:
     least_words: int = 12  # of a passage; a shorter benchmark text counts if it occurs whole
     similarity: float = 0.8
-    shortest: int = 5  # benchmark texts with fewer words are not looked for
+    shortest: int = 5  # benchmark texts with fewer words are not looked for; too_short() lists them
     block_words: int = 2_000_000  # benchmark words sent to the workers at once
 
 
 def _word_hashes(piece: bt.Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends = bt.words(piece.data, bt.NOT_WORD)
+    starts, ends = bt.text_words(piece.data)
     return bt.span_hashes(bt.byte_sums(piece.data), starts, ends), starts, ends
 
 
@@ -117,6 +118,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, settings: Settings = Se
         F.max(F.struct("words", "similarity", "passage")).alias("best")).select("id", "item", "best.*")
 
 
+def too_short(benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """(item, text, words): the benchmark texts that find_passages() leaves out, as they occur everywhere."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = np.zeros(batch.num_rows, np.int64)
+            for piece in bt.pieces(batch.column("text")):
+                np.add.at(number, piece.rows, np.diff(np.searchsorted(bt.text_words(piece.data)[0], piece.starts)))
+            yield batch.append_column("words", pa.array(number))
+
+    return benchmark.select("item", "text").mapInArrow(count, benchmark.select("item", "text", F.lit(0).cast("long").alias("words")).schema).where(
+        F.col("words") < settings.shortest)
+
+
 def _in_block(docs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     rows = [(r["item"], r["text"]) for r in texts.select(F.col("item").cast("long"), "text").collect()]  # bounded by block_words
     shared = docs.sparkSession.sparkContext.broadcast(Passages(rows, settings))
@@ -124,7 +138,7 @@ def _in_block(docs: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            out = []
+            best: dict[tuple[int, int], tuple] = {}  # repetitive texts have very many passages
             ids = batch.column("id")
             for piece in bt.pieces(pc.utf8_lower(batch.column("text")), overlap=500):
                 words, starts, ends = _word_hashes(piece)
@@ -132,8 +146,10 @@ def _in_block(docs: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
                 for part, item, offset in own.candidates(words, bounds):
                     hit = own.overlaps(words, int(bounds[part]), int(bounds[part + 1]), item, offset)
                     if hit:
-                        text = piece.data[starts[hit[0]]:ends[hit[1] - 1]].tobytes().decode("utf-8", "replace")
-                        out.append((ids[int(piece.rows[part])].as_py(), own.items[item][0], hit[1] - hit[0], hit[2], text))
+                        key, value = (int(piece.rows[part]), own.items[item][0]), (hit[1] - hit[0], hit[2])
+                        if key not in best or value > best[key][:2]:
+                            best[key] = *value, piece.data[starts[hit[0]]:ends[hit[1] - 1]].tobytes().decode("utf-8", "replace")
+            out = [(ids[row].as_py(), item, *value) for (row, item), value in best.items()]
             columns = list(zip(*out, strict=True)) or [[]] * 5
             kinds = pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.string()
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "item", "words", "similarity", "passage"])

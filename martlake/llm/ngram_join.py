@@ -1,5 +1,7 @@
 """Join documents whose word n-grams overlap: Jaccard similarity over 5-word shingles.
 
+In scripts without spaces, such as Chinese, each character counts as a word.
+
 Texts with the same words are one class and take part once.  Every class gets an LSH
 forest: in each of several trees its path is a sequence of MinHash values.  Classes meet in a
 tree where their paths share a prefix.  The prefix starts at the full path and is shortened
@@ -55,7 +57,7 @@ def _shingles(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, int]]:
         return held, np.unique(np.concatenate(parts)), int(bt.prefix_sums(np.array(seen, np.uint64))[-1])
 
     for piece in bt.pieces(pc.utf8_lower(texts), overlap=n - 1):
-        starts, ends = bt.words(piece.data, bt.NOT_WORD)
+        starts, ends = bt.text_words(piece.data)
         sums = bt.prefix_sums(bt.span_hashes(bt.byte_sums(piece.data), starts, ends))
         bounds = np.searchsorted(starts, piece.starts)
         runs = bt.span_hashes(sums, np.arange(max(0, len(starts) - n + 1)), np.arange(n, max(n, len(starts) + 1)))

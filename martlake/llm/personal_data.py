@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PAGE = 1024  # characters that a page of a text has while spans are masked
 CONTEXT = 40  # characters before a span in which a context word counts, also for the rest of a list that begins there
 _LISTED = r"^\s*+(?:[,;/|&]\s*+)?(?:(?:and|or)\s++)?$"  # what lies between neighbours in a list
 
@@ -102,6 +103,26 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _running(values: Column, kind: str, join: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """Each value joined with all values before it, where the join is associative.
+
+    Appending to an array copies it, so only arrays of a block's length, and one of all blocks, grow step by step.
+    """
+    def grown(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast(f"array<{kind}>"), lambda done, x: F.array_append(
+            done, F.when(F.size(done) == 0, x).otherwise(join(F.try_element_at(done, F.lit(-1)), x)).cast(kind)))
+
+    def finished(parts: Column, so_far: Column) -> Column:
+        return F.flatten(F.transform(parts, lambda part, k: F.when(k == 0, part).otherwise(
+            F.transform(part, lambda x: join(F.get(so_far, k - 1), x).cast(kind)))))
+
+    def blocks(all_values: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.size(all_values) - 1, F.lit(block)), lambda at: grown(F.slice(all_values, at + 1, F.lit(block))))
+        return _with(parts, lambda own: _with(grown(F.transform(own, lambda part: F.element_at(part, -1))), lambda so_far: finished(own, so_far)))
+
+    return _with(values, lambda v: F.when(F.size(v) == 0, F.array().cast(f"array<{kind}>")).when(F.size(v) <= block, grown(v)).otherwise(blocks(v)))
+
+
 def _end(text: Column) -> Column:
     return F.substring(text, -CONTEXT, CONTEXT)
 
@@ -115,24 +136,24 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match")
 
     def steps(pairs: Column, tails: Column) -> Column:
-        """The length of each gap and match, whether a context word is near, and whether the match goes on with a list."""
+        """The length of each gap and match, and whether it has context: 1 yes, -1 no, 0 as the match before it in its list."""
         def step(pair: Column, k: Column) -> Column:
             past = F.array_join(F.slice(tails, F.greatest(k - CONTEXT // 2, F.lit(0)) + 1, F.least(k, F.lit(CONTEXT // 2))), "")  # a match has 2 characters or more
             near = F.lower(_end(F.concat(past, _end(pair["gap"])))).rlike(kind.context)
-            return F.struct((F.length(pair["gap"]) + F.length(pair["match"])).alias("length"), near.alias("near"), pair["gap"].rlike(_LISTED).alias("listed"))
+            return F.struct((F.length(pair["gap"]) + F.length(pair["match"])).alias("end"),
+                            F.when(near, 1).when(pair["gap"].rlike(_LISTED), 0).otherwise(-1).alias("near"))
 
         return F.transform(pairs, step)
 
     def reached(pairs: Column) -> Column:
-        """Where each match ends, negative if it has context."""
+        """Where each match ends, and whether it has context."""
         tails = F.transform(pairs, lambda p: _end(F.concat(_end(p["gap"]), _end(p["match"]))))
-        ends = F.aggregate(_with(tails, lambda t: steps(pairs, t)), F.array(F.lit(0)), lambda done, s: F.array_append(
-            done, (F.abs(F.element_at(done, -1)) + s["length"]) * F.when(s["near"] | s["listed"] & (F.element_at(done, -1) < 0), -1).otherwise(1)))
-        return F.slice(ends, 2, F.size(pairs))
+        return _running(_with(tails, lambda t: steps(pairs, t)), "struct<end:int,near:int>", lambda a, b: F.struct(
+            (a["end"] + b["end"]).alias("end"), F.when(b["near"] == 0, a["near"]).otherwise(b["near"]).alias("near")))
 
     def span(pair: Column, reach: Column) -> Column:
-        end = F.abs(reach)
-        score = F.lit(kind.base) + F.when(reach < 0, 0.4).otherwise(0.0)
+        end = reach["end"]
+        score = F.lit(kind.base) + F.when(reach["near"] == 1, 0.4).otherwise(0.0)
         counts = _confirmed(kind.name, pair["match"]) & (F.lit(kind.always) | (score >= 0.5))
         return F.when(pair.isNotNull() & counts, F.struct(
             (end - F.length(pair["match"])).alias("start"), F.lit(place).alias("place"), F.lit(kind.name).alias("kind"),
@@ -159,14 +180,27 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
 
 def mask_personal_data(docs: DataFrame, text: str = "text", found: str = "personal_data") -> DataFrame:
     """Replace each span by its kind in angle brackets; of overlapping spans the first is named."""
-    whole = F.col(text)
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    written = F.aggregate(found, state, lambda s, span: F.when(span["start"] < s["at"], F.struct(
-        F.greatest(s["at"], span["end"]).alias("at"), s["parts"].alias("parts"))).otherwise(F.struct(
-            span["end"].alias("at"), F.concat(s["parts"], F.array(
-                F.substring(whole, s["at"] + 1, span["start"] - s["at"]), F.concat(F.lit("<"), span["kind"], F.lit(">")))).alias("parts"))),
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(whole, s["at"] + 1, F.length(whole))))
-    return docs.withColumn(text, F.when(F.size(found) > 0, written).otherwise(whole))
+    def masked(pages: Column) -> Column:
+        """The text from its pages of PAGE characters, so that no cut has to count from the text's beginning."""
+        def between(a: Column, b: Column) -> Column:
+            def of_page(k: Column) -> Column:
+                first = F.greatest(a - k * PAGE, F.lit(0))
+                return F.substring(F.get(pages, k), first + 1, F.least(b - k * PAGE, F.lit(PAGE)) - first)
+
+            numbers = F.sequence(F.floor(a / PAGE).cast("int"), F.floor((b - 1) / PAGE).cast("int"))
+            return F.when(b <= a, "").otherwise(F.array_join(F.transform(numbers, of_page), ""))
+
+        def written(span: Column, reach: Column) -> Column:
+            return F.when(span["start"] < reach, "").otherwise(F.concat(between(reach, span["start"]), F.lit("<"), span["kind"], F.lit(">")))
+
+        def with_reaches(ends: Column) -> Column:
+            before = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+            return F.concat(F.array_join(F.zip_with(found, before, written), ""), between(F.element_at(ends, -1), F.length(text)))
+
+        return _with(_running(F.transform(found, lambda span: span["end"]), "int", lambda a, b: F.greatest(a, b)), with_reaches)
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    return docs.withColumn(text, F.when(F.size(found) > 0, _with(pages, masked)).otherwise(F.col(text)))
 
 
 def written(spans: Column) -> Column:

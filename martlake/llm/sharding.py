@@ -5,6 +5,9 @@ and consecutive groups form a shard.  A capacity is feasible if filling shards o
 other, each up to that capacity, needs no more shards than asked for; a binary search finds
 the smallest feasible capacity, and the greedy fill at that capacity gives the cuts.
 
+A group over the average size of a shard gets a shard of its own.  It sets the largest size in any
+case, and the other shards then stay near equal beside it.
+
 The driver never holds the groups.  It sees the layout through a bounded number of
 intervals, searches with the bounds they give, and has the intervals in which a cut may lie
 divided further until the answer is exact.
@@ -38,17 +41,33 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", id_column: s
     """
     rows = docs.select(F.col(id_column).alias("id"), text_size(text).alias("size"),
                        F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32"), group_key(text).alias("key"))
-    cuts = smallest_cuts(rows.select("key", "size"), shards, max_cells)
+    groups_at = new_work_dir(docs.sparkSession, "groups")
+    rows.groupBy("key").agg(F.sum("size").alias("size")).write.parquet(groups_at)
+    groups = docs.sparkSession.read.parquet(groups_at)
+    alone = over_average(groups, shards)
+    cuts = smallest_cuts(groups.where(~F.col("key").isin(alone)), shards - len(alone), max_cells)
     shard = F.size(F.filter(F.array(*[F.lit(c).cast("long") for c in cuts]), lambda c: c <= F.col("key"))) if cuts else F.lit(0)
+    for k, key in enumerate(alone):
+        shard = F.when(F.col("key") == key, shards - 1 - k).otherwise(shard)
     return number_slots(rows.withColumn("shard", shard).drop("key"))
 
 
-def smallest_cuts(rows: DataFrame, shards: int, max_cells: int = 100_000) -> list[int]:
-    """The first key of every shard but the first, from rows of (key, size)."""
-    spark = rows.sparkSession
-    groups_at, ends_at = new_work_dir(spark, "groups"), new_work_dir(spark, "ends")
-    rows.groupBy("key").agg(F.sum("size").alias("size")).write.parquet(groups_at)
-    groups = spark.read.parquet(groups_at).withColumn("block", F.shiftright("key", 52))  # 4096 stretches of the order
+def over_average(groups: DataFrame, shards: int) -> list[int]:
+    """The keys of the groups that are larger than an equal share of what is left for each other shard."""
+    left, found = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0], []
+    for row in groups.orderBy(F.desc("size"), "key").limit(shards - 1).collect():
+        if row["size"] * (shards - len(found)) <= left:
+            break
+        found.append(row["key"])
+        left -= row["size"]
+    return found
+
+
+def smallest_cuts(groups: DataFrame, shards: int, max_cells: int = 100_000) -> list[int]:
+    """The first key of every shard but the first, from groups of (key, size)."""
+    spark = groups.sparkSession
+    ends_at = new_work_dir(spark, "ends")
+    groups = groups.withColumn("block", F.shiftright("key", 52))  # 4096 stretches of the order
     blocks = groups.groupBy("block").agg(F.sum("size").alias("sum")).withColumn("before", F.coalesce(
         F.sum("sum").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     groups.join(F.broadcast(blocks), "block").select(

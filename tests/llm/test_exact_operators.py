@@ -50,6 +50,16 @@ def test_capacity_is_the_smallest_possible(spark, max_cells):
     assert placed[placed["id"].between(400, 429)]["shard"].nunique() == 1
 
 
+def test_a_common_text_has_its_own_shard_and_the_others_are_near_equal(spark):
+    own = random.Random(12)
+    texts = ["a" * own.randint(0, 60) + str(k) for k in range(2400)] + ["a common text of some length that is repeated"] * 600
+    placed = sharding.assign_shards(_docs(spark, texts, "doc_id long, text string"), 40).toPandas()
+    common = set(placed[placed["id"] >= 2400]["shard"])
+    sizes = placed.groupby("shard")["size"].sum().drop(list(common))
+    assert len(common) == 1 and len(sizes) == 39
+    assert sizes.sort_values().iloc[1] > 0.9 * sizes.max()  # what is left over makes one smaller
+
+
 def test_shards_of_an_empty_table(spark):
     assert sharding.assign_shards(_docs(spark, [], "doc_id long, text string"), 4).count() == 0
 
@@ -112,6 +122,13 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert [r["text"] for r in masked] == ["account <iban>", texts[1], "my ssn is <ssn>", texts[3], None]
 
 
+def test_a_text_full_of_numbers_takes_time_in_proportion(spark):
+    parts = [(f"10.0.{k % 300}.{k % 256}", "gap" if k % 3 else "é, x@y.zz") for k in range(60_000)]
+    text = " ".join(f"{ip} {gap}" for ip, gap in parts)
+    masked = personal_data.mask_personal_data(personal_data.find_personal_data(_docs(spark, [text]))).first()["text"]
+    assert masked == " ".join(f"{'<ip>' if int(ip.split('.')[2]) < 256 else ip} {gap.replace('x@y.zz', '<email>')}" for ip, gap in parts)
+
+
 def test_accounts_are_found_whatever_follows(spark):
     accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32",
                 "NO93 8601 1117 947", "DE89370400440532013000", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]  # published examples
@@ -164,6 +181,18 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert decontamination.find_passages(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_passages_in_scripts_without_spaces(spark):
+    """The Chinese characters are drawn at random: the texts mean nothing."""
+    own = random.Random(13)
+    items = ["".join(chr(own.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(3)] + ["yes", "一二"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item long, text string")
+    changed = items[1][:20] + "變" + items[1][21:]
+    texts = [f"前文{items[0]}後文", f"text {changed[5:45]} text", "".join(reversed(items[2])), "yes 一二"]
+    found = decontamination.find_passages(_docs(spark, texts), benchmark).collect()
+    assert sorted((r["id"], r["item"], r["words"]) for r in found) == [(0, 0, 60), (1, 1, 40)]
+    assert [(r["item"], r["words"]) for r in decontamination.too_short(benchmark).orderBy("item").collect()] == [(3, 1), (4, 2)]
+
+
 def test_short_passages_are_found_wherever_words_are_replaced(spark):
     cases = [(12, (k,)) for k in range(12)] + [(12, pair) for pair in combinations(range(12), 2)]
     cases += [(16, (k, 14)) for k in range(14)] + [(20, (1, k, 18)) for k in range(2, 18)] + [(20, (0, 1, 18, 19))]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 from made_texts import ODD, prose, replaced
@@ -46,6 +47,14 @@ def test_copies_odd_texts_and_repeated_rows(spark):
     assert [found[k]["class_id"] for k in range(len(ODD))] == [0, 0, 0, 3, 4, 5, 6, 7, 8]
 
 
+def test_near_copies_in_scripts_without_spaces(spark):
+    """Random Chinese characters; one text is another with two of them replaced."""
+    own = random.Random(2)
+    text = "".join(chr(own.randrange(0x4E00, 0x9000)) for _ in range(150))
+    rows = [(1, text), (2, text[:40] + "變" + text[41:100] + "變" + text[101:]), (3, text[::-1])]
+    assert {k: (r["class_id"], r["links"]) for k, r in _joined(spark, rows).items()} == {1: (1, 1), 2: (1, 1), 3: (3, 0)}
+
+
 def test_empty_table(spark):
     assert _joined(spark, []) == {}
 
