@@ -25,17 +25,26 @@ def _unused(docs: DataFrame, name: str) -> str:
     return name
 
 
-def _ids(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").alias("id"), "text")
+def _ids(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    return docs.select(F.col(key).alias("id"), "text")
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the ids (id)."""
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that tells their rows apart: doc_id, or row numbers where it is null or repeated."""
+    if not docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").limit(1).count():
+        return docs, "doc_id"
+    path, key = new_work_dir(docs.sparkSession, "numbered"), _unused(docs, "row_number")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), key
+
+
+def _without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The documents whose key is not among the ids (id)."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "rejected")
-    ids.select(F.col("id").alias("doc_id")).distinct().write.parquet(path)
+    ids.select(F.col("id").alias(key)).distinct().write.parquet(path)
     ids = spark.read.parquet(path)
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,19 +55,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies; of repeated rows one stays."""
+    """Keep the document with the smallest doc_id of each group of near copies, whatever ids different texts have."""
+    keyed, key = _keyed(docs)
     path = new_work_dir(spark, "classes")
-    ngram_join.similar_documents(_ids(docs)).select("id", "class_id").write.parquet(path)
-    classes = spark.read.parquet(path)
-    kept = _without(docs, classes.where("id != class_id"))
-    repeated = classes.groupBy("id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    ngram_join.similar_documents(_ids(keyed, key)).select("id", "class_id").write.parquet(path)
+    return _without(keyed, spark.read.parquet(path).where("id != class_id"), key).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a passage of ``benchmark``."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").select(F.col("item_id").alias("item"), "text")
-    return _without(docs, decontamination.find_passages(_ids(docs), benchmark))
+    keyed, key = _keyed(docs)
+    return _without(keyed, decontamination.find_passages(_ids(keyed, key), benchmark), key).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
