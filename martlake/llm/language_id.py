@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.llm import bytetext as bt
@@ -63,8 +63,8 @@ def _counts(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, n
         yield piece.rows, cells.reshape(-1, wide)
 
 
-def _vectors(texts: pa.Array, idf: np.ndarray, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(rows, TF-IDF vectors of length 1), long texts whole."""
+def _by_text(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, counts of each hashed n-gram), long texts whole."""
     held_row, held = -1, None
     for rows, counts in _counts(texts, settings):
         first = np.flatnonzero(np.diff(rows, prepend=-1))
@@ -73,17 +73,19 @@ def _vectors(texts: pa.Array, idf: np.ndarray, settings: Settings) -> Iterator[t
             if rows[0] == held_row:
                 counts[0] += held
             else:
-                yield _scaled(np.array([held_row]), held[None], idf)
+                yield np.array([held_row]), held[None]
         held_row, held = int(rows[-1]), counts[-1]
         if len(rows) > 1:
-            yield _scaled(rows[:-1], counts[:-1], idf)
+            yield rows[:-1], counts[:-1]
     if held is not None:
-        yield _scaled(np.array([held_row]), held[None], idf)
+        yield np.array([held_row]), held[None]
 
 
-def _scaled(rows: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    weights = np.log1p(counts, dtype=np.float32) * idf
-    return rows, weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+def _vectors(texts: pa.Array, idf: np.ndarray, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, TF-IDF vectors of length 1)."""
+    for rows, counts in _by_text(texts, settings):
+        weights = np.log1p(counts, dtype=np.float32) * idf
+        yield rows, weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
 
 
 def fit(known: DataFrame, settings: Settings = Settings()) -> Model:
@@ -93,7 +95,7 @@ def fit(known: DataFrame, settings: Settings = Settings()) -> Model:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(1 << settings.bits, np.int64), 0
         for batch in batches:
-            for _, counts in _counts(batch.column("text"), settings):
+            for _, counts in _by_text(batch.column("text"), settings):
                 total += (counts > 0).sum(0)
                 texts += len(counts)
         yield pa.RecordBatch.from_pydict({"cell": np.arange(-1, len(total)), "texts": np.concatenate(([texts], total))})
@@ -108,15 +110,13 @@ def fit(known: DataFrame, settings: Settings = Settings()) -> Model:
         centroids, least = cluster(vectors, settings)
         return pd.DataFrame({"language": group["language"].iloc[0], "centroid": list(centroids), "least": least})
 
-    languages = [r["language"] for r in known.select("language").distinct().collect()]
-    ids = None
-    for language in languages:  # ids first, so that no text takes part in the sort
-        some = known.where(F.col("language") == language).select("id").orderBy(F.xxhash64("id"), "id").limit(settings.max_texts)
-        ids = some if ids is None else ids.union(some)
-    if ids is None:
-        return Model(settings, idf, np.zeros((0, 1 << settings.bits), np.float32), [], np.zeros(0))
+    # Ids first, so that no text takes part in the sort; each task passes on at most max_texts of a language.
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
+    ids = known.select("id", "language").withColumn("place", place).where(F.col("place") <= settings.max_texts).select("id")
     rows = known.join(F.broadcast(ids.distinct()), "id", "left_semi").groupBy("language").applyInPandas(
         clustered, "language string, centroid array<float>, least double").toPandas().sort_values("language", kind="stable")
+    if rows.empty:
+        return Model(settings, idf, np.zeros((0, 1 << settings.bits), np.float32), [], np.zeros(0))
     return Model(settings, idf, np.stack(rows["centroid"].to_numpy()).astype(np.float32), list(rows["language"]), rows["least"].to_numpy())
 
 

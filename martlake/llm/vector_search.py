@@ -2,9 +2,10 @@
 
 A query's terms are the dimensions of its vector.  Within a shard each term has an upper
 bound on what it can add to a score.  The weakest terms, which together cannot lift a
-vector to the query's current k-th best score, are non-essential: scores are first summed
-over the essential terms alone, and the others are looked up only for vectors that can
-still compete.  Each shard returns its best k per query, and the shards' lists are merged.
+vector to the query's current k-th best score, are non-essential: only the components of
+essential terms are traversed, for queries with similar ones at a time, and the others are looked
+up only for vectors that can still compete.  Each shard returns its best k per query, and the
+shards' lists are merged.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 CHUNK = 2048  # vectors scored at once
 BLOCK = 1024  # queries scored at once
+ALIKE = 64  # queries with similar essential terms that traverse the vectors together
 _NONE = -np.inf
 
 
@@ -89,6 +91,7 @@ class Best:
     def __init__(self, ids: np.ndarray, terms: np.ndarray, k: int) -> None:
         self.ids, self.terms, self.k = ids, terms, k
         self.bar = np.full(len(ids), _NONE)  # the k-th best score so far
+        self.traversed = self.possible = 0  # components read for queries, and all there were
         self.found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def add(self, vec_ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -102,12 +105,12 @@ class Best:
         together = np.cumsum(np.take_along_axis(bounds, weakest, 1), axis=1)
         idle = np.zeros(terms.shape, bool)  # the non-essential terms
         np.put_along_axis(idle, weakest, together < self.bar[:, None], 1)
-        scores = np.where(idle, 0, terms) @ across
+        scores = self._traversed(np.where(idle, 0, terms), ~idle, across)
         reach = self.bar - np.where(idle, bounds, 0).sum(1)
         query, column = np.nonzero((scores >= reach[:, None]) & (self.ids[:, None] != vec_ids))
         others = np.where(idle, terms, 0)
         if len(query) * 8 > scores.size:  # most still compete: look the other terms up for all of them
-            exact = (scores + others @ across)[query, column]
+            exact = (scores + self._traversed(others, idle & (terms != 0), across))[query, column]
         else:
             exact = scores[query, column]
             for at in range(0, len(query), 1 << 16):
@@ -116,6 +119,18 @@ class Best:
         good = exact >= self.bar[query]
         self._keep(self.ids[query[good]], vec_ids[column[good]], exact[good].astype(np.int64))
 
+    def _traversed(self, terms: np.ndarray, used: np.ndarray, across: np.ndarray) -> np.ndarray:
+        """Sums over the used terms; terms that no query of a group uses are not touched."""
+        scores = np.empty((len(terms), across.shape[1]), terms.dtype)
+        alike = np.lexsort(used[:, np.argsort(used.sum(0))].T) if used.size else np.arange(len(terms))
+        for start in range(0, len(alike), ALIKE):
+            group = alike[start:start + ALIKE]
+            some = np.flatnonzero(used[group].any(0))
+            scores[group] = terms[np.ix_(group, some)] @ across[some]
+            self.traversed += len(group) * len(some) * across.shape[1]
+        self.possible += terms.size * across.shape[1]
+        return scores
+
     def _keep(self, query: np.ndarray, vec: np.ndarray, score: np.ndarray) -> None:
         query, vec, score = (np.concatenate(x) for x in zip(self.found, (query, vec, score), strict=True))
         order = np.lexsort((vec, -score, query))

@@ -84,6 +84,23 @@ def test_top_k_equals_a_full_comparison(spark):
     assert vector_search.top_k(whole.limit(0), whole.limit(0)).count() == 0
 
 
+def test_components_of_weak_terms_are_skipped():
+    """Each query has a few strong terms; once good vectors are known, the rest is not traversed."""
+    random_ = np.random.default_rng(3)
+    strong = np.repeat(np.arange(8), 8)[:, None] == np.arange(64) // 8
+    queries = np.where(strong, 200, 1) * random_.integers(1, 4, (64, 64))
+    vectors = np.concatenate((queries, random_.integers(0, 40, (6000, 64))))
+    best = vector_search.Best(np.arange(64), queries, 5)
+    for start in range(0, len(vectors), 500):
+        best.add(np.arange(start, min(start + 500, len(vectors))), vectors[start:start + 500])
+    assert best.traversed < 0.4 * best.possible
+    scores = queries @ vectors.T
+    for query in range(64):
+        want = sorted((k for k in range(len(vectors)) if k != query), key=lambda k: (-scores[query, k], k))[:5]
+        own = best.found[0] == query
+        assert best.found[1][own].tolist() == want and best.found[2][own].tolist() == scores[query, want].tolist()
+
+
 # --- personal data (numbers and addresses are made up)
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
