@@ -58,6 +58,17 @@ def compact_length_without_nulls(text) -> Column:
     return F.length(F.to_json(drop_null_fields(as_variant_map(quoted)))) - quotes
 
 
+def compact_text_is_longer(text, length: int) -> Column:
+    """Whether a JSON object's compact text without its null-valued fields has more characters than ``length`` (up to 10).
+
+    Two fields with a value are enough, as ``{"":1,"a":2}`` has 12; only the few other texts are measured.
+    """
+    if length > 10:
+        raise ValueError("two fields may have no more than 11 characters")
+    several = F.size(drop_null_fields(as_variant_map(text))) >= 2
+    return F.when(several, F.lit(True)).otherwise(F.coalesce(compact_length_without_nulls(text) > length, F.lit(False)))
+
+
 def as_text_map(text) -> Column:
     """A JSON object text as ``map<string, string>``: strings without quotes, numbers and
     nested values as their JSON text (``1.10`` stays ``1.10``), NULL for JSON null."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonx import as_variant_map, compact_length_without_nulls
+from ..functions.jsonx import as_variant_map, compact_text_is_longer
 
 FACT_SINK = "kafka"
 DIM_SINK = "hbase"
@@ -46,7 +46,7 @@ def clean_cdc(changes: DataFrame) -> DataFrame:
     usable = (changes
               .filter(F.col("database").isNotNull() & F.col("table").isNotNull() & F.col("data").isNotNull()
                       & F.col("type").isin(*CAPTURED_TYPES))
-              .filter(F.coalesce(compact_length_without_nulls("data") > MIN_PAYLOAD_LENGTH, F.lit(False))))
+              .filter(compact_text_is_longer("data", MIN_PAYLOAD_LENGTH)))
     return distinct_records(usable.select("seq", "database", "table", strip_bootstrap("type").alias("type"), "data", "ts"))
 
 

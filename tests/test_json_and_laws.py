@@ -35,6 +35,14 @@ def test_payload_length_counts_numbers_as_written(spark):
     assert sorted(r["seq"] for r in cdc.clean_cdc(changes).collect()) == [0, 2]
 
 
+def test_length_condition_equals_the_measured_length(spark):
+    texts = ['{"a":1,"b":2}', '{"":1,"a":2}', '{"":1,"":2}', '{"a":null,"b":2,"c":null}', '{"abcdef":12}', '{"abcde":123,"x":null}', '{"a":"1234"}', '{"a":"123"}',
+             '{}', '[1,2,3,4,5,6,7]', '{"a":1,"b":2} x', '{"a":{"b":1}}', '{"a":01,"b":2}', '{ "a" : 1 }', "", None, '{"a":1e999,"b":123456789012345678901234567890123456789012}']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", jsonx.compact_text_is_longer("t", 10).alias("got"), F.coalesce(jsonx.compact_length_without_nulls("t") > 10, F.lit(False)).alias("want")).collect()
+    assert {r["t"]: r["got"] for r in rows} == {r["t"]: r["want"] for r in rows}
+
+
 def test_line_followed_by_other_text_is_invalid(spark):
     event = '{"common":{"mid":"m"},"ts":5}'
     lines = spark.createDataFrame([(0, event), (1, event + " x"), (2, event + event), (3, " " + event + "\r\n")], "offset long, line string")
