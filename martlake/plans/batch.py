@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, cdc, dims, journeys, keywords, logs, measures, order_checks, rawlog, stats, visits, wide
+from ..operators import approx, cdc, dims, journeys, keywords, logs, measures, order_checks, rawlog, sales, stats, visits, wide
 from .layers import Layers
 
 
@@ -393,3 +393,22 @@ def order_price_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def sku_affinity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products bought together, compared with chance."""
     return order_checks.sku_affinity(Layers(spark, base_dir).inputs.order_detail)
+
+
+def sales_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per day for every combination of province, category and brand, with all subtotals."""
+    return sales.sales_cube(Layers(spark, base_dir).order_wide)
+
+
+def order_attribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product view that led to each order line."""
+    inputs = Layers(spark, base_dir).inputs
+    lines = wide.order_detail_join(inputs.order_info, inputs.order_detail).select(
+        F.col("d_id").alias("detail_id"), F.col("o_id").alias("order_id"), F.col("d_sku_id").alias("sku_id"),
+        F.col("o_user_id").alias("user_id"), F.col("d_split_total_amount").alias("split_total_amount"), F.col("o_create_ms").alias("create_ms"))
+    return sales.credited_views(lines, inputs.app_log)
+
+
+def release_health_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start-up time, errors and affected devices of each app version per day."""
+    return sales.release_health(Layers(spark, base_dir).events)

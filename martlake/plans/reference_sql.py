@@ -561,6 +561,43 @@ FROM pairs JOIN popular x ON x.sku_id = sku_a JOIN popular y ON y.sku_id = sku_b
 """
 
 # Query name -> reference SQL.
+def _sales(*dimensions: str) -> str:
+    """The rows of one level of the sales cube."""
+    columns = {"province": ("province_id", "province_name"), "category": ("category3_id", "category3_name"), "brand": ("tm_id", "tm_name")}
+    shown = ", ".join(c if name in dimensions else f"NULL AS {c}" for name, pair in columns.items() for c in pair)
+    keys = ", ".join(["create_date", *[c for name in dimensions for c in columns[name]]])
+    return (f"SELECT CAST(create_date AS DATE) AS day, '{','.join(dimensions) or 'all'}' AS level, {shown}, count(DISTINCT order_id) AS orders, "
+            f"count(DISTINCT user_id) AS buyers, coalesce(sum(split_total_amount), 0) AS amount FROM order_wide GROUP BY {keys}")
+
+
+SALES_LEVELS = [(), ("province",), ("category",), ("brand",), ("province", "category"), ("province", "brand"), ("category", "brand"),
+                ("province", "category", "brand")]
+SALES_CUBE = f"WITH order_wide AS ({ORDER_WIDE}) " + " UNION ALL ".join(_sales(*level) for level in SALES_LEVELS)
+
+ORDER_ATTRIBUTION = f"""
+WITH o AS (SELECT DISTINCT id, user_id, {_text_ms("create_time")} AS ms FROM order_info),
+d AS (SELECT DISTINCT id, order_id, sku_id, split_total_amount, {_text_ms("create_time")} AS ms FROM order_detail),
+lines AS (SELECT d.id AS detail_id, order_id, sku_id, user_id, split_total_amount, o.ms
+          FROM d JOIN o ON d.order_id = o.id AND d.ms BETWEEN o.ms - 10000 AND o.ms + 10000),
+views AS (SELECT seq, ts, try_cast(common.uid AS BIGINT) AS uid, try_cast(page.item AS BIGINT) AS item, page.source_type AS source_type, common.ch AS ch
+          FROM {PAGE_EVENTS} WHERE page.page_id = 'good_detail' AND page.item_type = 'sku_id'
+            AND regexp_full_match(page.item, '[0-9]+') AND regexp_full_match(common.uid, '[0-9]+'))
+SELECT detail_id, order_id, sku_id, user_id, split_total_amount, seq AS view_seq, ts AS view_ts, source_type, ch
+FROM lines LEFT JOIN views ON item = sku_id AND uid = user_id AND ts <= ms
+QUALIFY row_number() OVER (PARTITION BY detail_id ORDER BY ts DESC, seq) = 1
+"""
+
+RELEASE_HEALTH = """
+WITH e AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, common.vc AS vc, common.mid AS mid, start, err FROM app_log),
+codes AS (SELECT day, vc, err.error_code AS code, row_number() OVER (PARTITION BY day, vc ORDER BY count(*) DESC, err.error_code) AS place
+          FROM e WHERE err.error_code IS NOT NULL GROUP BY day, vc, err.error_code)
+SELECT e.day, e.vc, count(DISTINCT mid) AS devices, count(start) AS starts,
+       quantile_disc(start.loading_time, 0.5) AS load_p50_ms, quantile_disc(start.loading_time, 0.95) AS load_p95_ms,
+       count(err) AS errors, count(DISTINCT CASE WHEN err IS NOT NULL THEN mid END) AS error_devices, any_value(code) AS top_error_code
+FROM e LEFT JOIN codes ON codes.day = e.day AND codes.vc IS NOT DISTINCT FROM e.vc AND place = 1
+GROUP BY e.day, e.vc
+"""
+
 BY_QUERY = {
     "repair_is_new": REPAIR_IS_NEW,
     "session_entries": SESSION_ENTRIES,
@@ -611,4 +648,7 @@ BY_QUERY = {
     "payment_reconciliation_job": PAYMENT_RECONCILIATION,
     "order_price_audit_job": ORDER_PRICE_AUDIT,
     "sku_affinity_job": SKU_AFFINITY,
+    "sales_cube_job": SALES_CUBE,
+    "order_attribution_job": ORDER_ATTRIBUTION,
+    "release_health_job": RELEASE_HEALTH,
 }
