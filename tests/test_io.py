@@ -82,3 +82,13 @@ def test_report_store_takes_corrections(spark, tmp_path):
     # More data for one row, a new key, and a row that the run does not have.
     assert run(("2024-03-08 00:00:00", None, 9), ("2024-03-08 00:00:05", None, 1), first[2]) == (
         ["2024-03-08"], [("2024-03-08 00:00:00", "", 9), ("2024-03-08 00:00:00", "x", 2), ("2024-03-08 00:00:05", "", 1), ("2024-03-09 00:00:00", "x", 7)])
+
+
+def test_text_folders_take_less_space_than_their_lines(spark, tmp_path):
+    line = "the same made-up line again " * 4
+    rows = spark.range(5_000).select(F.lit("2024-03-08").alias("dt"), F.lit(line).alias("line"))
+    root = str(tmp_path / "archive")
+    files.archive_lines(rows, root)
+    assert spark.read.text(root).filter(F.col("value") == line).count() == 5_000
+    stored = sum(f.stat().st_size for f in (tmp_path / "archive").rglob("part-*"))
+    assert stored < 5_000 * len(line) / 10
