@@ -17,14 +17,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.text import words
-from ..functions.times import text_time_millis
+from ..functions.times import millis_to_date, text_time_millis, window_start_millis
 from ..operators import cdc, keywords, logs, measures, rawlog, wide
 from ..operators.dims import LOOKUP_COLUMNS, SKU_TABLES, keyed_dim_records, lookup_values, sku_attributes_as_of, sku_dimension_flat
 from ..operators.logs import is_entry, page_events
@@ -32,13 +30,13 @@ from ..operators.stats import (MONEY, PRODUCT_SUMS, VISITOR_KEYS, VISITOR_MEASUR
                                visitor_measures)
 from ..sinks.batches import write_batch
 from ..sinks.files import list_dirs, make_dirs, path_exists
-from . import processors
 from .dim_store import ROW_COLUMNS, DimStore
-from .processors import (DAILY_VISIT_OUTPUT, NEW_FLAG_OUTPUT, DailyFirstVisit, NewVisitorFlag)
-from .stage import DeliveredOnce, LatenessStage, stage_schema
+from .earliest import EarliestRecords, earliest_by_key
+from .stage import BATCH_COLUMN, DeliveredOnce, LatenessStage, stage_schema
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+DAY_MS = 86_400_000
 LOG_SPLIT_DELAY_MS = 8_000
 DAILY_VISIT_DELAY_MS = 8_000
 BOUNCE_DELAY_MS = 3_000
@@ -112,21 +110,16 @@ class StreamRun:
 
 
 def use_state_store(spark: SparkSession) -> None:
-    """RocksDB keeps keyed state off the JVM heap and checkpoints it incrementally.
-
-    The stateful processors are pickled by value, so the Python workers that run
-    them need nothing of this package installed.
-    """
+    """RocksDB keeps keyed state off the JVM heap and checkpoints it incrementally."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    cloudpickle.register_pickle_by_value(processors)
 
 
 def _event_time(df: DataFrame, ms_col: str = "ts") -> DataFrame:
     return df.withColumn("et", F.timestamp_millis(ms_col))
 
 
-def _staged(run: StreamRun, source: DataFrame, name: str, stage: LatenessStage) -> DataFrame:
-    """Start the staging query of a job and return its stage folder as a stream.
+def _staged(run: StreamRun, source: DataFrame, name: str, stage: LatenessStage, with_batch: bool = False) -> DataFrame:
+    """Start the staging query of a job and return its stage folder as a stream, if wanted with each record's batch.
 
     A replay finishes staging before the stateful query starts; a continuous
     job runs both side by side.
@@ -135,7 +128,8 @@ def _staged(run: StreamRun, source: DataFrame, name: str, stage: LatenessStage)
     run.to_batches(source, f"{name}_stage", stage)
     if run.available_now:
         run.wait()
-    return run.spark.readStream.schema(stage_schema(source.schema)).parquet(stage.stage_path).drop("batch")
+    staged = run.spark.readStream.schema(stage_schema(source.schema)).parquet(stage.stage_path)
+    return staged if with_batch else staged.drop(BATCH_COLUMN)
 
 
 # ---------------------------------------------------------------- raw log
@@ -158,43 +152,49 @@ def start_log_parse_validate(run: StreamRun, lines: DataFrame) -> None:
 
 # ---------------------------------------------------------------- log detail layer
 
-EVENT_PAYLOAD_SCHEMA = StructType(list(rawlog.EVENT_SCHEMA.fields) + [StructField("seq", LongType())])
-
-
 def start_log_split(run: StreamRun, events: DataFrame, delay_ms: int = LOG_SPLIT_DELAY_MS) -> None:
     """The log detail job: repaired new-visitor flag, then start, page and display records.
 
-    Output ``log_detail`` is partitioned by ``kind``; late events go to ``log_split/late``.
+    A device's earliest event is held until no earlier one can come; its other events are known not to
+    be new at once.  Devices stay in the state without expiry.  Output ``log_detail`` is partitioned by
+    ``kind`` within each batch; late events go to ``log_split/late``.
     """
     use_state_store(run.spark)
     stage = LatenessStage(run.path("log_split"), delay_ms)
-    staged = _event_time(_staged(run, events, "log_split", stage)).withWatermark("et", f"{delay_ms} milliseconds")
-    payload = F.to_json(F.struct("common", "page", "start", "displays", "ts", "seq"))
-    keyed = staged.select("seq", F.col("common.mid").alias("mid"), "ts", payload.alias("payload"), "et")
-    flagged = (keyed.filter(F.col("mid").isNotNull())
-               .groupBy("mid")
-               .transformWithStateInPandas(NewVisitorFlag(), NEW_FLAG_OUTPUT, "append", "EventTime"))
-    anonymous = keyed.filter(F.col("mid").isNull()).select("seq", "mid", "ts", F.lit("0").alias("is_new"), "payload")
-    both = flagged.unionByName(anonymous)
-    restored = both.select("is_new", F.from_json("payload", EVENT_PAYLOAD_SCHEMA).alias("e")).select(
-        "e.seq", "e.common", "e.page", "e.start", "e.displays", "e.ts", "is_new")
-    run.to_files(logs.split_log(restored), "log_detail", partition_by=("kind",))
+    staged = _staged(run, events, "log_split", stage, with_batch=True)
+    mid = F.col("common.mid")
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        flagged = rows.withColumn("is_new", F.when(F.col("first"), "1").otherwise("0"))
+        write_batch(logs.split_log(flagged), run.path("log_detail"), batch_id, ("kind",))
+
+    make_dirs(run.spark, run.path("log_detail"))
+    run.to_batches(earliest_by_key(staged, mid.alias("mid")), "log_detail", EarliestRecords(
+        stage.stage_path, events.schema, run.path("log_split/earliest"), delay_ms, {"mid": mid}, publish), mode="update")
 
 
 def start_daily_first_visit(run: StreamRun, events: DataFrame, delay_ms: int = DAILY_VISIT_DELAY_MS) -> None:
-    """Daily visitors: per device and day the first page view, emitted once (``daily_visits``)."""
+    """Daily visitors: per device and day the first page view, emitted once (``daily_visits``).
+
+    A device's state of a day is cleared when the watermark passes the end of the day.
+    """
     use_state_store(run.spark)
     pages = page_events(events)
     stage = LatenessStage(run.path("daily_visit"), delay_ms)
-    staged = _event_time(_staged(run, pages, "daily_visit", stage)).withWatermark("et", f"{delay_ms} milliseconds")
-    keyed = staged.filter(F.col("common.mid").isNotNull()).select(
-        F.col("common.mid").alias("mid"), F.to_date(F.col("et")).alias("dt"), "seq", "ts",
-        F.col("page.page_id").alias("page_id"), F.col("common.ch").alias("ch"), F.col("common.vc").alias("vc"),
-        F.col("common.ar").alias("ar"), F.col("common.uid").alias("uid"), F.col("common.is_new").alias("is_new"),
-        "et")
-    firsts = keyed.groupBy("mid", "dt").transformWithStateInPandas(
-        DailyFirstVisit(), DAILY_VISIT_OUTPUT, "append", "EventTime")
-    run.to_files(firsts, "daily_visits")
+    staged = _event_time(_staged(run, pages, "daily_visit", stage, with_batch=True)).withWatermark("et", f"{delay_ms} milliseconds")
+    mid = F.col("common.mid")
+    earliest = earliest_by_key(staged, mid.alias("mid"), F.window("et", "1 day").alias("w")).withColumn("day", F.unix_millis("w.start"))
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        visits = rows.filter("first").select(
+            mid.alias("mid"), millis_to_date("ts").alias("dt"), "seq", "ts", F.col("page.page_id").alias("page_id"),
+            *[F.col(f"common.{c}").alias(c) for c in ("ch", "vc", "ar", "uid", "is_new")])
+        write_batch(visits.dropDuplicates(["mid", "dt"]), run.path("daily_visits"), batch_id)
+
+    make_dirs(run.spark, run.path("daily_visits"))
+    run.to_batches(earliest, "daily_visits", EarliestRecords(
+        stage.stage_path, pages.schema, run.path("daily_visit/earliest"), delay_ms,
+        {"mid": mid, "day": window_start_millis("ts", DAY_MS)}, publish), mode="update")
 
 
 def bounce_decisions(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS, timeout_only: bool = False) -> DataFrame:
