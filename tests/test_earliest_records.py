@@ -36,3 +36,10 @@ def test_new_visitor_flag_keeps_one_state_row_for_each_device(spark, tmp_path):
     assert operators == [[("stateStoreSave", 3)], [("stateStoreSave", 4)]]  # no device is a key of its own
     detail = spark.read.parquet(f"{tmp_path}/out/log_detail").collect()
     assert sorted((r["seq"], r["is_new"]) for r in detail) == [(0, "0"), (1, "0"), (2, "1"), (3, "0"), (4, "1"), (5, "0"), (6, "0")]
+
+
+def test_first_visit_of_a_day_is_emitted_once(spark, tmp_path):
+    operators = replay(spark, tmp_path, jobs.start_daily_first_visit)
+    assert [o[0][0] for o in operators] == ["stateStoreSave"] * 2
+    visits = spark.read.parquet(f"{tmp_path}/out/daily_visits").collect()
+    assert sorted((r["mid"], str(r["dt"]), r["seq"]) for r in visits) == [("a", "1970-01-02", 4), ("a", "1970-01-03", 6), ("b", "1970-01-02", 2)]
