@@ -36,3 +36,15 @@ def test_a_lookup_reads_its_own_dimension_only(spark, tmp_path):
     assert [tuple(r) for r in brands.collect()] == [("7", "Brand")]
     for part in cached:
         part.unpersist()
+
+
+def test_large_files_among_many_small_ones_go_to_several_tasks(spark, tmp_path):
+    keys = F.xxhash64("id").alias("k")
+    spark.range(120_000).repartition(6).select(keys).write.parquet(f"{tmp_path}/in")
+    spark.range(18).repartition(18).select(keys).write.mode("append").parquet(f"{tmp_path}/in")
+    run = jobs.StreamRun(spark, f"{tmp_path}/out")
+    run.to_batches(spark.readStream.schema("k bigint").parquet(f"{tmp_path}/in"), "rows",
+                   lambda batch, _: batch.groupBy(F.spark_partition_id().alias("task")).count().write.parquet(f"{tmp_path}/tasks"))
+    run.wait()
+    counts = [r["count"] for r in spark.read.parquet(f"{tmp_path}/tasks").collect()]
+    assert sum(counts) == 120_018 and max(counts) <= 60_000
