@@ -375,14 +375,16 @@ def start_cart_enrich(run: StreamRun, changes: DataFrame, rules_path: str, parti
 
 # ---------------------------------------------------------------- wide tables and reports
 
-def _created(run: StreamRun, records: DataFrame, name: str) -> DataFrame:
+def _created(run: StreamRun, records: DataFrame, name: str, columns: tuple) -> DataFrame:
     """Records by creation time, each id once, without those that come too late for the wide tables' joins.
 
+    Only ``columns`` and the times ``ts`` and ``et`` go on: a join keeps whatever it is given in its state.
+
     Late ones go to the side output ``wide/<name>/late``; ones without a usable time stay in the stage.
     """
     timed = records.withColumn("ts", text_time_millis("create_time"))
     stage = LatenessStage(run.path(f"wide/{name}"), WIDE_DELAY_MS, by_record=False)
-    staged = _event_time(_staged(run, timed, f"wide_{name}", stage)).filter(F.col("ts").isNotNull())
+    staged = _event_time(_staged(run, timed, f"wide_{name}", stage).select(*columns, "ts")).filter(F.col("ts").isNotNull())
     return staged.withWatermark("et", f"{WIDE_DELAY_MS} milliseconds").dropDuplicatesWithinWatermark(["id"])
 
 
@@ -446,8 +448,8 @@ def start_order_wide(run: StreamRun, orders: DataFrame, details: DataFrame, dims
     ``as_of`` is the date at which a buyer's age is measured (default: today).  See :func:`wide_late_rows`
     for what does not reach the table.
     """
-    o = _prefixed(_created(run, orders, "orders").withColumn("create_ms", F.col("ts")), "o_")
-    d = _prefixed(_created(run, details, "order_lines"), "d_")
+    o = _prefixed(_created(run, orders, "orders", wide.PAIRED_ORDER_COLUMNS).withColumn("create_ms", F.col("ts")), "o_")
+    d = _prefixed(_created(run, details, "order_lines", wide.PAIRED_LINE_COLUMNS), "d_")
     near = _within("d_et", "o_et", wide.ORDER_DETAIL_LOWER_MS, wide.ORDER_DETAIL_UPPER_MS)
     pairs = d.join(o, (F.col("d_order_id") == F.col("o_id")) & near, "full_outer")
     make_dirs(run.spark, run.path("order_wide"))
@@ -472,12 +474,14 @@ class PaymentWideBatch:
 
 def start_payment_wide(run: StreamRun, payments: DataFrame, order_wide: DataFrame) -> None:
     """Payment wide table: payments joined with the order wide stream of the 45 minutes before (``payment_wide``)."""
-    p = _created(run, payments, "payments").select(
+    paid = ("id", "order_id", "payment_type", "subject", "create_time", "callback_time")
+    p = _created(run, payments, "payments", paid).select(
         F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"), "payment_type", "subject",
         F.col("create_time").alias("payment_create_time"), "callback_time", F.col("ts").alias("payment_ms"), F.col("et").alias("p_et"))
     # An order may wait for its lines, and trail newer orders by the delay and the width of that join.
     trail = WIDE_DELAY_MS + wide.ORDER_DETAIL_UPPER_MS - wide.ORDER_DETAIL_LOWER_MS
-    w = order_wide.drop("batch").withColumn("w_et", F.timestamp_millis("create_ms")).withWatermark("w_et", f"{trail} milliseconds")
+    kept = [c for c in wide.PAYMENT_WIDE_COLUMNS if c in order_wide.columns]
+    w = order_wide.select(*kept, "create_time", "create_ms").withColumn("w_et", F.timestamp_millis("create_ms")).withWatermark("w_et", f"{trail} milliseconds")
     near = _within("w_et", "p_et", wide.PAYMENT_ORDER_LOWER_MS, wide.PAYMENT_ORDER_UPPER_MS)
     joined = p.join(w, (F.col("p_order_id") == F.col("order_id")) & near, "left_outer").withColumn("order_create_time", F.col("create_time"))
     make_dirs(run.spark, run.path("payment_wide"))

@@ -81,3 +81,13 @@ def test_an_input_that_is_behind_loses_nothing(spark, tmp_path):
     late = {(r["batch"], r["input"], r["ts"]) for r in spark.read.parquet(judge.late_path).collect()}
     assert late == {(1, "a", 985), (2, "b", 80), (2, "a", 85), (4, "a", 985)}
     assert spark.read.parquet(judge.stage_path).count() == 6
+
+
+def test_joins_keep_only_what_the_wide_tables_take(spark, tmp_path, monkeypatch):
+    joined, start = {}, jobs.StreamRun.to_batches
+    monkeypatch.setattr(jobs.StreamRun, "to_batches", lambda run, df, name, *rest, **more: joined.update({name: df.columns}) or start(run, df, name, *rest, **more))
+    order = "2024-03-08 10:00:00"
+    monkeypatch.setattr(f"{__name__}.ORDER", f"{ORDER}, delivery_address string")
+    Inputs(spark, str(tmp_path)).run(orders=[(*_order(1, order), "made-up street")], lines=[_line(11, 1, order)])
+    assert "o_user_id" in joined["order_wide"] and "o_delivery_address" not in joined["order_wide"]
+    assert "split_total_amount" in joined["payment_wide"] and "category3_name" not in joined["payment_wide"]
