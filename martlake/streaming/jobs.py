@@ -140,6 +140,11 @@ def _staged(run: StreamRun, source: DataFrame, name: str, stage: LatenessStage,
     return staged if with_batch else staged.drop(BATCH_COLUMN)
 
 
+def _page_views(events: DataFrame) -> DataFrame:
+    """Page views without their impressions and errors, by far the largest part of an event."""
+    return page_events(events).select("seq", "common", "page", "ts")
+
+
 # ---------------------------------------------------------------- raw log
 
 def start_raw_log_landing(run: StreamRun, lines: DataFrame) -> None:
@@ -187,7 +192,7 @@ def start_daily_first_visit(run: StreamRun, events: DataFrame, delay_ms: int = D
     A device's state of a day is cleared when the watermark passes the end of the day.
     """
     use_state_store(run.spark)
-    pages = page_events(events)
+    pages = _page_views(events)
     stage = LatenessStage(run.path("daily_visit"), delay_ms)
     staged = _event_time(_staged(run, pages, "daily_visit", stage, with_batch=True)).withWatermark("et", f"{delay_ms} milliseconds")
     mid = F.col("common.mid")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlake.operators.dims import DIM_TRADEMARK, DIM_USER, SKU_TABLES
@@ -48,3 +49,17 @@ def test_large_files_among_many_small_ones_go_to_several_tasks(spark, tmp_path):
     run.wait()
     counts = [r["count"] for r in spark.read.parquet(f"{tmp_path}/tasks").collect()]
     assert sum(counts) == 120_018 and max(counts) <= 60_000
+
+
+EVENT = ("seq bigint, common struct<mid:string,uid:string,ch:string,vc:string,ar:string,is_new:string>, "
+         "page struct<page_id:string,last_page_id:string>, start struct<entry:string>, displays array<struct<item:string>>, err struct<msg:string>, ts bigint")
+
+
+@pytest.mark.parametrize("start, name", [(jobs.start_daily_first_visit, "daily_visit")])
+def test_page_views_are_staged_without_impressions_and_errors(spark, tmp_path, start, name):
+    event = (1, ("m", None, "c", "v", "a", "0"), ("home", None), None, [("7",)], ("made up for this test",), 1_709_856_000_000)
+    spark.createDataFrame([event], EVENT).write.parquet(f"{tmp_path}/in")
+    run = jobs.StreamRun(spark, f"{tmp_path}/out")
+    start(run, spark.readStream.schema(EVENT).parquet(f"{tmp_path}/in"))
+    run.wait()
+    assert set(spark.read.parquet(run.path(f"{name}/stage")).columns) - {"prior_max"} == {"seq", "common", "page", "ts", "batch"}
