@@ -246,7 +246,7 @@ def bounce_decisions(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS, timeou
 def start_bounces(run: StreamRun, events: DataFrame, delay_ms: int = BOUNCE_DELAY_MS,
                   within_ms: int = BOUNCE_WITHIN_MS, timeout_only: bool = False) -> None:
     """Bounce detection on page views with a timeout (``bounces``)."""
-    pages = page_events(events)
+    pages = _page_views(events)
     stage = LatenessStage(run.path("bounce"), delay_ms)
     staged = _event_time(_staged(run, pages, "bounce", stage)).withWatermark("et", f"{delay_ms} milliseconds")
     run.to_files(bounce_decisions(staged, within_ms, timeout_only), "bounces")
@@ -255,7 +255,7 @@ def start_bounces(run: StreamRun, events: DataFrame, delay_ms: int = BOUNCE_DELA
 def start_search_keyword_stats(run: StreamRun, events: DataFrame, delay_ms: int = SEARCH_DELAY_MS,
                                window_ms: int = SEARCH_WINDOW_MS) -> None:
     """Search keyword report, each window emitted once when closed (``search_keyword_stats``)."""
-    pages = page_events(events)
+    pages = _page_views(events)
     searching = ((F.col("page.page_id") == "good_list") & (F.col("page.item_type") == "keyword")
                  & F.col("page.item").isNotNull())
     stage = LatenessStage(run.path("search"), delay_ms, window_ms=window_ms, target=searching)
@@ -281,14 +281,17 @@ def start_visitor_stats(run: StreamRun, events: DataFrame, flagged_pages: DataFr
     visitors.  Each window is emitted once, after the watermark passes its end.
     """
     stage = LatenessStage(run.path("visitor"), delay_ms, window_ms=window_ms)
-    staged = _staged(run, page_events(events), "visitor", stage)
+    staged = _staged(run, _page_views(events), "visitor", stage)
 
     def timed(rows: DataFrame) -> DataFrame:
         # A view in an open window may lie a window's length further back than the delay.
         return _event_time(rows).withWatermark("et", f"{delay_ms + window_ms} milliseconds")
 
     measures = visitor_measures(timed(staged), timed(daily_visits), timed(bounce_rows), carry=("seq", "et")).drop("is_new")
-    flags = timed(flagged_pages).select(F.col("seq").alias("flag_seq"), F.col("et").alias("flag_et"), "is_new")
+    # Few views are new, and only those need to be kept.  The condition reads the event time, so that Spark
+    # applies it after the watermark, which then moves on with every view.
+    flags = timed(flagged_pages).filter((F.col("is_new") == "1") | F.col("et").isNull()).select(
+        F.col("seq").alias("flag_seq"), F.col("et").alias("flag_et"), "is_new")
     flagged = measures.join(flags, (F.col("seq") == F.col("flag_seq")) & (F.col("et") == F.col("flag_et")), "left").select(
         "et", "vc", "ch", "ar", F.coalesce("is_new", F.lit("0")).alias("is_new"), *VISITOR_MEASURES)
     agg = (flagged.groupBy(F.window("et", f"{window_ms} milliseconds").alias("w"), *VISITOR_KEYS)

@@ -55,7 +55,7 @@ EVENT = ("seq bigint, common struct<mid:string,uid:string,ch:string,vc:string,ar
          "page struct<page_id:string,last_page_id:string>, start struct<entry:string>, displays array<struct<item:string>>, err struct<msg:string>, ts bigint")
 
 
-@pytest.mark.parametrize("start, name", [(jobs.start_daily_first_visit, "daily_visit")])
+@pytest.mark.parametrize("start, name", [(jobs.start_daily_first_visit, "daily_visit"), (jobs.start_bounces, "bounce")])
 def test_page_views_are_staged_without_impressions_and_errors(spark, tmp_path, start, name):
     event = (1, ("m", None, "c", "v", "a", "0"), ("home", None), None, [("7",)], ("made up for this test",), 1_709_856_000_000)
     spark.createDataFrame([event], EVENT).write.parquet(f"{tmp_path}/in")
